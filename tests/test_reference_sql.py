@@ -1,0 +1,51 @@
+"""Every job with reference SQL returns exactly the SQL's rows (DuckDB over the same tables)."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from aerolog.plans import archive_jobs, feed_jobs, stream_jobs
+from conftest import data_dir, duck_over
+from helpers import assert_same_rows
+
+JOBS = [
+    (archive_jobs, ["archive_messages", "archive_rejected_text", "archive_message_table",
+                    "archive_drone_statistics", "hourly_fleet_report", "archive_hour_message_counts",
+                    "archive_alert_backfill", "archive_list", "fleet_report", "result_preview",
+                    "archive_hour_statistics", "archive_hour_csv_export", "archive_first_file_statistics"]),
+    (feed_jobs, ["message_ledger", "ledger_sort", "flight_step_deltas", "flight_rule_check",
+                 "flight_rule_violations", "feed_union", "ticket_table", "ticket_csv_validation",
+                 "ticket_csv_publish", "telemetry_flight_publish"]),
+    (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
+                   "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile"]),
+]
+CASES = [(module, name) for module, names in JOBS for name in names]
+
+
+def _folders():
+    root = data_dir()
+    return [f for f in (os.path.join(root, "sf0.001"), os.path.join(root, "odd")) if os.path.isdir(f)]
+
+
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+@pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
+def test_job_matches_reference_sql(spark, folder, module, name):
+    sql = getattr(module, name.upper() + "_SQL")
+    actual = getattr(module, name)(spark, folder).collect()
+    expected = duck_over(folder).sql(sql).fetchall()
+    assert_same_rows(actual, expected)
+
+
+def test_ledger_sort_order(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    rows = feed_jobs.ledger_sort(spark, folder).collect()
+    texts = [r.json.encode("utf-8") for r in rows]
+    assert texts == sorted(texts) and len(set(texts)) == len(texts)
+
+
+def test_result_preview_order(spark):
+    folder = os.path.join(data_dir(), "sf0.001")
+    ids = [r.drone_id for r in archive_jobs.result_preview(spark, folder, n=5).collect()]
+    assert ids == sorted(ids) and len(ids) <= 5
