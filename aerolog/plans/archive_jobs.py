@@ -312,10 +312,6 @@ FROM archive_objects
 WHERE starts_with(object_path, substr(""" + _LATEST_HOUR_SQL + r""", 1, 8))
 """
 
-ARCHIVE_HOUR_CSV_EXPORT_SQL = WIRE_SQL + r"""
-SELECT IdDrone, NiveauBatterie, DroneAltitude, Speed, DiscSpace, RegistrationState, Temperature,
-       ViolationTime, Identifiable, PlateID, ViolationCode, SummonsNumber, Latitude, Longitude,
-       PlateType, IssueDate, ViolationLocation, VehicleBodyType, VehicleMake, IssuingAgency,
-       StreetCode1, StreetCode2, StreetCode3, VehicleExpirationDate, ViolationPrecinct,
-       IssuerPrecinct, IssuerCode, IssuerCommand, IssuerSquad
-FROM kinds WHERE hour = """ + _LATEST_HOUR_SQL + "\n"
+# Empty strings read back from the CSV export as NULL, like missing keys.
+ARCHIVE_HOUR_CSV_EXPORT_SQL = WIRE_SQL + "SELECT " + ", ".join(f"NULLIF({k}, '') AS {k}" for k in WIRE_KEYS) + (
+    " FROM kinds WHERE hour = " + _LATEST_HOUR_SQL + "\n")
