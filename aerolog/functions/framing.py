@@ -42,12 +42,24 @@ def rejected_text(text: Column) -> Column:
 
 
 def explode_messages(df, text_col: str, json_col: str = "json",
-                     index_col: str = "msg_index", outer: bool = False):
+                     index_col: str = "msg_index", outer: bool = False, parse=None,
+                     parsed_col: str = "_wire"):
     """One row per message of ``text_col``, numbered from 0 in text order.
 
     The other columns of ``df`` are kept and ``text_col`` is dropped. With ``outer``,
     text without messages still gives one row, with NULL index and message.
+
+    ``parse`` (a function of the message column) adds its result as ``parsed_col``,
+    evaluated inside the generator. A later filter on values derived from it then stays
+    above the generator instead of being pushed below a projection, where the optimizer
+    would copy the parse and run it twice per message.
     """
     keep = [c for c in df.columns if c != text_col]
     explode = F.posexplode_outer if outer else F.posexplode
-    return df.select(*keep, explode(split_messages(F.col(text_col))).alias(index_col, json_col))
+    messages = split_messages(F.col(text_col))
+    if parse is None:
+        return df.select(*keep, explode(messages).alias(index_col, json_col))
+    pairs = F.transform(messages, lambda m: F.struct(m.alias(json_col), parse(m).alias(parsed_col)))
+    exploded = df.select(*keep, explode(pairs).alias(index_col, "_m"))
+    return exploded.select(*keep, index_col, F.col(f"_m.{json_col}").alias(json_col),
+                           F.col(f"_m.{parsed_col}").alias(parsed_col))

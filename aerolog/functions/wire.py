@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolog.schema import FIELDS, PADDING, TYPED_COLUMNS, WIRE_KEYS, WIRE_SCHEMA
+from aerolog.schema import FIELDS, PADDING, TYPED_COLUMNS, TYPED_NAMES, WIRE_KEYS, WIRE_SCHEMA
 
 # Epoch milliseconds of 0001-01-01 and 9999-12-31T23:59:59.999, the range a timestamp holds.
 _MIN_MS = -62135596800000
@@ -23,14 +23,34 @@ def to_wire_json(values: dict[str, Column]) -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
 
 
-def parse_wire(json: Column) -> Column:
-    """Parse message text into the wire struct: each of the 29 keys as a string.
+def parse_wire(json: Column, keys: tuple[str, ...] | None = None) -> Column:
+    """Parse message text into the wire struct: each key as a string.
 
     A JSON number or boolean gives its text, JSON ``null`` or a missing key gives NULL,
     and text that is not valid JSON gives NULL in every field. Reading every key as a
-    string keeps messages whose producers disagree on a key's JSON type.
+    string keeps messages whose producers disagree on a key's JSON type. ``keys`` narrows
+    the struct to the keys a job reads; the parser then skips the other values.
     """
-    return F.from_json(json, WIRE_SCHEMA, {"mode": "PERMISSIVE"})
+    schema = WIRE_SCHEMA if keys is None else T.StructType([T.StructField(k, T.StringType()) for k in keys])
+    return F.from_json(json, schema, {"mode": "PERMISSIVE"})
+
+
+def wire_parser(keys: tuple[str, ...] | None = None):
+    """``parse_wire`` for a fixed set of keys, as a function of the message column."""
+    return lambda json: parse_wire(json, keys)
+
+
+def keys_for(columns) -> tuple[str, ...]:
+    """The wire keys, in wire order, that the typed ``columns`` are decoded from
+    (``IdDrone`` always, since it decides the kind)."""
+    wanted = {"IdDrone"}
+    by_column = {f.column: f.wire for f in FIELDS}
+    for name in columns:
+        if name in ("event_time", "violation_time_text"):
+            wanted.add("ViolationTime")
+        elif name != "kind":
+            wanted.add(by_column[name])
+    return tuple(k for k in WIRE_KEYS if k in wanted)
 
 
 def wire_number(value: Column) -> Column:
@@ -58,8 +78,9 @@ def _json_boolean(value: Column) -> Column:
     return F.when(value == "true", F.lit(True)).when(value == "false", F.lit(False))
 
 
-def typed_columns(wire: Column) -> list[Column]:
-    """The typed layer's columns, in table order, decoded from a wire struct.
+def typed_columns(wire: Column, columns=None) -> list[Column]:
+    """The typed layer's columns, in table order, decoded from a wire struct; ``columns``
+    picks a subset (the struct then needs only :func:`keys_for` those columns).
 
     Nulling follows the kind, never the value: a telemetry ``-1`` (a real disk reading or
     longitude) stays -1, while a ticket's padded drone keys become NULL. A value that
@@ -69,8 +90,11 @@ def typed_columns(wire: Column) -> list[Column]:
     is_telemetry = kind == "telemetry"
     is_ticket = kind == "ticket"
     by_column = {f.column: f for f in FIELDS}
-    out: list[Column] = [kind.alias("kind")]
+    wanted = set(TYPED_NAMES if columns is None else columns)
+    out: list[Column] = [kind.alias("kind")] if "kind" in wanted else []
     for name, spark_type in TYPED_COLUMNS[1:]:
+        if name not in wanted:
+            continue
         if name == "event_time":
             expr = F.when(is_telemetry, _epoch_ms_to_timestamp(wire["ViolationTime"]))
         elif name == "violation_time_text":

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions.framing import explode_messages, rejected_text
 from aerolog.functions.hours import hour_of_path, is_hour_object
-from aerolog.functions.wire import parse_wire, typed_columns
+from aerolog.functions.wire import keys_for, parse_wire, typed_columns, wire_parser
 
 
 def hour_objects(objects: DataFrame) -> DataFrame:
@@ -53,15 +53,19 @@ def archive_rejected_text(objects: DataFrame) -> DataFrame:
             .where(F.col("rejected").isNotNull()))
 
 
-def decode_wire(messages: DataFrame, keep: list[str]) -> DataFrame:
-    """Typed layer of the ``json`` messages, with the ``keep`` columns in front."""
-    parsed = messages.select(*keep, parse_wire(F.col("json")).alias("_wire"))
-    return parsed.select(*keep, *typed_columns(F.col("_wire")))
+def archive_parsed_messages(objects: DataFrame, keys: tuple[str, ...] | None = None) -> DataFrame:
+    """``archive_messages`` with each message's wire struct (``keys`` only, default all)
+    in ``_wire``, parsed once."""
+    return explode_messages(hour_objects(objects).select("object_path", "hour", "content"),
+                            "content", parse=wire_parser(keys))
 
 
-def archive_message_table(objects: DataFrame) -> DataFrame:
-    """The typed message table of the whole archive, keyed by ``object_path, msg_index``."""
-    return decode_wire(archive_messages(objects), ["object_path", "hour", "msg_index"])
+def archive_message_table(objects: DataFrame, columns=None) -> DataFrame:
+    """The typed message table of the whole archive, keyed by ``object_path, msg_index``;
+    ``columns`` restricts it to some typed columns, and the parse to their keys."""
+    keys = None if columns is None else keys_for(columns)
+    parsed = archive_parsed_messages(objects, keys)
+    return parsed.select("object_path", "hour", "msg_index", *typed_columns(F.col("_wire"), columns))
 
 
 def alert_filter(typed: DataFrame, predicate: Column | str) -> DataFrame:
@@ -81,9 +85,8 @@ def hour_message_counts(objects: DataFrame) -> DataFrame:
     """
     rows = (hour_objects(objects)
             .select("hour", "content", rejected_text(F.col("content")).isNotNull().alias("has_rejected")))
-    rows = explode_messages(rows, "content", outer=True)
-    kind = F.when(F.col("json").isNotNull(),
-                  typed_columns(parse_wire(F.col("json")))[0])
+    rows = explode_messages(rows, "content", outer=True, parse=wire_parser(keys_for(["kind"])))
+    kind = F.when(F.col("json").isNotNull(), typed_columns(F.col("_wire"), ["kind"])[0])
     first = F.col("msg_index").isNull() | (F.col("msg_index") == 0)
     return (rows.select("hour", "json", "has_rejected", first.alias("first"), kind.alias("kind"))
             .groupBy("hour")

@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from aerolog.functions.wire import parse_wire, wire_drone_id, wire_number
 
 STAT_COLUMNS = ("drone_id", "n_messages", "avg_altitude", "avg_speed", "avg_temperature")
+# Typed columns the fleet report reads.
+FLEET_INPUTS = ("drone_id", "altitude", "speed", "temperature")
 
 
 def drone_statistics(messages: DataFrame, json_col: str = "json",
@@ -29,7 +31,7 @@ def drone_statistics(messages: DataFrame, json_col: str = "json",
     """Message count and mean altitude, speed and temperature per ``IdDrone`` of the
     ``json_col`` messages, over the wire layer; all six notebook results in one pass."""
     by = list(by or [])
-    wire = parse_wire(F.col(json_col))
+    wire = parse_wire(F.col(json_col), ("IdDrone", "DroneAltitude", "Speed", "Temperature"))
     rows = messages.select(*by, wire_drone_id(wire).alias("drone_id"),
                            wire_number(wire["DroneAltitude"]).alias("a"),
                            wire_number(wire["Speed"]).alias("s"),
@@ -43,14 +45,19 @@ def drone_statistics(messages: DataFrame, json_col: str = "json",
 
 def fleet_report(typed: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Per real drone (and per ``by`` columns): message count and mean altitude, speed and
-    temperature of its telemetry, NULLs ignored."""
+    temperature of its telemetry, NULLs ignored.
+
+    Only telemetry has a typed ``drone_id``; tickets and undecodable messages share the
+    NULL group, which is dropped after the aggregation. Filtering on the grouping key
+    after the aggregate keeps the message decode from being evaluated twice.
+    """
     by = list(by or [])
-    return (typed.where(F.col("kind") == "telemetry")
-            .groupBy(*by, "drone_id")
+    return (typed.groupBy(*by, "drone_id")
             .agg(F.count(F.lit(1)).alias("n_messages"),
                  F.avg("altitude").alias("avg_altitude"),
                  F.avg("speed").alias("avg_speed"),
-                 F.avg("temperature").alias("avg_temperature")))
+                 F.avg("temperature").alias("avg_temperature"))
+            .where(F.col("drone_id").isNotNull()))
 
 
 # The notebook's six results are projections of the statistics table.

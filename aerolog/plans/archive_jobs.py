@@ -25,11 +25,6 @@ from aerolog.sources.tables import read_table
 # identified. It is an example rule, chosen for the tests.
 EXAMPLE_ALERT_RULE = "identifiable = false"
 
-# Files written per hour folder of the typed table, so that one busy hour is written
-# by several tasks instead of one.
-FILES_PER_HOUR = 4
-
-
 def _objects(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_objects")
 
@@ -56,14 +51,14 @@ def archive_rejected_text(spark: SparkSession, root: str) -> DataFrame:
     return ops.archive_rejected_text(_objects(spark, root))
 
 
-def write_message_table(typed: DataFrame, path: str, files_per_hour: int = FILES_PER_HOUR) -> None:
+def write_message_table(typed: DataFrame, path: str) -> None:
     """Write the typed message table as Parquet partitioned by ``hour``.
 
-    Rows are clustered by hour and a hash of their object first, so each hour folder gets
-    at most ``files_per_hour`` files and a hot hour is still spread over that many tasks.
+    Rows are rebalanced by hour first: adaptive execution coalesces small hours into one
+    task and splits a busy hour over several, so files come out near the advisory
+    partition size whatever the spread of rows over hours.
     """
-    bucket = F.pmod(F.xxhash64("object_path"), F.lit(files_per_hour))
-    (typed.repartition(F.col("hour"), bucket)
+    (typed.hint("rebalance", "hour")
      .write.mode("errorifexists").partitionBy("hour").parquet(path))
 
 
@@ -89,13 +84,13 @@ def archive_drone_statistics(spark: SparkSession, root: str) -> DataFrame:
 
 def fleet_report(spark: SparkSession, root: str) -> DataFrame:
     """Per real drone: message count and mean altitude, speed and temperature."""
-    typed = ops.archive_message_table(_objects(spark, root))
+    typed = ops.archive_message_table(_objects(spark, root), stats.FLEET_INPUTS)
     return stats.fleet_report(typed).select(*stats.STAT_COLUMNS)
 
 
 def hourly_fleet_report(spark: SparkSession, root: str) -> DataFrame:
     """The fleet report per archive hour (arrival hour, not event time)."""
-    typed = ops.archive_message_table(_objects(spark, root))
+    typed = ops.archive_message_table(_objects(spark, root), stats.FLEET_INPUTS)
     return stats.fleet_report(typed, by=["hour"]).select("hour", *stats.STAT_COLUMNS)
 
 

@@ -94,8 +94,12 @@ def stream_alert_outbox(spark: SparkSession, root: str, predicate: Column | str
 
 def received_messages(records: DataFrame) -> DataFrame:
     """Distinct telemetry messages received, per drone, two messages being the same when
-    all 29 wire values are equal (numbers by value)."""
-    msgs = consumers.record_messages(consumers.distinct_records(records))
+    all 29 wire values are equal (numbers by value).
+
+    Records are not deduplicated first: a redelivered record repeats its messages, which
+    the distinct removes anyway, so the payloads are never shuffled.
+    """
+    msgs = consumers.record_messages(records)
     wire = msgs.select(F.from_json("json", WIRE_SCHEMA).alias("w"))
     typed_id = F.col("w.IdDrone").try_cast("bigint")
     norm = [F.coalesce(F.col(f"w.{k}").try_cast("double").cast("string"), F.col(f"w.{k}")).alias(k)

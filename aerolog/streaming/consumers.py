@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 
 from aerolog.functions.framing import explode_messages, split_messages
 from aerolog.functions.hours import archive_day_and_hour
-from aerolog.functions.wire import message_kind, parse_wire, typed_columns, wire_drone_id
+from aerolog.functions.wire import keys_for, message_kind, parse_wire, typed_columns, wire_drone_id, wire_parser
 from aerolog.schema import TYPED_NAMES
 from aerolog.sources.stream import stream_subscribe
 
@@ -61,10 +61,13 @@ def record_messages(records: DataFrame) -> DataFrame:
     return explode_messages(text, "text").select("seq", "msg_index", "arrival_time", "json")
 
 
-def typed_record_messages(records: DataFrame) -> DataFrame:
-    """The typed message table of records, keyed by ``seq, msg_index``."""
-    msgs = record_messages(records).select(*MESSAGE_KEY, "arrival_time", parse_wire(F.col("json")).alias("_w"))
-    return msgs.select(*MESSAGE_KEY, "arrival_time", *typed_columns(F.col("_w")))
+def typed_record_messages(records: DataFrame, columns=None) -> DataFrame:
+    """The typed message table of records, keyed by ``seq, msg_index``; ``columns``
+    restricts it to some typed columns, and the parse to their keys."""
+    text = records.select("seq", "arrival_time", payload_text(F.col("value")).alias("text"))
+    keys = None if columns is None else keys_for(columns)
+    msgs = explode_messages(text, "text", parse=wire_parser(keys))
+    return msgs.select(*MESSAGE_KEY, "arrival_time", *typed_columns(F.col("_wire"), columns))
 
 
 def record_quarantine(records: DataFrame) -> DataFrame:
@@ -233,7 +236,9 @@ def telemetry_report(typed: DataFrame) -> DataFrame:
 def start_fleet_report(spark: SparkSession, source: str, report: str, checkpoint: str,
                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
     """Keep the fleet report current: each batch stores the drones whose figures changed."""
-    agg = telemetry_report(typed_record_messages(distinct_records(stream_subscribe(spark, source))))
+    typed = typed_record_messages(distinct_records(stream_subscribe(spark, source)),
+                                  ("kind", "drone_id", "altitude", "speed", "temperature"))
+    agg = telemetry_report(typed)
     writer = (agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(report))
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, interval).start()
@@ -242,7 +247,7 @@ def start_fleet_report(spark: SparkSession, source: str, report: str, checkpoint
 def record_drone_counts(records: DataFrame) -> DataFrame:
     """Per record: ``seq, drone_id, n`` for each telemetry drone in its payload, computed
     inside the record with array functions (no shuffle)."""
-    parsed = F.transform(split_messages(payload_text(F.col("value"))), parse_wire)
+    parsed = F.transform(split_messages(payload_text(F.col("value"))), wire_parser(("IdDrone",)))
     ids = F.transform(parsed, lambda w: F.struct(message_kind(w).alias("k"), wire_drone_id(w).alias("d")))
     tele = F.transform(F.filter(ids, lambda s: s["k"] == "telemetry"), lambda s: s["d"])
     per = F.transform(F.array_distinct(tele), lambda d: F.struct(
