@@ -63,3 +63,8 @@ def explode_messages(df, text_col: str, json_col: str = "json",
     exploded = df.select(*keep, explode(pairs).alias(index_col, "_m"))
     return exploded.select(*keep, index_col, F.col(f"_m.{json_col}").alias(json_col),
                            F.col(f"_m.{parsed_col}").alias(parsed_col))
+
+
+def concat_json_split(df, text_col: str = "value"):
+    """Concatenated JSON text to one row per message (``msg_index``, ``json``)."""
+    return explode_messages(df, text_col)

@@ -123,3 +123,21 @@ def decode_messages(df, json_col: str = "json", keep: list[str] | None = None):
     keep = list(keep or [])
     parsed = df.select(*keep, parse_wire(F.col(json_col)).alias("_wire"))
     return parsed.select(*keep, *typed_columns(F.col("_wire")))
+
+
+def message_to_json(df, json_col: str = "json"):
+    """Add ``json``: each row's wire-key columns as compact JSON in wire order, with
+    padding for keys ``df`` does not have."""
+    present = {k: F.col(k) for k in WIRE_KEYS if k in df.columns}
+    return df.withColumn(json_col, to_wire_json(present))
+
+
+def json_load(df, json_col: str = "json"):
+    """Parse the ``json`` messages into the 29 wire columns (as strings), keeping ``json``."""
+    return df.withColumn("_wire", parse_wire(F.col(json_col))).select(
+        *df.columns, *[F.col("_wire")[k].alias(k) for k in WIRE_KEYS])
+
+
+def message_decode(df, json_col: str = "json", keep: list[str] | None = None):
+    """The typed layer of ``json`` messages: ``kind``, typed values and NULLs by kind."""
+    return decode_messages(df, json_col, keep)

@@ -26,7 +26,7 @@ from aerolog.sources.tables import read_table
 EXAMPLE_ALERT_RULE = "identifiable = false"
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "archive_objects")
+    return read_table(spark, root, "archive_objects", spread=True)
 
 
 def latest_hour(objects: DataFrame) -> str | None:

@@ -32,9 +32,12 @@ def _source(root: str) -> str:
 def stream_message_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Split and decode every record into the typed message table, exactly once."""
     out = out or job_folder(spark, "stream_message_table")
-    q = consumers.start_message_table(spark, _source(root), f"{out}/table", f"{out}/_checkpoint",
-                                      available_now=True, quarantine=f"{out}/quarantine")
-    q.awaitTermination()
+    queries = [consumers.start_message_table(spark, _source(root), f"{out}/table",
+                                             f"{out}/_checkpoint/table", available_now=True),
+               consumers.start_quarantine(spark, _source(root), f"{out}/quarantine",
+                                          f"{out}/_checkpoint/quarantine", available_now=True)]
+    for q in queries:
+        q.awaitTermination()
     return consumers.read_message_table(spark, f"{out}/table")
 
 
@@ -111,9 +114,9 @@ def received_messages(records: DataFrame) -> DataFrame:
 def ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per drone: distinct messages the producer ledger sent, distinct telemetry messages
     the stream delivered, and the difference."""
-    sent = (ledger.message_ledger(read_table(spark, root, "drone_readings"))
+    sent = (ledger.message_ledger(read_table(spark, root, "drone_readings", spread=True))
             .groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_sent")))
-    received = (received_messages(read_table(spark, root, "stream_records"))
+    received = (received_messages(read_table(spark, root, "stream_records", spread=True))
                 .groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_received")))
     both = sent.join(received, "drone_id", "full_outer")
     return both.select("drone_id", F.coalesce("n_sent", F.lit(0)).alias("n_sent"),

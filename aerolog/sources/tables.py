@@ -9,9 +9,26 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The table ``name`` under ``root``."""
-    return spark.read.parquet(table_path(root, name))
+def read_table(spark: SparkSession, root: str, name: str, spread: bool = False) -> DataFrame:
+    """The table ``name`` under ``root``; with ``spread``, see :func:`spread_small`."""
+    df = spark.read.parquet(table_path(root, name))
+    return spread_small(df) if spread else df
+
+
+def spread_small(df: DataFrame) -> DataFrame:
+    """Give an input with fewer scan partitions than the session has cores one partition
+    per core.
+
+    Text-heavy rows (archive objects, payloads, CSV lines) cost far more to parse than to
+    read, and a small file is a single scan task. Spreading it is a shuffle of a small
+    input only: a large input already has at least as many splits as cores and is
+    returned unchanged, so it never pays for an extra exchange. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
 
 
 def stream_source_path(root: str, name: str) -> str:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from aerolog.functions.framing import explode_messages, split_messages
+from aerolog.functions.framing import explode_messages, rejected_text, split_messages
 from aerolog.functions.hours import archive_day_and_hour
 from aerolog.functions.wire import keys_for, message_kind, parse_wire, typed_columns, wire_drone_id, wire_parser
 from aerolog.schema import TYPED_NAMES
@@ -71,9 +71,20 @@ def typed_record_messages(records: DataFrame, columns=None) -> DataFrame:
 
 
 def record_quarantine(records: DataFrame) -> DataFrame:
-    """Records whose payload holds no complete message, with their text (quarantine)."""
-    text = records.select("seq", "arrival_time", payload_text(F.col("value")).alias("text"))
-    return text.where(F.size(split_messages(F.col("text"))) == 0)
+    """Quarantine: records whose payload holds no complete message, or text outside its
+    messages, with that text in ``rejected`` ('' for an empty payload)."""
+    text = records.select("seq", "partition_key", "arrival_time",
+                          payload_text(F.col("value")).alias("text"))
+    none = F.size(split_messages(F.col("text"))) == 0
+    rest = rejected_text(F.col("text"))
+    return (text.where(none | rest.isNotNull())
+            .select("seq", "partition_key", "arrival_time", F.coalesce(rest, F.lit("")).alias("rejected")))
+
+
+def stream_from_latest(records: DataFrame, since) -> DataFrame:
+    """Records that arrived at or after ``since`` (a timestamp, ISO text or epoch
+    microseconds): a consumer that starts at the tip and ignores the backlog."""
+    return records.where(F.col("arrival_time") >= F.timestamp_micros(F.lit(epoch_micros(since))))
 
 
 def _trigger(writer, available_now: bool, interval: str | None):
@@ -85,25 +96,24 @@ def _trigger(writer, available_now: bool, interval: str | None):
 # --- typed message table -------------------------------------------------------------
 
 def start_message_table(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        available_now: bool = False, interval: str | None = None,
-                        quarantine: str | None = None) -> StreamingQuery:
-    """Split and decode records into the typed table (Parquet, append, exactly once).
-
-    With ``quarantine``, records holding no complete message are also kept there, by
-    a second query with its own checkpoint under ``checkpoint``.
-    """
+                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Split and decode records into the typed table (Parquet, append, exactly once)."""
     records = distinct_records(stream_subscribe(spark, source))
-    if quarantine:
-        q = (record_quarantine(records).writeStream.format("parquet")
-             .option("checkpointLocation", f"{checkpoint}/quarantine"))
-        q = _trigger(q, available_now, interval).start(quarantine)
-        if available_now:
-            q.awaitTermination()
     writer = (typed_record_messages(records).writeStream.format("parquet")
               .option("checkpointLocation", f"{checkpoint}/table").outputMode("append"))
     return _trigger(writer, available_now, interval).start(table)
 
 
+def start_quarantine(spark: SparkSession, source: str, quarantine: str, checkpoint: str,
+                     available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Keep records with text outside complete messages (see :func:`record_quarantine`)
+    in their own Parquet table, with their own checkpoint."""
+    records = distinct_records(stream_subscribe(spark, source))
+    writer = (record_quarantine(records).writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _trigger(writer, available_now, interval).start(quarantine)
+
+
 def read_message_table(spark: SparkSession, table: str) -> DataFrame:
     """The typed table written by :func:`start_message_table`, committed batches only."""
     return spark.read.parquet(table).select(*MESSAGE_KEY, "arrival_time", *TYPED_NAMES)
@@ -201,7 +211,7 @@ def start_alert_outbox(spark: SparkSession, source: str, outbox: str, checkpoint
     """Alert on messages arriving from ``since`` on that match ``predicate``, writing one
     row per alert to the outbox (Parquet, exactly once)."""
     start = keep_since(spark, checkpoint, since)
-    records = stream_subscribe(spark, source).where(F.col("arrival_time") >= F.timestamp_micros(F.lit(start)))
+    records = stream_from_latest(stream_subscribe(spark, source), start)
     rows = alert_rows(typed_record_messages(distinct_records(records)), predicate, recipient)
     writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", f"{checkpoint}/query").outputMode("append"))

@@ -74,3 +74,19 @@ def test_publish_then_subscribe(spark, scratch):
     q.awaitTermination()
     rows = spark.sql("SELECT key, CAST(value AS STRING) AS v, unix_seconds(arrival_time) AS t FROM landed").collect()
     assert sorted((r.key, r.v, r.t) for r in rows) == [("k", '{"a":1}', 1772409600), ("k", "{}", 1772409600)]
+
+
+def test_ticket_csv_files(spark, scratch):
+    from aerolog.sources.tickets import ticket_csv_scan
+    folder = os.path.join(scratch, "tickets")
+    os.makedirs(folder)
+    # Made-up ticket lines: a header, a quoted comma, a repeated header, a blank and a short line.
+    text = ("Summons Number,Plate ID,State\r\n"
+            '1,P1,NY,PAS,01/02/2026,7,SDN,"ACME, INC",T,1,2,3,4,5,6,7,8,9,10,0101A,x\r\n'
+            " Summons Number ,Plate ID\r\n"
+            "\r\n"
+            "2,P2,NJ\r\n")
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+    rows = sorted(ticket_csv_scan(spark, folder).collect(), key=lambda r: r.c0)
+    assert [(r.c0, r.c1, r.c7, r.c19) for r in rows] == [("1", "P1", "ACME, INC", "0101A"), ("2", "P2", "", "")]

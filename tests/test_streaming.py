@@ -115,3 +115,16 @@ def test_reports_survive_restart(spark, scratch, landing):
 def test_invalid_utf8_is_replaced(spark):
     df = spark.createDataFrame([(bytearray(b'{"PlateID":"caf\xe9"}'),)], "value binary")
     assert df.select(consumers.payload_text(df.value)).first()[0] == '{"PlateID":"caf�"}'
+
+
+def test_quarantine_keeps_text_outside_messages(spark, scratch, landing):
+    out, ckpt = f"{scratch}/quarantine", f"{scratch}/ckpt"
+    for _ in range(2):
+        consumers.start_quarantine(spark, landing, out, ckpt, available_now=True).awaitTermination()
+    got = sorted((r.seq, r.rejected) for r in spark.read.parquet(out).collect())
+    assert got == [(3, "ping"), (4, "�")]
+
+
+def test_stream_from_latest(spark):
+    df = spark.createDataFrame([(1, _at(0, 59)), (2, _at(1))], "seq long, arrival_time timestamp")
+    assert [r.seq for r in consumers.stream_from_latest(df, "2026-03-02T01:00:00").collect()] == [2]
