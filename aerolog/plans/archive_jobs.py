@@ -176,12 +176,14 @@ def archive_schema_infer(spark: SparkSession, root: str, out: str | None = None)
     """The archived messages read with a schema inferred from all of them, as the
     notebook reads its file, instead of the fixed wire layout.
 
-    Messages are written once as JSON lines and read back by Spark's JSON source, whose
-    inference is a distributed pass over every message. Keys whose JSON type differs
-    between messages widen to strings; columns come out sorted by name.
+    Messages are written once as JSON lines (line breaks between tokens become spaces)
+    and read back by Spark's JSON source, whose inference is a distributed pass over
+    every message. Keys whose JSON type differs between messages widen to strings;
+    columns come out sorted by name.
     """
     out = out or job_folder(spark, "archive_schema_infer")
-    ops.archive_messages(_objects(spark, root)).select("json").write.mode("errorifexists").text(out)
+    lines = ops.archive_messages(_objects(spark, root)).select(F.regexp_replace("json", r"[\r\n]", " "))
+    lines.write.mode("errorifexists").text(out)
     return spark.read.json(out)
 
 

@@ -28,17 +28,14 @@ def archive_file_list(spark: SparkSession, root: str, prefix: str = "") -> DataF
     """Objects under ``root/prefix`` at any depth, with their length in bytes.
 
     Only file metadata is read: the binary-file source skips content when it is not
-    selected. That source leaves out empty files, so they are added back from the file
-    index Spark builds for the scan (the same listing, no extra pass) with length 0.
+    selected, and the listing is distributed like any file scan. That source leaves out
+    empty files; the object table (``operators.archive.archive_list``) lists them with
+    length 0.
     """
     where = f"{root.rstrip('/')}/{prefix}".rstrip("/")
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(where)
-    listing = scan.select(_relative(F.col("path"), root).alias("object_path"),
-                          F.col("length").cast("bigint").alias("length"))
-    indexed = spark.createDataFrame([(p,) for p in scan.inputFiles()], "path string")
-    every = indexed.select(_relative(F.col("path"), root).alias("object_path"))
-    empty = every.join(listing, "object_path", "left_anti").select("object_path", F.lit(0).cast("bigint").alias("length"))
-    return listing.unionByName(empty)
+    return scan.select(_relative(F.col("path"), root).alias("object_path"),
+                       F.col("length").cast("bigint").alias("length"))
 
 
 def archive_hour_scan(spark: SparkSession, root: str, hour: str) -> DataFrame:

@@ -32,7 +32,7 @@ def archive_root(scratch):
 def test_listing_under_prefixes(spark, archive_root):
     month = {r.object_path: r.length for r in files.archive_file_list(spark, archive_root, "2026/03/").collect()}
     assert month == {"2026/03/01/07/a-object": 69, "2026/03/01/07/b-object": 62,
-                     "2026/03/01/07/c-empty": 0, "2026/03/01/08/d-object": 31}
+                     "2026/03/01/08/d-object": 31}
     hour = files.archive_file_list(spark, archive_root, "2026/03/01/08/").collect()
     assert [r.object_path for r in hour] == ["2026/03/01/08/d-object"]
 
