@@ -115,3 +115,22 @@ def first_object(objects: DataFrame, hour: str) -> DataFrame:
     if first is None or first["p"] is None:
         return in_hour.limit(0)
     return objects_of_hour(objects.where(F.col("object_path") == first["p"]), hour)
+
+
+def delivery_lag(objects: DataFrame) -> DataFrame:
+    """Per hour folder: objects, first and last write times, and how long after the hour
+    ended the last object was written (seconds; negative when written within the hour).
+
+    Stream delivery buffers records and writes an hour's objects late, sometimes in the
+    next hour; this is the monitor for that delay. Only paths and write times are read.
+    """
+    rows = hour_objects(objects.select("object_path", "last_modified"))
+    day = F.to_date(F.substring("hour", 1, 10), "yyyy/MM/dd")
+    hour_end = F.unix_date(day).cast("long") * 86400 + F.substring("hour", 12, 2).cast("long") * 3600 + 3600
+    lag = F.unix_seconds("last_modified") - hour_end
+    return (rows.groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("n_objects"),
+                 F.min("last_modified").alias("first_written"),
+                 F.max("last_modified").alias("last_written"),
+                 F.max(lag).alias("max_lag_seconds"),
+                 F.count_if(lag >= 0).alias("n_written_after_hour")))

@@ -129,6 +129,12 @@ def archive_first_file_statistics(spark: SparkSession, root: str, hour: str | No
     return stats.drone_statistics(ops.archive_messages(first)).select(*stats.STAT_COLUMNS)
 
 
+def archive_delivery_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per hour folder: objects and how late after the hour they were written."""
+    return ops.delivery_lag(_objects(spark, root)).select(
+        "hour", "n_objects", "first_written", "last_written", "max_lag_seconds", "n_written_after_hour")
+
+
 # --- alerts, listing, export, inference ---------------------------------------------
 
 def archive_alert_backfill(spark: SparkSession, root: str,
@@ -312,3 +318,17 @@ WHERE starts_with(object_path, substr(""" + _LATEST_HOUR_SQL + r""", 1, 8))
 # Empty strings read back from the CSV export as NULL, like missing keys.
 ARCHIVE_HOUR_CSV_EXPORT_SQL = WIRE_SQL + "SELECT " + ", ".join(f"NULLIF({k}, '') AS {k}" for k in WIRE_KEYS) + (
     " FROM kinds WHERE hour = " + _LATEST_HOUR_SQL + "\n")
+
+ARCHIVE_DELIVERY_LAG_SQL = r"""
+WITH o AS (
+  SELECT substr(object_path, 1, 13) AS hour, last_modified,
+         epoch_us(last_modified) // 1000000
+           - (epoch(strptime(substr(object_path, 1, 13), '%Y/%m/%d/%H')::TIMESTAMP)::BIGINT + 3600) AS lag
+  FROM archive_objects
+  WHERE regexp_matches(object_path, '^[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+$')
+)
+SELECT hour, CAST(count(*) AS BIGINT) AS n_objects, min(last_modified) AS first_written,
+       max(last_modified) AS last_written, max(lag) AS max_lag_seconds,
+       CAST(count(*) FILTER (WHERE lag >= 0) AS BIGINT) AS n_written_after_hour
+FROM o GROUP BY hour
+"""

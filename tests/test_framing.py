@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aerolog.functions.framing import explode_messages, rejected_text, split_messages
-from aerolog.functions.wire import parse_wire
+from aerolog.functions.wire import message_to_json, parse_wire
+from aerolog.operators.ledger import flight_pack
 from aerolog.operators import archive as ops
 
 CASES = [
@@ -60,14 +59,17 @@ def test_rejected_report(spark):
 text_values = st.text(alphabet=st.characters(blacklist_categories=("Cs",)), max_size=30)
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.tuples(text_values, text_values), min_size=1, max_size=6),
-       st.sampled_from(["", " ", "\n"]))
-def test_pack_split_parse_round_trip(spark, pairs, sep):
-    """Messages serialised, packed, split and parsed give back their values exactly."""
-    messages = [json.dumps({"PlateID": a, "RegistrationState": b}, separators=(",", ":"),
-                           ensure_ascii=False) for a, b in pairs]
-    df = spark.createDataFrame([(sep.join(messages),)], "t string")
-    out = explode_messages(df, "t").select("msg_index", parse_wire(F.col("json")).alias("w"))
-    got = [(r.w.PlateID, r.w.RegistrationState) for r in out.orderBy("msg_index").collect()]
-    assert got == list(pairs)
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.tuples(text_values, text_values), min_size=1, max_size=6))
+def test_serialise_pack_split_parse_round_trip(spark, pairs):
+    """Readings serialised to wire JSON, packed into one flight payload, split and parsed
+    give back every value exactly and in time order, whatever the strings hold."""
+    rows = [(1, 7, 1000 * i, a, b) for i, (a, b) in enumerate(pairs)]
+    readings = spark.createDataFrame(rows, "flight_id long, IdDrone long, ViolationTime long, "
+                                           "PlateID string, RegistrationState string")
+    msgs = message_to_json(readings).withColumnRenamed("ViolationTime", "event_time_ms")
+    packed = flight_pack(msgs.select("flight_id", "event_time_ms", "json"))
+    text = packed.select(F.col("value").cast("string").alias("t"))
+    out = explode_messages(text, "t").select("msg_index", parse_wire(F.col("json")).alias("w"))
+    got = [(r.w.PlateID, r.w.RegistrationState, r.w.IdDrone) for r in out.orderBy("msg_index").collect()]
+    assert got == [(a, b, "7") for a, b in pairs]
