@@ -16,6 +16,7 @@ with the stream forever.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -93,6 +94,31 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Start stateful queries with ``n`` state partitions (default: one per core).
+
+    A streaming query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts, and keeps it in its checkpoint
+    for good. Sizing it to the cluster instead of the session's batch setting keeps each
+    micro-batch from running hundreds of near-empty state tasks on a small cluster, or too
+    few on a large one. The session setting is restored once the query has started.
+    """
+    n = n or spark.sparkContext.defaultParallelism
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def _start(spark: SparkSession, writer, path: str | None = None) -> StreamingQuery:
+    with state_partitions(spark):
+        return writer.start(path) if path else writer.start()
+
+
 # --- typed message table -------------------------------------------------------------
 
 def start_message_table(spark: SparkSession, source: str, table: str, checkpoint: str,
@@ -101,7 +127,7 @@ def start_message_table(spark: SparkSession, source: str, table: str, checkpoint
     records = distinct_records(stream_subscribe(spark, source))
     writer = (typed_record_messages(records).writeStream.format("parquet")
               .option("checkpointLocation", f"{checkpoint}/table").outputMode("append"))
-    return _trigger(writer, available_now, interval).start(table)
+    return _start(spark, _trigger(writer, available_now, interval), table)
 
 
 def start_quarantine(spark: SparkSession, source: str, quarantine: str, checkpoint: str,
@@ -111,7 +137,7 @@ def start_quarantine(spark: SparkSession, source: str, quarantine: str, checkpoi
     records = distinct_records(stream_subscribe(spark, source))
     writer = (record_quarantine(records).writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now, interval).start(quarantine)
+    return _start(spark, _trigger(writer, available_now, interval), quarantine)
 
 
 def read_message_table(spark: SparkSession, table: str) -> DataFrame:
@@ -135,7 +161,7 @@ def start_hourly_archive(spark: SparkSession, source: str, archive: str, checkpo
     rows = records.select("seq", "partition_key", "arrival_time", "value", *parts)
     writer = (rows.writeStream.format("parquet").partitionBy(*ARCHIVE_PARTS)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _trigger(writer, available_now, interval).start(archive)
+    return _start(spark, _trigger(writer, available_now, interval), archive)
 
 
 def read_hourly_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -215,7 +241,7 @@ def start_alert_outbox(spark: SparkSession, source: str, outbox: str, checkpoint
     rows = alert_rows(typed_record_messages(distinct_records(records)), predicate, recipient)
     writer = (rows.writeStream.format("parquet")
               .option("checkpointLocation", f"{checkpoint}/query").outputMode("append"))
-    return _trigger(writer, available_now, interval).start(outbox)
+    return _start(spark, _trigger(writer, available_now, interval), outbox)
 
 
 # --- running reports -----------------------------------------------------------------
@@ -251,7 +277,7 @@ def start_fleet_report(spark: SparkSession, source: str, report: str, checkpoint
     agg = telemetry_report(typed)
     writer = (agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(report))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, _trigger(writer, available_now, interval))
 
 
 def record_drone_counts(records: DataFrame) -> DataFrame:
@@ -273,4 +299,4 @@ def start_drone_flight_count(spark: SparkSession, source: str, report: str, chec
                                              F.sum("n").alias("n_messages"))
     writer = (agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(report))
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, interval).start()
+    return _start(spark, _trigger(writer, available_now, interval))
