@@ -150,18 +150,31 @@ def read_message_table(spark: SparkSession, table: str) -> DataFrame:
 ARCHIVE_PARTS = ("yyyy", "MM", "dd", "HH")
 
 
-def start_hourly_archive(spark: SparkSession, source: str, archive: str, checkpoint: str,
-                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Deliver every record, bytes unchanged and repeats included, into hour folders
-    ``yyyy=…/MM=…/dd=…/HH=…`` by UTC arrival hour (Parquet, exactly once)."""
-    records = stream_subscribe(spark, source)
-    day, hour = archive_day_and_hour(F.col("arrival_time"))
-    parts = [F.date_format(day, "yyyy").alias("yyyy"), F.date_format(day, "MM").alias("MM"),
-             F.date_format(day, "dd").alias("dd"), F.lpad(hour.cast("string"), 2, "0").alias("HH")]
-    rows = records.select("seq", "partition_key", "arrival_time", "value", *parts)
+def hour_parts(arrival_time: Column) -> list[Column]:
+    """The archive folder parts ``yyyy, MM, dd, HH`` of an arrival time, in UTC."""
+    day, hour = archive_day_and_hour(arrival_time)
+    return [F.date_format(day, "yyyy").alias("yyyy"), F.date_format(day, "MM").alias("MM"),
+            F.date_format(day, "dd").alias("dd"), F.lpad(hour.cast("string"), 2, "0").alias("HH")]
+
+
+def stream_archive(records: DataFrame, archive: str, checkpoint: str,
+                   available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Deliver a stream of records, bytes unchanged and repeats included, into hour
+    folders ``yyyy=…/MM=…/dd=…/HH=…`` by UTC arrival hour (Parquet, exactly once).
+
+    The write is narrow: each task writes the hours its records arrived in, so no payload
+    is shuffled; a live micro-batch spans one or two hours.
+    """
+    rows = records.select("seq", "partition_key", "arrival_time", "value", *hour_parts(F.col("arrival_time")))
     writer = (rows.writeStream.format("parquet").partitionBy(*ARCHIVE_PARTS)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(spark, _trigger(writer, available_now, interval), archive)
+    return _start(records.sparkSession, _trigger(writer, available_now, interval), archive)
+
+
+def start_hourly_archive(spark: SparkSession, source: str, archive: str, checkpoint: str,
+                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """:func:`stream_archive` of the records landing at ``source``."""
+    return stream_archive(stream_subscribe(spark, source), archive, checkpoint, available_now, interval)
 
 
 def read_hourly_archive(spark: SparkSession, archive: str) -> DataFrame:
@@ -231,6 +244,15 @@ def alert_rows(typed: DataFrame, predicate: Column | str, recipient: str) -> Dat
                  F.lit(", message "), F.col("msg_index").cast("string"), F.lit(").")).alias("body"))
 
 
+def alert_outbox(alerts: DataFrame, outbox: str, checkpoint: str,
+                 available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+    """Write a stream of notification rows (see :func:`alert_rows`) to the outbox, a
+    Parquet table a mailer reads; the file sink's log makes each row appear once."""
+    writer = (alerts.writeStream.format("parquet")
+              .option("checkpointLocation", checkpoint).outputMode("append"))
+    return _start(alerts.sparkSession, _trigger(writer, available_now, interval), outbox)
+
+
 def start_alert_outbox(spark: SparkSession, source: str, outbox: str, checkpoint: str,
                        predicate: Column | str, recipient: str, since=None,
                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
@@ -239,9 +261,7 @@ def start_alert_outbox(spark: SparkSession, source: str, outbox: str, checkpoint
     start = keep_since(spark, checkpoint, since)
     records = stream_from_latest(stream_subscribe(spark, source), start)
     rows = alert_rows(typed_record_messages(distinct_records(records)), predicate, recipient)
-    writer = (rows.writeStream.format("parquet")
-              .option("checkpointLocation", f"{checkpoint}/query").outputMode("append"))
-    return _start(spark, _trigger(writer, available_now, interval), outbox)
+    return alert_outbox(rows, outbox, f"{checkpoint}/query", available_now, interval)
 
 
 # --- running reports -----------------------------------------------------------------
