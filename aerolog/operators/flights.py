@@ -4,9 +4,11 @@ A flight is one run of one drone. Its readings are numbered in event-time order
 arrivals take their place by event time) and compared with their predecessor. Rules say
 what a flight's first reading should hold and how each later reading may differ.
 
-Every operator partitions by ``flight_id`` once: duplicates are removed, steps numbered
-and rules counted inside that one partitioning. A flight's size is bounded by the flight,
-so partitioning by flight never concentrates a busy drone's many flights in one task.
+Exact repeats are removed first, with a partial (map-side) aggregate, so even a reading
+copied into a large share of the table reaches the shuffle once per task. The window
+then partitions by ``flight_id``, and the rule counts reuse that partitioning. A flight
+is one battery run, bounded by the flight itself, so partitioning by flight never
+concentrates a busy drone's many flights in one task.
 """
 
 from __future__ import annotations
@@ -48,12 +50,9 @@ def _flight_window():
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Readings with exact repeats removed, hash-partitioned by flight.
-
-    The distinct reuses the flight partitioning (its keys include ``flight_id``), so the
-    window that follows adds no second shuffle.
-    """
-    return readings.repartition("flight_id").distinct()
+    """Readings with exact repeats removed; copies collapse in each task before the
+    shuffle, whatever share of the table one reading's copies make up."""
+    return readings.distinct()
 
 
 def flight_step_deltas(readings: DataFrame) -> DataFrame:

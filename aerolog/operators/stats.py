@@ -1,10 +1,10 @@
-"""Per-drone statistics: the notebook's six results and the fleet report behind its charts.
+"""Per-drone statistics: six per-drone views and the fleet report behind the fleet charts.
 
 Two inputs are supported:
 
 * **wire statistics** (:func:`drone_statistics`) group raw messages by ``IdDrone`` read
-  as an integer and average the wire values read as numbers, exactly as the notebook
-  does on inferred JSON. Tickets therefore form a group ``-1`` whose means are -1.0, and
+  as an integer and average the wire values read as numbers, as an analysis of
+  inferred JSON would. Tickets therefore form a group ``-1`` whose means are -1.0, and
   messages without an integer id form a NULL group.
 * the **fleet report** (:func:`fleet_report`) takes the typed layer and keeps real drones
   (``kind = 'telemetry'``).
@@ -29,7 +29,7 @@ FLEET_INPUTS = ("drone_id", "altitude", "speed", "temperature")
 def drone_statistics(messages: DataFrame, json_col: str = "json",
                      by: list[str] | None = None) -> DataFrame:
     """Message count and mean altitude, speed and temperature per ``IdDrone`` of the
-    ``json_col`` messages, over the wire layer; all six notebook results in one pass."""
+    ``json_col`` messages, over the wire layer; all six per-drone views in one pass."""
     by = list(by or [])
     wire = parse_wire(F.col(json_col), ("IdDrone", "DroneAltitude", "Speed", "Temperature"))
     rows = messages.select(*by, wire_drone_id(wire).alias("drone_id"),
@@ -60,7 +60,7 @@ def fleet_report(typed: DataFrame, by: list[str] | None = None) -> DataFrame:
             .where(F.col("drone_id").isNotNull()))
 
 
-# The notebook's six results are projections of the statistics table.
+# The six per-drone views are projections of the statistics table.
 
 def drone_message_count(stats: DataFrame) -> DataFrame:
     """Messages per drone (the chart caption calls them flights)."""
@@ -92,7 +92,7 @@ def drone_avg_altitude_speed(stats: DataFrame) -> DataFrame:
     return stats.select("drone_id", "avg_altitude", "avg_speed")
 
 
-NOTEBOOK_RESULTS = {
+DRONE_VIEWS = {
     "message_count": drone_message_count,
     "avg_altitude": drone_avg_altitude,
     "avg_temperature_speed": drone_avg_temperature_speed,
@@ -102,9 +102,9 @@ NOTEBOOK_RESULTS = {
 }
 
 
-def notebook_results(stats: DataFrame) -> dict[str, DataFrame]:
-    """The six notebook results, each a projection of one statistics table."""
-    return {name: fn(stats) for name, fn in NOTEBOOK_RESULTS.items()}
+def drone_views(stats: DataFrame) -> dict[str, DataFrame]:
+    """The six per-drone views, each a projection of one statistics table."""
+    return {name: fn(stats) for name, fn in DRONE_VIEWS.items()}
 
 
 def result_preview(df: DataFrame, order_by: str, n: int = 20) -> DataFrame:

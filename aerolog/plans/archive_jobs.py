@@ -30,7 +30,7 @@ def _objects(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_hour(objects: DataFrame) -> str | None:
-    """The most recent hour folder holding an object, like the notebook's current hour.
+    """The most recent hour folder holding an object: the "current hour" of the archive.
 
     Only paths are read; the answer is one string.
     """
@@ -78,7 +78,8 @@ def archive_message_table(spark: SparkSession, root: str, out: str | None = None
 # --- statistics ----------------------------------------------------------------------
 
 def archive_drone_statistics(spark: SparkSession, root: str) -> DataFrame:
-    """The notebook's per-drone statistics over every message of every hour object."""
+    """Per-drone message count and mean altitude, speed and temperature over every message
+    of every hour object, read from the wire values; tickets form drone -1."""
     return stats.drone_statistics(ops.archive_messages(_objects(spark, root))).select(*stats.STAT_COLUMNS)
 
 
@@ -106,8 +107,8 @@ def archive_hour_message_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def archive_hour_statistics(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
-    """The notebook's per-drone statistics over every object of one hour (default: the
-    latest hour in the archive)."""
+    """Per-drone statistics (as :func:`archive_drone_statistics`) over every object of one
+    hour (default: the latest hour in the archive)."""
     objects = _objects(spark, root)
     hour = hour or latest_hour(objects)
     if hour is None:
@@ -116,13 +117,14 @@ def archive_hour_statistics(spark: SparkSession, root: str, hour: str | None = N
         *stats.STAT_COLUMNS)
 
 
-def archive_hour_notebook_results(spark: SparkSession, root: str, hour: str | None = None) -> dict[str, DataFrame]:
-    """The notebook's six results for one hour, each a projection of one aggregate."""
-    return stats.notebook_results(archive_hour_statistics(spark, root, hour))
+def archive_hour_drone_views(spark: SparkSession, root: str, hour: str | None = None) -> dict[str, DataFrame]:
+    """The six per-drone views of one hour, each a projection of one aggregate."""
+    return stats.drone_views(archive_hour_statistics(spark, root, hour))
 
 
 def archive_first_file_statistics(spark: SparkSession, root: str, hour: str | None = None) -> DataFrame:
-    """The notebook as written: statistics of the hour's first object only."""
+    """Per-drone statistics of the hour's first object only (smallest path), for
+    comparison with results computed from a single delivered file."""
     objects = _objects(spark, root)
     hour = hour or latest_hour(objects)
     first = ops.first_object(objects, hour) if hour else objects.limit(0)
@@ -165,8 +167,8 @@ def archive_hour_csv_export(spark: SparkSession, root: str, hour: str | None = N
                             target: str | None = None, mode: str = "error") -> DataFrame:
     """Export one hour's messages as CSV in the wire layout, then reload the export.
 
-    The export is read back twice: with inferred types, as the notebook does (its types
-    are whatever inference finds), and with every column as a string, which is returned
+    The export is read back twice: with inferred types (whatever inference finds, for
+    exploratory use), and with every column as a string, which is returned
     and holds exactly the exported rows.
     """
     objects = _objects(spark, root)
@@ -180,7 +182,7 @@ def archive_hour_csv_export(spark: SparkSession, root: str, hour: str | None = N
 
 def archive_schema_infer(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The archived messages read with a schema inferred from all of them, as the
-    notebook reads its file, instead of the fixed wire layout.
+    exploratory reads do, instead of the fixed wire layout.
 
     Messages are written once as JSON lines (line breaks between tokens become spaces)
     and read back by Spark's JSON source, whose inference is a distributed pass over
@@ -200,7 +202,7 @@ def inferred_schema_fields(spark: SparkSession, root: str) -> DataFrame:
                                  "column_name string, data_type string")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- result SQL (DuckDB) -------------------------------------------------------------
 
 # Hour objects and their messages, numbered from 0 in text order.
 MESSAGES_SQL = r"""
@@ -239,7 +241,7 @@ SELECT object_path, rejected FROM rest WHERE rejected <> ''
 
 ARCHIVE_MESSAGE_TABLE_SQL = TYPED_SQL + "SELECT * FROM typed"
 
-# The notebook's statistics over wire values; tickets form group -1.
+# Per-drone statistics over wire values; tickets form group -1.
 _WIRE_STATS_SELECT = r"""
 SELECT id AS drone_id, CAST(count(*) AS BIGINT) AS n_messages,
        avg(TRY_CAST(DroneAltitude AS DOUBLE)) AS avg_altitude,

@@ -2,7 +2,7 @@
 
 The common table expressions below expect a ``messages`` relation with a ``json``
 column and key columns; ``{keys}`` stands for those key columns. They are the
-reference statements the tests compare the Spark jobs with.
+statements of expected results the tests compare the Spark jobs with.
 """
 
 # Wire values: the 29 keys of each message, as strings; NULL in all for invalid JSON.

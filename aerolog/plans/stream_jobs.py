@@ -124,7 +124,7 @@ def ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
                        (F.coalesce("n_sent", F.lit(0)) - F.coalesce("n_received", F.lit(0))).alias("n_missing"))
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------------
+# --- result SQL (DuckDB) -------------------------------------------------------------
 
 # Distinct records, their payloads as UTF-8 text (each invalid byte becomes U+FFFD), and
 # their messages numbered from 0.

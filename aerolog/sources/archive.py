@@ -47,7 +47,7 @@ def archive_hour_scan(spark: SparkSession, root: str, hour: str) -> DataFrame:
 
 
 def archive_first_file(spark: SparkSession, root: str, hour: str) -> DataFrame:
-    """Only the hour's first object, the smallest path, as the notebook reads it.
+    """Only the hour's first object, the smallest path.
 
     The listing reads metadata only; the one chosen file is then read whole.
     """

@@ -1,4 +1,4 @@
-"""Comparing Spark results with reference rows, ignoring row order."""
+"""Comparing Spark results with expected rows, ignoring row order."""
 
 from __future__ import annotations
 

@@ -9,6 +9,9 @@ from aerolog.functions.wire import decode_messages
 from aerolog.schema import TYPED_NAMES, WIRE_KEYS
 
 
+# Messages below are made up for the test.
+
+
 def _telemetry(**over):
     m = {k: "-1" for k in WIRE_KEYS}
     m.update({"IdDrone": 7, "NiveauBatterie": 96, "DroneAltitude": 5, "Speed": 40, "DiscSpace": -1,

@@ -15,6 +15,7 @@ SCHEMA = ("drone_id long, flight_id long, event_time_ms long, battery int, altit
           "plate_id string, violation_code int, summons_number string, identifiable boolean")
 
 
+# Readings are made up for the test.
 def _reading(drone, flight, t, battery, altitude, speed, disk, temp, lat=57.0, lon=8.0):
     return (drone, flight, t, battery, altitude, speed, disk, temp, lat, lon, "NY", "P1", 5, "S1", True)
 

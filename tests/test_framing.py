@@ -11,6 +11,7 @@ from aerolog.functions.wire import message_to_json, parse_wire
 from aerolog.operators.ledger import flight_pack
 from aerolog.operators import archive as ops
 
+# Made-up archive texts: (text, messages cut out, rejected text).
 CASES = [
     ('{"a":1}{"a":2} {"a":3}', ['{"a":1}', '{"a":2}', '{"a":3}'], None),
     ('{"a":1}\n{"a":2}', ['{"a":1}', '{"a":2}'], None),

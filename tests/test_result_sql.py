@@ -1,4 +1,4 @@
-"""Every job with reference SQL returns exactly the SQL's rows (DuckDB over the same tables)."""
+"""Every job with result SQL returns exactly the SQL's rows (DuckDB over the same tables)."""
 
 from __future__ import annotations
 
@@ -32,7 +32,7 @@ def _folders():
 
 @pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
 @pytest.mark.parametrize("module,name", CASES, ids=[n for _, n in CASES])
-def test_job_matches_reference_sql(spark, folder, module, name):
+def test_job_matches_result_sql(spark, folder, module, name):
     sql = getattr(module, name.upper() + "_SQL")
     actual = getattr(module, name)(spark, folder).collect()
     expected = duck_over(folder).sql(sql).fetchall()

@@ -14,6 +14,7 @@ from aerolog.sources.stream import stream_publish, stream_subscribe
 
 @pytest.fixture()
 def archive_root(scratch):
+    # Made-up archive objects, one of them empty.
     root = os.path.join(scratch, "archive")
     objects = {
         "2026/03/01/07/b-object": '{"IdDrone":1,"DroneAltitude":2}{"IdDrone":1,"DroneAltitude":4}',

@@ -19,13 +19,14 @@ def _msg(drone, altitude, speed, temperature):
 
 @pytest.fixture()
 def feed(spark):
+    # Seven made-up messages: two drones, two tickets and one with no usable id.
     texts = [_msg(1, 0, 0, 0), _msg(1, 3, 30, 38), _msg(1, 6, 60, 38), _msg(2, 0, 0, 0), _msg(2, 3, 50, 38),
              json.dumps({k: "-1" for k in WIRE_KEYS}), json.dumps({k: "-1" for k in WIRE_KEYS}),
              '{"IdDrone":"x","DroneAltitude":"high"}']
     return spark.createDataFrame([(t,) for t in texts], "json string")
 
 
-def test_notebook_statistics_keep_tickets(feed):
+def test_wire_statistics_keep_tickets(feed):
     got = {r.drone_id: r for r in stats.drone_statistics(feed).collect()}
     assert set(got) == {1, 2, -1, None}
     assert (got[1].n_messages, got[1].avg_altitude, got[1].avg_speed) == (3, 3.0, 30.0)
@@ -36,7 +37,7 @@ def test_notebook_statistics_keep_tickets(feed):
 
 
 def test_six_results_are_projections(feed):
-    results = stats.notebook_results(stats.drone_statistics(feed))
+    results = stats.drone_views(stats.drone_statistics(feed))
     assert list(results) == ["message_count", "avg_altitude", "avg_temperature_speed", "avg_speed",
                              "avg_temperature", "avg_altitude_speed"]
     assert results["avg_temperature_speed"].columns == ["drone_id", "avg_temperature", "avg_speed"]
