@@ -39,13 +39,14 @@ MESSAGE_KEY = ("seq", "msg_index")
 def distinct_records(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
     """Records with repeated ``seq`` values removed (first delivery kept).
 
-    On a stream the dedup state is kept for ``horizon`` past the watermark; on a batch
-    it is a plain distinct on ``seq``.
+    A redelivery repeats the whole record, arrival time included, so the key is
+    ``seq, arrival_time``. On a stream the dedup state is kept for ``horizon`` past the
+    watermark; on a batch it is a plain distinct.
     """
     if records.isStreaming:
         return (records.withWatermark("arrival_time", horizon)
-                .dropDuplicatesWithinWatermark(["seq"]))
-    return records.dropDuplicates(["seq"])
+                .dropDuplicatesWithinWatermark(["seq", "arrival_time"]))
+    return records.dropDuplicates(["seq", "arrival_time"])
 
 
 def payload_text(value: Column) -> Column:

@@ -73,8 +73,10 @@ def test_publish_then_subscribe(spark, scratch):
     stream = stream_subscribe(spark, landing, spark.read.parquet(landing).schema)
     q = stream.writeStream.format("memory").queryName("landed").trigger(availableNow=True).start()
     q.awaitTermination()
-    rows = spark.sql("SELECT key, CAST(value AS STRING) AS v, unix_seconds(arrival_time) AS t FROM landed").collect()
+    rows = spark.sql("SELECT seq, partition_key AS key, CAST(value AS STRING) AS v, "
+                     "unix_seconds(arrival_time) AS t FROM landed").collect()
     assert sorted((r.key, r.v, r.t) for r in rows) == [("k", '{"a":1}', 1772409600), ("k", "{}", 1772409600)]
+    assert len({r.seq for r in rows}) == 2
 
 
 def test_ticket_csv_files(spark, scratch):

@@ -128,3 +128,28 @@ def test_quarantine_keeps_text_outside_messages(spark, scratch, landing):
 def test_stream_from_latest(spark):
     df = spark.createDataFrame([(1, _at(0, 59)), (2, _at(1))], "seq long, arrival_time timestamp")
     assert [r.seq for r in consumers.stream_from_latest(df, "2026-03-02T01:00:00").collect()] == [2]
+
+
+def test_publish_then_stream_report_equals_batch(spark, scratch):
+    """Flights published to a landing and streamed give the fleet report computed from
+    the same readings directly."""
+    import os
+    from aerolog.functions.wire import decode_messages
+    from aerolog.operators import ledger, messages, stats
+    from aerolog.sources.stream import stream_publish
+    from aerolog.sources.tables import read_table
+    from conftest import data_dir
+    readings = read_table(spark, os.path.join(data_dir(), "sf0.001"), "drone_readings")
+    msgs = messages.telemetry_to_message(readings, keep=["flight_id", "event_time_ms"])
+    landing = f"{scratch}/landing"
+    stream_publish(ledger.flight_pack(msgs), landing)
+    report = f"{scratch}/report"
+    consumers.start_fleet_report(spark, landing, report, f"{scratch}/ckpt", available_now=True).awaitTermination()
+    streamed = consumers.read_versioned(spark, report, "drone_id")
+    direct = stats.fleet_report(decode_messages(msgs))
+    cols = ["drone_id", "n_messages", "avg_altitude", "avg_speed", "avg_temperature"]
+    got = sorted(tuple(r) for r in streamed.select(*cols).collect())
+    want = sorted(tuple(r) for r in direct.select(*cols).collect())
+    assert len(got) == len(want) > 0
+    for g, w in zip(got, want):
+        assert g[:2] == w[:2] and all(abs((a or 0) - (b or 0)) < 1e-9 for a, b in zip(g[2:], w[2:]))
