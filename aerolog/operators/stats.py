@@ -60,36 +60,41 @@ def fleet_report(typed: DataFrame, by: list[str] | None = None) -> DataFrame:
             .where(F.col("drone_id").isNotNull()))
 
 
-# The six per-drone views are projections of the statistics table.
+# The six per-drone views are projections of the statistics table. Each also takes raw
+# messages (a ``json`` column) and aggregates them first.
 
-def drone_message_count(stats: DataFrame) -> DataFrame:
-    """Messages per drone (the chart caption calls them flights)."""
-    return stats.select("drone_id", "n_messages")
+def _stats(df: DataFrame) -> DataFrame:
+    return df if "n_messages" in df.columns else drone_statistics(df)
 
 
-def drone_avg_altitude(stats: DataFrame) -> DataFrame:
+def drone_message_count(df: DataFrame) -> DataFrame:
+    """Messages per drone (a chart caption may call them flights; they are messages)."""
+    return _stats(df).select("drone_id", "n_messages")
+
+
+def drone_avg_altitude(df: DataFrame) -> DataFrame:
     """Mean altitude per drone."""
-    return stats.select("drone_id", "avg_altitude")
+    return _stats(df).select("drone_id", "avg_altitude")
 
 
-def drone_avg_temperature_speed(stats: DataFrame) -> DataFrame:
+def drone_avg_temperature_speed(df: DataFrame) -> DataFrame:
     """Mean temperature and mean speed per drone."""
-    return stats.select("drone_id", "avg_temperature", "avg_speed")
+    return _stats(df).select("drone_id", "avg_temperature", "avg_speed")
 
 
-def drone_avg_speed(stats: DataFrame) -> DataFrame:
+def drone_avg_speed(df: DataFrame) -> DataFrame:
     """Mean speed per drone."""
-    return stats.select("drone_id", "avg_speed")
+    return _stats(df).select("drone_id", "avg_speed")
 
 
-def drone_avg_temperature(stats: DataFrame) -> DataFrame:
+def drone_avg_temperature(df: DataFrame) -> DataFrame:
     """Mean temperature per drone."""
-    return stats.select("drone_id", "avg_temperature")
+    return _stats(df).select("drone_id", "avg_temperature")
 
 
-def drone_avg_altitude_speed(stats: DataFrame) -> DataFrame:
+def drone_avg_altitude_speed(df: DataFrame) -> DataFrame:
     """Mean altitude and mean speed per drone."""
-    return stats.select("drone_id", "avg_altitude", "avg_speed")
+    return _stats(df).select("drone_id", "avg_altitude", "avg_speed")
 
 
 DRONE_VIEWS = {

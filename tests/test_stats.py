@@ -42,6 +42,7 @@ def test_six_results_are_projections(feed):
                              "avg_temperature", "avg_altitude_speed"]
     assert results["avg_temperature_speed"].columns == ["drone_id", "avg_temperature", "avg_speed"]
     assert {r.drone_id: r.n_messages for r in results["message_count"].collect()}[1] == 3
+    assert {r.drone_id: r.avg_speed for r in stats.drone_avg_speed(feed).collect()}[2] == 25.0
 
 
 def test_fleet_report_real_drones_only(feed):
