@@ -36,9 +36,15 @@ def split_messages(text: Column) -> Column:
 
 def rejected_text(text: Column) -> Column:
     """``text`` with every message removed and the edges trimmed; NULL when only white
-    space remains."""
+    space remains. (``nullif`` evaluates the removal once; a ``CASE`` would run it for
+    the test and again for the value.)"""
     rest = F.regexp_replace(F.regexp_replace(text, MESSAGE_PATTERN, ""), _EDGE_SPACE, "")
-    return F.when(rest != "", rest)
+    return F.nullif(rest, F.lit(""))
+
+
+def has_rejected_text(text: Column) -> Column:
+    """True when ``text`` holds anything but white space outside its messages."""
+    return F.regexp_replace(text, MESSAGE_PATTERN, "").rlike(r"\S")
 
 
 def explode_messages(df, text_col: str, json_col: str = "json",

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.functions.framing import explode_messages, rejected_text
+from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text
 from aerolog.functions.hours import hour_of_path, is_hour_object
 from aerolog.functions.wire import keys_for, parse_wire, typed_columns, wire_parser
 
@@ -84,7 +84,7 @@ def hour_message_counts(objects: DataFrame) -> DataFrame:
     hour per task, however many objects one hour holds.
     """
     rows = (hour_objects(objects)
-            .select("hour", "content", rejected_text(F.col("content")).isNotNull().alias("has_rejected")))
+            .select("hour", "content", has_rejected_text(F.col("content")).alias("has_rejected")))
     rows = explode_messages(rows, "content", outer=True, parse=wire_parser(keys_for(["kind"])))
     kind = F.when(F.col("json").isNotNull(), typed_columns(F.col("_wire"), ["kind"])[0])
     first = F.col("msg_index").isNull() | (F.col("msg_index") == 0)
