@@ -99,16 +99,19 @@ def received_messages(records: DataFrame) -> DataFrame:
     """Distinct telemetry messages received, per drone, two messages being the same when
     all 29 wire values are equal (numbers by value).
 
-    Records are not deduplicated first: a redelivered record repeats its messages, which
-    the distinct removes anyway, so the payloads are never shuffled.
+    Each message is reduced to the SHA-256 of its normalised values (numbers in one
+    canonical form) before the distinct, so the shuffle carries 32-byte digests instead
+    of whole messages. Records are not deduplicated first: a redelivered record repeats
+    its messages, which the distinct removes anyway, so payloads are never shuffled.
     """
     msgs = consumers.record_messages(records)
     wire = msgs.select(F.from_json("json", WIRE_SCHEMA).alias("w"))
     typed_id = F.col("w.IdDrone").try_cast("bigint")
     norm = [F.coalesce(F.col(f"w.{k}").try_cast("double").cast("string"), F.col(f"w.{k}")).alias(k)
             for k in WIRE_KEYS]
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*norm)), 256))
     telemetry = wire.where(typed_id.isNotNull() & (typed_id != -1))
-    return telemetry.select(typed_id.alias("drone_id"), F.struct(*norm).alias("m")).distinct()
+    return telemetry.select(typed_id.alias("drone_id"), digest.alias("m")).distinct()
 
 
 def ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -131,12 +134,11 @@ def ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
 STREAM_MESSAGES_SQL = r"""
 WITH rec AS (SELECT DISTINCT * FROM stream_records), txt AS (
   SELECT seq, arrival_time,
-         CASE WHEN try(decode(value)) IS NOT NULL THEN decode(value)
-         ELSE replace(replace(replace(
-                regexp_replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g'),
-                               '\\x[01][0-9A-F]', chr(1), 'g'),
-                '\x7F', chr(127)), '\x22', '"'), '\x5C', '\')
-         END AS content
+         coalesce(try(decode(value)),
+                  replace(replace(replace(
+                    regexp_replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g'),
+                                   '\\x[01][0-9A-F]', chr(1), 'g'),
+                    '\x7F', chr(127)), '\x22', '"'), '\x5C', '\')) AS content
   FROM rec
 ), split AS (
   SELECT seq, arrival_time,
