@@ -41,9 +41,21 @@ def latest_hour(objects: DataFrame) -> str | None:
 
 # --- messages and quarantine -------------------------------------------------------
 
-def archive_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Every hour object's JSON messages with the object and position they came from."""
-    return ops.archive_messages(_objects(spark, root))
+def write_quarantine(objects: DataFrame, path: str) -> None:
+    """Keep the text outside every complete message, per hour object, as a Parquet table
+    (``object_path, rejected``): nothing an object holds is silently dropped."""
+    ops.archive_rejected_text(objects).write.mode("errorifexists").parquet(path)
+
+
+def archive_messages(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
+    """Every hour object's JSON messages with the object and position they came from.
+
+    Text outside the messages gives no row; it is written to ``quarantine`` (default: a
+    new folder under the shared root) before the messages are returned.
+    """
+    objects = _objects(spark, root)
+    write_quarantine(objects, quarantine or job_folder(spark, "archive_quarantine"))
+    return ops.archive_messages(objects)
 
 
 def archive_rejected_text(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +81,12 @@ def read_message_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_message_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Split, parse and type every archived message and write the table by hour."""
+    """Split, parse and type every archived message and write the table by hour, with
+    the text outside messages kept in ``<out>_quarantine``."""
     out = out or job_folder(spark, "archive_message_table")
-    write_message_table(ops.archive_message_table(_objects(spark, root)), out)
+    objects = _objects(spark, root)
+    write_message_table(ops.archive_message_table(objects), out)
+    write_quarantine(objects, f"{out}_quarantine")
     return read_message_table(spark, out)
 
 

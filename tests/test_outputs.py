@@ -23,6 +23,9 @@ def test_message_table_is_partitioned_by_hour(spark, folder, scratch):
     hours = {r.hour for r in df.select("hour").distinct().collect()}
     folders = {name for name in os.listdir(out) if name.startswith("hour=")}
     assert len(folders) == len(hours) > 1
+    quarantined = spark.read.parquet(out + "_quarantine").collect()
+    assert {r.object_path for r in quarantined} == {
+        r.object_path for r in archive_jobs.archive_rejected_text(spark, folder).collect()}
     with pytest.raises(AnalysisException):
         archive_jobs.archive_message_table(spark, folder, out=out)
 
@@ -100,3 +103,9 @@ def test_schema_inference_matches_brute_force(spark, folder):
     assert inferred.count() == len(messages)
     fields = {r.column_name: r.data_type for r in archive_jobs.inferred_schema_fields(spark, folder).collect()}
     assert {k: v for k, v in fields.items() if k != "_corrupt_record"} == expected
+
+
+def test_messages_job_quarantines(spark, folder, scratch):
+    q = os.path.join(scratch, "quarantine")
+    n = archive_jobs.archive_messages(spark, folder, quarantine=q).count()
+    assert n > 0 and spark.read.parquet(q).count() == archive_jobs.archive_rejected_text(spark, folder).count()
