@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text
 from aerolog.functions.hours import hour_of_path, is_hour_object
-from aerolog.functions.wire import keys_for, parse_wire, typed_columns, wire_parser
+from aerolog.functions.wire import keys_for, typed_columns, wire_parser
 
 
 def hour_objects(objects: DataFrame) -> DataFrame:

@@ -7,24 +7,37 @@ later be compared with what the stream delivered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerolog.operators.messages import telemetry_message
 from aerolog.schema import READING_COLUMNS, TELEMETRY_STREAM_KEY
 
 
-def flight_pack(messages: DataFrame, key: str = TELEMETRY_STREAM_KEY) -> DataFrame:
+def flight_pack(messages: DataFrame, key: str = TELEMETRY_STREAM_KEY,
+                max_messages: int | None = None) -> DataFrame:
     """One record per flight: ``flight_id, key, value`` with ``value`` the UTF-8 bytes of
     the flight's messages ordered by ``event_time_ms`` and joined by single spaces.
 
     Every reading counts, repeats included. Grouping is by flight, whose size is
     bounded by the flight itself, so no group grows with the fleet or the feed; the
     collect is partial (map-side) before the shuffle.
+
+    ``max_messages`` caps a record: a longer flight is sent as several records of at
+    most that many messages, in time order, with a ``chunk`` number (from 0), so no
+    single payload grows with the flight either.
     """
-    packed = (messages.groupBy("flight_id")
+    if max_messages is None:
+        packed = (messages.groupBy("flight_id")
+                  .agg(F.sort_array(F.collect_list(F.struct("event_time_ms", "json"))).alias("m")))
+        return packed.select("flight_id", F.lit(key).alias("key"),
+                             F.encode(F.array_join(F.col("m.json"), " "), "UTF-8").alias("value"))
+    order = Window.partitionBy("flight_id").orderBy("event_time_ms", "json")
+    numbered = messages.withColumn(
+        "chunk", F.floor((F.row_number().over(order) - 1) / max_messages).cast("int"))
+    packed = (numbered.groupBy("flight_id", "chunk")
               .agg(F.sort_array(F.collect_list(F.struct("event_time_ms", "json"))).alias("m")))
-    return packed.select("flight_id", F.lit(key).alias("key"),
+    return packed.select("flight_id", "chunk", F.lit(key).alias("key"),
                          F.encode(F.array_join(F.col("m.json"), " "), "UTF-8").alias("value"))
 
 

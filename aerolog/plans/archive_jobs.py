@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.functions.framing import explode_messages
 from aerolog.functions.hours import hour_of_path, is_hour_object
 from aerolog.operators import archive as ops
 from aerolog.operators import stats

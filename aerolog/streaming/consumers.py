@@ -26,7 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from aerolog.functions.framing import explode_messages, rejected_text, split_messages
 from aerolog.functions.hours import archive_day_and_hour
-from aerolog.functions.wire import keys_for, message_kind, parse_wire, typed_columns, wire_drone_id, wire_parser
+from aerolog.functions.wire import keys_for, message_kind, typed_columns, wire_drone_id, wire_parser
 from aerolog.schema import TYPED_NAMES
 from aerolog.sources.stream import stream_subscribe
 
@@ -127,7 +127,7 @@ def start_message_table(spark: SparkSession, source: str, table: str, checkpoint
     """Split and decode records into the typed table (Parquet, append, exactly once)."""
     records = distinct_records(stream_subscribe(spark, source))
     writer = (typed_record_messages(records).writeStream.format("parquet")
-              .option("checkpointLocation", f"{checkpoint}/table").outputMode("append"))
+              .option("checkpointLocation", checkpoint).outputMode("append"))
     return _start(spark, _trigger(writer, available_now, interval), table)
 
 

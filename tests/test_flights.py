@@ -110,3 +110,14 @@ def test_ledger_is_distinct_and_sorted(spark):
     assert len(rows) == 6
     texts = [r.json.encode() for r in rows]
     assert texts == sorted(texts)
+
+
+def test_flight_pack_chunks_keep_order(spark):
+    df = spark.createDataFrame(READINGS, SCHEMA)
+    msgs = messages.telemetry_to_message(df, keep=["flight_id", "event_time_ms"])
+    whole = {r.flight_id: bytes(r.value).decode() for r in ledger.flight_pack(msgs).collect()}
+    parts = sorted((r.flight_id, r.chunk, bytes(r.value).decode())
+                   for r in ledger.flight_pack(msgs, max_messages=2).collect())
+    assert [(f, c) for f, c, _ in parts] == [(10, 0), (10, 1), (10, 2), (11, 0)]
+    for flight, text in whole.items():
+        assert " ".join(t for f, _, t in parts if f == flight) == text
