@@ -55,11 +55,17 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.distinct()
 
 
+def _change(field: str, w) -> Column:
+    """The field's value minus the previous reading's; NULL where either is NULL or the
+    difference does not fit the type, instead of failing the job."""
+    return F.try_subtract(F.col(field), F.lag(field).over(w))
+
+
 def flight_step_deltas(readings: DataFrame) -> DataFrame:
     """Step number and the change in time, battery, altitude, disk and position since
     the previous reading of the same flight; NULL at step 0 or when a value is NULL."""
     w = _flight_window()
-    deltas = [(F.col(f) - F.lag(f).over(w)).alias(name) for name, f in DELTA_FIELDS]
+    deltas = [_change(f, w).alias(name) for name, f in DELTA_FIELDS]
     return distinct_readings(readings).select(
         "flight_id", "drone_id", "event_time_ms",
         (F.row_number().over(w) - 1).cast("int").alias("step"), *deltas)
@@ -83,7 +89,7 @@ def _measured(readings: DataFrame, rules: list[Rule]) -> tuple[DataFrame, dict[s
     for i, rule in enumerate(rules):
         value = F.col(rule.field)
         if rule.measure == "change":
-            m = (value - F.lag(rule.field).over(w)).cast("double")
+            m = _change(rule.field, w).cast("double")
         elif rule.measure == "value":
             m = value.cast("double")
         else:

@@ -121,3 +121,10 @@ def test_flight_pack_chunks_keep_order(spark):
     assert [(f, c) for f, c, _ in parts] == [(10, 0), (10, 1), (10, 2), (11, 0)]
     for flight, text in whole.items():
         assert " ".join(t for f, _, t in parts if f == flight) == text
+
+
+def test_overflowing_change_is_null(spark):
+    # Made-up readings with values at the ends of the integer range.
+    rows = [_reading(3, 12, 0, 2147483647, 0, 0, 5000, 0), _reading(3, 12, STEP, -2147483648, 1, 30, 4999, 38)]
+    got = flights.flight_step_deltas(spark.createDataFrame(rows, SCHEMA)).orderBy("step").collect()
+    assert got[1].d_battery is None and got[1].d_altitude == 1
