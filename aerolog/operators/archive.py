@@ -123,10 +123,12 @@ def delivery_lag(objects: DataFrame) -> DataFrame:
 
     Stream delivery buffers records and writes an hour's objects late, sometimes in the
     next hour; this is the monitor for that delay. Only paths and write times are read.
+    A folder that names no real date or hour gets NULL lags rather than failing the job.
     """
     rows = hour_objects(objects.select("object_path", "last_modified"))
-    day = F.to_date(F.substring("hour", 1, 10), "yyyy/MM/dd")
-    hour_end = F.unix_date(day).cast("long") * 86400 + F.substring("hour", 12, 2).cast("long") * 3600 + 3600
+    day = F.try_to_date(F.substring("hour", 1, 10), "yyyy/MM/dd")
+    hh = F.substring("hour", 12, 2).cast("long")
+    hour_end = F.when(hh < 24, F.unix_date(day).cast("long") * 86400 + hh * 3600 + 3600)
     lag = F.unix_seconds("last_modified") - hour_end
     return (rows.groupBy("hour")
             .agg(F.count(F.lit(1)).alias("n_objects"),

@@ -339,7 +339,7 @@ ARCHIVE_DELIVERY_LAG_SQL = r"""
 WITH o AS (
   SELECT substr(object_path, 1, 13) AS hour, last_modified,
          epoch_us(last_modified) // 1000000
-           - (epoch(strptime(substr(object_path, 1, 13), '%Y/%m/%d/%H')::TIMESTAMP)::BIGINT + 3600) AS lag
+           - (epoch(try_strptime(substr(object_path, 1, 13), '%Y/%m/%d/%H')::TIMESTAMP)::BIGINT + 3600) AS lag
   FROM archive_objects
   WHERE regexp_matches(object_path, '^[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+$')
 )

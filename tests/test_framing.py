@@ -74,3 +74,14 @@ def test_serialise_pack_split_parse_round_trip(spark, pairs):
     out = explode_messages(text, "t").select("msg_index", parse_wire(F.col("json")).alias("w"))
     got = [(r.w.PlateID, r.w.RegistrationState, r.w.IdDrone) for r in out.orderBy("msg_index").collect()]
     assert got == [(a, b, "7") for a, b in pairs]
+
+
+def test_delivery_lag_survives_impossible_folders(spark):
+    from datetime import datetime, timezone
+    # Made-up objects: one under a folder naming no real date.
+    df = spark.createDataFrame(
+        [("2026/13/45/99/x", datetime(2026, 3, 1, tzinfo=timezone.utc), "{}"),
+         ("2026/03/01/07/y", datetime(2026, 3, 1, 8, 0, 5, tzinfo=timezone.utc), "{}")],
+        "object_path string, last_modified timestamp, content string")
+    got = {r.hour: r.max_lag_seconds for r in ops.delivery_lag(df).collect()}
+    assert got == {"2026/03/01/07": 5, "2026/13/45/99": None}
