@@ -178,14 +178,38 @@ def start_hourly_archive(spark: SparkSession, source: str, archive: str, checkpo
     return stream_archive(stream_subscribe(spark, source), archive, checkpoint, available_now, interval)
 
 
-def read_hourly_archive(spark: SparkSession, archive: str) -> DataFrame:
-    """The archive as ``hour, value`` (hour ``yyyy/MM/dd/HH``), committed batches only."""
-    schema = ("seq BIGINT, partition_key STRING, arrival_time TIMESTAMP, value BINARY, "
-              "yyyy STRING, MM STRING, dd STRING, HH STRING")
-    df = spark.read.schema(schema).parquet(archive)
+_ARCHIVE_SCHEMA = ("seq BIGINT, partition_key STRING, arrival_time TIMESTAMP, value BINARY, "
+                   "yyyy STRING, MM STRING, dd STRING, HH STRING")
+
+
+def _archive_rows(spark: SparkSession, archive: str, hour: str | None) -> DataFrame:
+    df = spark.read.schema(_ARCHIVE_SCHEMA).parquet(archive)
+    if hour:
+        y, m, d, h = hour.strip("/").split("/")
+        df = df.where((F.col("yyyy") == y) & (F.col("MM") == m) & (F.col("dd") == d) & (F.col("HH") == h))
+    return df
+
+
+def read_hourly_archive(spark: SparkSession, archive: str, hour: str | None = None) -> DataFrame:
+    """The archive as ``hour, value`` (hour ``yyyy/MM/dd/HH``), committed batches only;
+    ``hour`` reads one hour folder (the filter prunes the other folders)."""
+    df = _archive_rows(spark, archive, hour)
     return df.select(F.concat_ws("/", *ARCHIVE_PARTS).alias("hour"), "value")
 
 
+def archive_objects(spark: SparkSession, archive: str, hour: str | None = None) -> DataFrame:
+    """The archive as ``object_path, content`` rows, one per delivered record, so the
+    archive jobs (:mod:`aerolog.operators.archive`) run on it unchanged. The path is the
+    hour folder, the record's sequence number and where the delivery is stored (a
+    redelivered record is a second object); ``hour`` reads one folder only."""
+    df = _archive_rows(spark, archive, hour)
+    where = F.concat(F.substring(F.md5(F.col("_metadata.file_path")), 1, 12), F.lit("-"),
+                     F.col("_metadata.row_index").cast("string"))
+    name = F.concat(F.lit("record-"), F.col("seq").cast("string"), F.lit("-"), where)
+    path = F.concat_ws("/", *ARCHIVE_PARTS, name)
+    return df.select(path.alias("object_path"), payload_text(F.col("value")).alias("content"))
+
+
 # --- alert outbox --------------------------------------------------------------------
 
 def epoch_micros(ts) -> int:

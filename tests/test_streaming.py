@@ -153,3 +153,19 @@ def test_publish_then_stream_report_equals_batch(spark, scratch):
     assert len(got) == len(want) > 0
     for g, w in zip(got, want):
         assert g[:2] == w[:2] and all(abs((a or 0) - (b or 0)) < 1e-9 for a, b in zip(g[2:], w[2:]))
+
+
+def test_archive_feeds_the_archive_jobs(spark, scratch, landing):
+    from aerolog.operators import archive as ops
+    archive, ckpt = f"{scratch}/archive", f"{scratch}/ckpt"
+    consumers.start_hourly_archive(spark, landing, archive, ckpt, available_now=True).awaitTermination()
+    objects = consumers.archive_objects(spark, archive)
+    msgs = ops.archive_messages(objects)
+    # Every delivery is archived, so the redelivered record 1 counts twice here.
+    assert msgs.count() == 8
+    assert objects.select("object_path").distinct().count() == objects.count() == len(FIRST)
+    one_hour = consumers.archive_objects(spark, archive, hour="2026/03/02/00").collect()
+    assert len(one_hour) == 2 and all(r.object_path.startswith("2026/03/02/00/record-1-") for r in one_hour)
+    hour_df = consumers.archive_objects(spark, archive, hour="2026/03/02/00")
+    plan = hour_df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(yyyy" in plan
