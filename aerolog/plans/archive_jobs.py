@@ -24,6 +24,7 @@ from aerolog.sources.tables import read_table
 # identified. It is an example rule, chosen for the tests.
 EXAMPLE_ALERT_RULE = "identifiable = false"
 
+
 def _objects(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "archive_objects", spread=True)
 
