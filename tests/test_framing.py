@@ -85,3 +85,58 @@ def test_delivery_lag_survives_impossible_folders(spark):
         "object_path string, last_modified timestamp, content string")
     got = {r.hour: r.max_lag_seconds for r in ops.delivery_lag(df).collect()}
     assert got == {"2026/03/01/07": 5, "2026/13/45/99": None}
+
+
+def _scan(text: str) -> list[str]:
+    """Messages by the definition, scanning left to right: from each '{', read plain
+    characters and complete double-quoted strings (backslash escapes one character) up
+    to the first unquoted '}'; an unquoted '{' or an unfinished string means no message
+    starts at that '{', and the scan moves one character on."""
+    out, i, n = [], 0, len(text)
+    while i < n:
+        if text[i] != "{":
+            i += 1
+            continue
+        j, end = i + 1, None
+        while j < n:
+            c = text[j]
+            if c == "{":
+                break
+            if c == "}":
+                end = j
+                break
+            if c == '"':
+                j += 1
+                while j < n and text[j] != '"':
+                    j += 2 if text[j] == "\\" else 1
+                if j >= n:
+                    break
+            j += 1
+        if end is None:
+            i += 1
+        else:
+            out.append(text[i:end + 1])
+            i = end + 1
+    return out
+
+
+def _rest(text: str, messages: list[str]) -> str | None:
+    for m in messages:
+        text = text.replace(m, "", 1)
+    text = text.strip(" \t\n\x0b\f\r")
+    return text or None
+
+
+framing_text = st.text(alphabet='{}"\\a \n:', max_size=24)
+
+
+@settings(max_examples=8, deadline=None)
+@given(st.lists(framing_text, min_size=40, max_size=40))
+def test_framing_matches_the_definition(spark, texts):
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = {r.i: (r.m, r.r) for r in df.select("i", split_messages(F.col("t")).alias("m"),
+                                               rejected_text(F.col("t")).alias("r")).collect()}
+    for i, text in enumerate(texts):
+        expected = _scan(text)
+        assert got[i][0] == expected, repr(text)
+        assert got[i][1] == _rest(text, expected), repr(text)
