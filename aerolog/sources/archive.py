@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from aerolog.schema import WIRE_KEYS, WIRE_SCHEMA
 
-__all__ = ["WIRE_SCHEMA", "archive_file_list", "archive_hour_scan", "archive_first_file",
+__all__ = ["WIRE_SCHEMA", "archive_file_list", "archive_hour_scan", "archive_first_object",
            "csv_export", "csv_infer_scan", "csv_string_scan"]
 
 
@@ -46,7 +46,7 @@ def archive_hour_scan(spark: SparkSession, root: str, hour: str) -> DataFrame:
                        F.col("value").alias("content"))
 
 
-def archive_first_file(spark: SparkSession, root: str, hour: str) -> DataFrame:
+def archive_first_object(spark: SparkSession, root: str, hour: str) -> DataFrame:
     """Only the hour's first object, the smallest path.
 
     The listing reads metadata only; the one chosen file is then read whole.

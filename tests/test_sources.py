@@ -47,7 +47,7 @@ def test_hour_scan_reads_every_object(spark, archive_root):
 
 
 def test_first_file_is_smallest_path(spark, archive_root):
-    first = files.archive_first_file(spark, archive_root, "2026/03/01/07").collect()
+    first = files.archive_first_object(spark, archive_root, "2026/03/01/07").collect()
     assert [r.object_path for r in first] == ["2026/03/01/07/a-object"]
 
 
