@@ -95,6 +95,13 @@ def stream_alert_outbox(spark: SparkSession, root: str, predicate: Column | str
         "seq", "msg_index", "drone_id", "event_time", "recipient", "alert_id", "subject", "body")
 
 
+def stream_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per producer key and arrival hour: records, quarantined records, empty payloads."""
+    records = read_table(spark, root, "stream_records", spread=True)
+    return consumers.quarantine_counts(records).select(
+        "partition_key", "hour", "n_records", "n_quarantined", "n_empty")
+
+
 def received_messages(records: DataFrame) -> DataFrame:
     """Distinct telemetry messages received, per drone, two messages being the same when
     all 29 wire values are equal (numbers by value).
@@ -233,3 +240,25 @@ SELECT coalesce(s.drone_id, r.drone_id) AS drone_id,
        CAST(coalesce(s.n, 0) - coalesce(r.n, 0) AS BIGINT) AS n_missing
 FROM sent s FULL OUTER JOIN received r ON s.drone_id = r.drone_id
 """
+
+STREAM_QUARANTINE_COUNTS_SQL = r"""
+WITH rec AS (SELECT DISTINCT * FROM stream_records), txt AS (
+  SELECT partition_key, arrival_time, value,
+         coalesce(try(decode(value)),
+                  replace(replace(replace(
+                    regexp_replace(regexp_replace(CAST(value AS VARCHAR), '\\x[89A-F][0-9A-F]', '�', 'g'),
+                                   '\\x[01][0-9A-F]', chr(1), 'g'),
+                    '\x7F', chr(127)), '\x22', '"'), '\x5C', '\')) AS content
+  FROM rec
+), flags AS (
+  SELECT partition_key, strftime(timezone('UTC', arrival_time), '%Y/%m/%d/%H') AS hour,
+         len(regexp_extract_all(content, '(?s)\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}')) = 0
+           OR regexp_matches(regexp_replace(content, '(?s)\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}', '', 'g'), '\S') AS q,
+         octet_length(value) = 0 AS e
+  FROM txt
+)
+SELECT partition_key, hour, CAST(count(*) AS BIGINT) AS n_records,
+       CAST(count(*) FILTER (WHERE q) AS BIGINT) AS n_quarantined,
+       CAST(count(*) FILTER (WHERE e) AS BIGINT) AS n_empty
+FROM flags GROUP BY partition_key, hour
+"""

@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
-from aerolog.functions.framing import explode_messages, rejected_text, split_messages
-from aerolog.functions.hours import archive_day_and_hour
+from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text, split_messages
+from aerolog.functions.hours import archive_day_and_hour, archive_hour_key
 from aerolog.functions.wire import keys_for, message_kind, typed_columns, wire_drone_id, wire_parser
 from aerolog.schema import TYPED_NAMES
 from aerolog.sources.stream import stream_subscribe
@@ -83,6 +83,23 @@ def record_quarantine(records: DataFrame) -> DataFrame:
             .select("seq", "partition_key", "arrival_time", F.coalesce(rest, F.lit("")).alias("rejected")))
 
 
+def quarantine_counts(records: DataFrame) -> DataFrame:
+    """Producer health per partition key and UTC arrival hour: records, records put in
+    quarantine (no complete message, or text outside messages) and empty payloads.
+
+    Each record is classified inside its task and the counts aggregate map-side, so a
+    key or hour holding most records still sends one row per task to the shuffle.
+    """
+    text = payload_text(F.col("value"))
+    quarantined = (F.size(split_messages(text)) == 0) | has_rejected_text(text)
+    rows = distinct_records(records).select(
+        "partition_key", archive_hour_key(F.col("arrival_time")).alias("hour"),
+        quarantined.alias("q"), (F.octet_length("value") == 0).alias("e"))
+    return (rows.groupBy("partition_key", "hour")
+            .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("q").alias("n_quarantined"),
+                 F.count_if("e").alias("n_empty")))
+
+
 def stream_from_latest(records: DataFrame, since) -> DataFrame:
     """Records that arrived at or after ``since`` (a timestamp, ISO text or epoch
     microseconds): a consumer that starts at the tip and ignores the backlog."""

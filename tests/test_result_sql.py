@@ -20,7 +20,8 @@ JOBS = [
                  "ticket_duplicate_summons",
                  "ticket_csv_publish", "telemetry_flight_publish"]),
     (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
-                   "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile"]),
+                   "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile",
+                   "stream_quarantine_counts"]),
 ]
 CASES = [(module, name) for module, names in JOBS for name in names]
 
