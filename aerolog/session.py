@@ -39,15 +39,18 @@ def shared_root(spark: SparkSession) -> str:
     folder of its own, which is then registered as its checkpoint folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    try:
+        context = spark.sparkContext
+    except Exception:
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if context is None or not context.master.startswith("local"):
         raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="aerolog-")
-    spark.sparkContext.setCheckpointDir(root)
+    context.setCheckpointDir(root)
     spark.conf.set("spark.checkpoint.dir", root)
     return root
 

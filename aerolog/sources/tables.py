@@ -25,10 +25,13 @@ def spread_small(df: DataFrame) -> DataFrame:
     returned unchanged, so it never pays for an extra exchange. Filters and column
     pruning still reach the scan below the repartition.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # A session without direct access to the cluster (Spark Connect) plans as is.
         return df
-    return df.repartition(cores)
+    return df if splits >= cores else df.repartition(cores)
 
 
 def stream_source_path(root: str, name: str) -> str:

@@ -122,8 +122,12 @@ def state_partitions(spark: SparkSession, n: int | None = None):
     micro-batch from running hundreds of near-empty state tasks on a small cluster, or too
     few on a large one. The session setting is restored once the query has started.
     """
-    n = n or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
+    if n is None:
+        try:
+            n = spark.sparkContext.defaultParallelism
+        except Exception:
+            n = int(spark.conf.get(key))
     before = spark.conf.get(key)
     spark.conf.set(key, str(n))
     try:
