@@ -169,3 +169,17 @@ def test_archive_feeds_the_archive_jobs(spark, scratch, landing):
     hour_df = consumers.archive_objects(spark, archive, hour="2026/03/02/00")
     plan = hour_df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(yyyy" in plan
+
+
+def test_live_consumer_picks_up_new_files(spark, scratch, landing):
+    table, ckpt = f"{scratch}/live", f"{scratch}/ckpt"
+    q = consumers.start_message_table(spark, landing, table, ckpt, interval="1 second")
+    try:
+        q.processAllAvailable()
+        assert consumers.read_message_table(spark, table).count() == 6
+        _land(spark, landing, SECOND)
+        q.processAllAvailable()
+        assert consumers.read_message_table(spark, table).count() == 7
+    finally:
+        q.stop()
+    assert not q.isActive
