@@ -1,7 +1,8 @@
 """Run one job over a folder of feed tables: ``python -m aerolog JOB FOLDER``.
 
 The result is shown (``--show N`` rows, the default) or written with ``--out PATH``
-(Parquet unless ``--format csv``). Outputs and checkpoints of jobs that write tables go
+(Parquet unless ``--format csv``). ``--set name=value`` passes a job parameter, such as
+``hour=2026/03/04/17``, ``prefix=2026/03/``, ``predicate="speed > 79"`` or ``n=50``. Outputs and checkpoints of jobs that write tables go
 under ``spark.checkpoint.dir``, which ``--checkpoint-dir`` sets for a local run.
 """
 
@@ -32,6 +33,20 @@ def jobs() -> dict:
     return found
 
 
+def job_arguments(fn, settings: list[str]) -> dict:
+    """``name=value`` settings as keyword arguments of ``fn``, each converted to the type
+    of the parameter's default (text when the default is None)."""
+    params = inspect.signature(fn).parameters
+    out = {}
+    for item in settings:
+        name, _, value = item.partition("=")
+        if name not in params or name in ("spark", "root"):
+            raise SystemExit(f"{fn.__name__} has no parameter {name!r}")
+        default = params[name].default
+        out[name] = type(default)(value) if isinstance(default, (int, float)) and not isinstance(default, bool) else value
+    return out
+
+
 def main(argv: list[str] | None = None) -> None:
     available = jobs()
     parser = argparse.ArgumentParser(prog="python -m aerolog", description=__doc__.splitlines()[0])
@@ -40,12 +55,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to show when not writing")
+    parser.add_argument("--set", action="append", default=[], metavar="NAME=VALUE",
+                        help="a job parameter; may be repeated")
     parser.add_argument("--master", help="Spark master, for example local[8]")
     parser.add_argument("--checkpoint-dir", help="shared folder for outputs and checkpoints")
     args = parser.parse_args(argv)
     extra = {"spark.checkpoint.dir": args.checkpoint_dir} if args.checkpoint_dir else None
     spark = build_session(args.master, f"aerolog-{args.job}", extra)
-    result = available[args.job](spark, args.folder)
+    fn = available[args.job]
+    result = fn(spark, args.folder, **job_arguments(fn, args.set))
     if args.out:
         writer = result.write.mode("errorifexists")
         (writer.option("header", "true").csv(args.out) if args.format == "csv" else writer.parquet(args.out))
