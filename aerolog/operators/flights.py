@@ -38,7 +38,7 @@ class Rule:
 
     name: str
     field: str
-    applies_to: str  # 'first' reading of a flight, or each 'later' one
+    applies_to: str  # 'first' reading of a flight; otherwise each later one
     measure: str  # 'value' itself, or 'change' from the previous reading
     low: float
     high: float
@@ -96,14 +96,9 @@ def _measured(readings: DataFrame, rules: list[Rule]) -> tuple[DataFrame, dict[s
             raise ValueError(f"rule {rule.name}: unknown measure {rule.measure!r}")
         cols.append(m.alias(f"_m{i}"))
     measured = distinct_readings(readings).select(*cols)
-    applies = {}
-    for i, rule in enumerate(rules):
-        if rule.applies_to == "first":
-            applies[rule.name] = F.col("step") == 0
-        elif rule.applies_to == "later":
-            applies[rule.name] = F.col("step") > 0
-        else:
-            raise ValueError(f"rule {rule.name}: unknown applies_to {rule.applies_to!r}")
+    # A 'first' rule checks a flight's first reading; any other rule every later one.
+    applies = {rule.name: (F.col("step") == 0) if rule.applies_to == "first" else (F.col("step") > 0)
+               for rule in rules}
     return measured, applies
 
 
