@@ -189,7 +189,7 @@ def spans_text(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Counts and places of personal data in every document."""
     found = find_personal_data(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    number = [F.size(F.filter("base_spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
-              for k in range(4)]
+    kinds = F.transform("base_spans", lambda span: span["kind"])
+    number = [(F.size("base_spans") - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{KINDS[k]}") for k in range(4)]
     return found.select("doc_id", *number, F.sha2(spans_text(F.col("base_spans")).cast("binary"), 256).alias("base_sha256"),
                         spans_text(F.col("spans")).alias("spans"))
