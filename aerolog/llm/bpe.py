@@ -52,18 +52,17 @@ class Transducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        # The vocabulary as a trie: (node * 256 + byte) -> node; node 0 is the root.
-        self.trie: dict[int, int] = {}
-        self.token_at: dict[int, int] = {}
-        self.inner: set[int] = set()
-        for token, rank in ranks.items():
-            node = 0
-            for byte in token:
-                self.inner.add(node)
-                node = self.trie.setdefault(node * 256 + byte, len(self.trie) + 1)
-            self.token_at[node] = rank
+        # The vocabulary as a trie: (node * 256 + byte) -> (the next node, 0 if no token goes
+        # on from there, and the token that ends there or -1). Node 0 is the root.
+        nodes = {b"": 0}
+        for token in ranks:
+            for n in range(1, len(token)):
+                nodes.setdefault(token[:n], len(nodes))
+        self.trie: dict[int, tuple[int, int]] = {
+            nodes[start[:-1]] * 256 + start[-1]: (nodes.get(start, 0), ranks.get(start, -1))
+            for start in nodes.keys() | ranks.keys() if start}
         self.edges: dict[tuple[int, bool], list[tuple[bytes, int, int]]] = {}
-        self.pairs: dict[tuple[int, int], bool] = {}
+        self.pairs: dict[int, bool] = {}
         self._clear()
 
     def _clear(self) -> None:
@@ -109,7 +108,7 @@ class Transducer:
         It can't if at some time the parts on both sides of the border would merge before
         either is taken up on its own side.
         """
-        key = (left, right)
+        key = (left + 1) * len(self.ranks) + right
         fit = self.pairs.get(key)
         if fit is None:
             if len(self.pairs) > MAX_PAIRS:
@@ -141,27 +140,27 @@ class Transducer:
         What is written are the tokens that all hypotheses now share.
         """
         last, hypotheses = self.states[number]
-        alive: list[tuple[tuple[int, ...], int]] = []
-        whole = None
+        trie, alive, whole = self.trie.get, [], None
         for tokens, node in hypotheses:
-            node = self.trie.get(node * 256 + byte)
-            if node is None:
+            found = trie(node * 256 + byte)
+            if found is None:
                 continue
-            if whole is None and node in self.token_at:
-                token = self.token_at[node]
-                if self.fits(tokens[-1] if tokens else last, token):
-                    whole = (*tokens, token)
-            if node in self.inner:
+            node, token = found
+            if token >= 0 and whole is None and self.fits(tokens[-1] if tokens else last, token):
+                whole = (*tokens, token)
+            if node:
                 alive.append((tokens, node))
         if whole is None:
             raise ValueError("the ranks lack a single byte or are no BPE merges")
         alive.append((whole, 0))
-        if alive[0][0]:
-            shared = whole if len(alive) == 1 else os.path.commonprefix([t for t, _ in alive])
-            if shared:
-                self.written[number * 256 + byte] = shared
-                n, last = len(shared), shared[-1]
-                alive = [(tokens[n:], node) for tokens, node in alive]
+        shared = alive[0][0]
+        for tokens, _ in alive:
+            while shared and tokens[:len(shared)] != shared:
+                shared = shared[:-1]
+        if shared:
+            self.written[number * 256 + byte] = shared
+            n, last = len(shared), shared[-1]
+            alive = [(tokens[n:], node) for tokens, node in alive]
         state = (last, tuple(alive))
         then = self.numbers.setdefault(state, len(self.states))
         if then == len(self.states):
