@@ -32,7 +32,7 @@ def parse_wire(json: Column, keys: tuple[str, ...] | None = None) -> Column:
     the struct to the keys a job reads; the parser then skips the other values.
     """
     schema = WIRE_SCHEMA if keys is None else T.StructType([T.StructField(k, T.StringType()) for k in keys])
-    return F.from_json(json, schema, {"mode": "PERMISSIVE"})
+    return F.from_json(json, schema, {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def wire_parser(keys: tuple[str, ...] | None = None):
@@ -54,8 +54,11 @@ def keys_for(columns) -> tuple[str, ...]:
 
 
 def wire_number(value: Column) -> Column:
-    """A wire value read as a number: NULL when missing or not numeric."""
-    return value.try_cast(T.DoubleType())
+    """A wire value read as a number: NULL when missing or not written as a decimal number.
+
+    A cast alone would also take ``NaN``, ``Infinity`` and suffixes such as ``12D``.
+    """
+    return F.when(value.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), value.try_cast(T.DoubleType()))
 
 
 def wire_drone_id(wire: Column) -> Column:
@@ -106,6 +109,8 @@ def typed_columns(wire: Column, columns=None) -> list[Column]:
                 value = _json_boolean(raw)
             elif isinstance(spark_type, T.StringType):
                 value = raw
+            elif isinstance(spark_type, T.DoubleType):
+                value = wire_number(raw)
             else:
                 value = raw.try_cast(spark_type)
             if field.owner == "drone":

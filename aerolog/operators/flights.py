@@ -13,10 +13,9 @@ concentrates a busy drone's many flights in one task.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 DELTA_FIELDS: tuple[tuple[str, str], ...] = (
     ("d_time_ms", "event_time_ms"),
@@ -27,24 +26,6 @@ DELTA_FIELDS: tuple[tuple[str, str], ...] = (
     ("d_longitude", "longitude"),
 )
 
-# A flight-rule table larger than this is not a rule table; it is refused rather than
-# compiled into expressions.
-MAX_RULES = 1000
-
-
-@dataclass(frozen=True)
-class Rule:
-    """Expected range of a reading's value or step change."""
-
-    name: str
-    field: str
-    applies_to: str  # 'first' reading of a flight; otherwise each later one
-    measure: str  # 'value' itself, or 'change' from the previous reading
-    low: float
-    high: float
-    high_inclusive: bool
-
-
 def _flight_window():
     return Window.partitionBy("flight_id").orderBy("event_time_ms")
 
@@ -71,71 +52,46 @@ def flight_step_deltas(readings: DataFrame) -> DataFrame:
         (F.row_number().over(w) - 1).cast("int").alias("step"), *deltas)
 
 
-def load_rules(rules: DataFrame) -> list[Rule]:
-    """The rule table as a list, checked to be a small configuration table."""
-    rows = rules.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"more than {MAX_RULES} flight rules")
-    return [Rule(r["rule_name"], r["field"], r["applies_to"], r["measure"], float(r["low"]),
-                 float(r["high"]), bool(r["high_inclusive"])) for r in rows]
-
+def _measured(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """A row for each reading and rule, with the ``measure`` the rule looks at and whether
+    it ``applies``.
 
-def _measured(readings: DataFrame, rules: list[Rule]) -> tuple[DataFrame, dict[str, Column]]:
-    """Readings with ``step`` and one measure column per rule (value or change as a
-    double), and each rule's 'applies' condition."""
+    Every numeric column of a reading becomes a row of its value and its change since the
+    previous reading; rules are joined on the column's name. Whether the rules are
+    broadcast is left to their size.
+    """
     w = _flight_window()
-    cols = [F.col(c) for c in ("flight_id", "drone_id", "event_time_ms")]
-    cols.append((F.row_number().over(w) - 1).cast("int").alias("step"))
-    for i, rule in enumerate(rules):
-        value = F.col(rule.field)
-        if rule.measure == "change":
-            m = _change(rule.field, w).cast("double")
-        elif rule.measure == "value":
-            m = value.cast("double")
-        else:
-            raise ValueError(f"rule {rule.name}: unknown measure {rule.measure!r}")
-        cols.append(m.alias(f"_m{i}"))
-    measured = distinct_readings(readings).select(*cols)
+    fields = [f.name for f in readings.schema if isinstance(f.dataType, T.NumericType) and f.name not in ("flight_id", "drone_id")]
+    values = [F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value"),
+                       _change(f, w).cast("double").alias("change")) for f in fields]
+    steps = distinct_readings(readings).select(
+        "flight_id", "drone_id", "event_time_ms", (F.row_number().over(w) - 1).cast("int").alias("step"),
+        F.array(*values).alias("_values"))
+    rows = steps.select("flight_id", "drone_id", "event_time_ms", "step", F.inline("_values"))
     # A 'first' rule checks a flight's first reading; any other rule every later one.
-    applies = {rule.name: (F.col("step") == 0) if rule.applies_to == "first" else (F.col("step") > 0)
-               for rule in rules}
-    return measured, applies
+    first = F.col("applies_to") == "first"
+    measure = F.when(F.col("measure") == "change", F.col("change")).when(F.col("measure") == "value", F.col("value"))
+    return rows.join(rules, "field").select(
+        "flight_id", "drone_id", "event_time_ms", "step", "rule_name", measure.alias("measure"),
+        F.when(first, F.col("step") == 0).otherwise(F.col("step") > 0).alias("applies"),
+        ((measure < F.col("low")) | F.when(F.col("high_inclusive"), measure > F.col("high"))
+         .otherwise(measure >= F.col("high"))).alias("breaks"))
 
 
-def _breaks(measure: Column, rule: Rule) -> Column:
-    above = measure >= F.lit(rule.high) if not rule.high_inclusive else measure > F.lit(rule.high)
-    return (measure < F.lit(rule.low)) | above
+def flight_rule_check(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per flight and rule: readings checked (rule applies, measure not NULL) and broken,
+    zeros included. No rules give no rows.
 
+    The counts reuse the partitioning by flight that the steps need anyway.
+    """
+    checked = F.col("applies") & F.col("measure").isNotNull()
+    return (_measured(readings, rules).groupBy("flight_id", "rule_name")
+            .agg(F.min("drone_id").alias("drone_id"), F.count_if(checked).alias("n_checked"),
+                 F.count_if(checked & F.col("breaks")).alias("n_broken"))
+            .select("flight_id", "drone_id", "rule_name", "n_checked", "n_broken"))
 
-def flight_rule_check(readings: DataFrame, rules: list[Rule]) -> DataFrame:
-    """Per flight and rule: readings checked (rule applies, measure not NULL) and broken.
 
-    Rules become column expressions, so the readings are never joined with the rules:
-    one pass computes every rule's measure, one aggregation by flight (on the flight
-    partitioning already in place) counts them all, and the counts unpivot into one row
-    per flight and rule, zeros included.
-    """
-    measured, applies = _measured(readings, rules)
-    aggs = []
-    for i, rule in enumerate(rules):
-        m = F.col(f"_m{i}")
-        on = applies[rule.name] & m.isNotNull()
-        aggs.append(F.count_if(on).alias(f"_c{i}"))
-        aggs.append(F.count_if(on & _breaks(m, rule)).alias(f"_b{i}"))
-    per_flight = measured.groupBy("flight_id").agg(F.min("drone_id").alias("drone_id"), *aggs)
-    rows = F.array(*[F.struct(F.lit(rule.name).alias("rule_name"),
-                              F.col(f"_c{i}").alias("n_checked"),
-                              F.col(f"_b{i}").alias("n_broken")) for i, rule in enumerate(rules)])
-    return per_flight.select("flight_id", "drone_id", F.inline(rows))
-
-
-def flight_rule_violations(readings: DataFrame, rules: list[Rule]) -> DataFrame:
+def flight_rule_violations(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (reading, rule) the reading breaks, with the offending measure."""
-    measured, applies = _measured(readings, rules)
-    hits = F.array(*[F.struct(F.lit(rule.name).alias("rule_name"),
-                              F.col(f"_m{i}").alias("measure"),
-                              (applies[rule.name] & _breaks(F.col(f"_m{i}"), rule)).alias("broken"))
-                     for i, rule in enumerate(rules)])
-    exploded = measured.select("flight_id", "drone_id", "event_time_ms", "step", F.inline(hits))
-    return exploded.where(F.col("broken")).select(
+    return _measured(readings, rules).where(F.col("applies") & F.col("breaks")).select(
         "flight_id", "drone_id", "event_time_ms", "step", "rule_name", "measure")

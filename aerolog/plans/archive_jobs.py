@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolog.functions.hours import hour_of_path, is_hour_object
+from aerolog.functions.wire import parse_wire
 from aerolog.operators import archive as ops
 from aerolog.operators import stats
 from aerolog.plans.message_sql import TYPED_CTE, WIRE_CTES
-from aerolog.schema import TYPED_NAMES, WIRE_KEYS
+from aerolog.schema import TYPED_COLUMNS, TYPED_NAMES, WIRE_KEYS
 from aerolog.session import job_folder
 from aerolog.sources import archive as files
 from aerolog.sources.tables import read_table
@@ -26,7 +28,7 @@ EXAMPLE_ALERT_RULE = "identifiable = false"
 
 
 def _objects(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "archive_objects", spread=True)
+    return read_table(spark, root, "archive_objects")
 
 
 def latest_hour(objects: DataFrame) -> str | None:
@@ -76,7 +78,9 @@ def write_message_table(typed: DataFrame, path: str) -> None:
 
 def read_message_table(spark: SparkSession, path: str) -> DataFrame:
     """The typed table written by :func:`write_message_table`, in table column order."""
-    df = spark.read.option("basePath", path).parquet(path)
+    schema = T.StructType([T.StructField("object_path", T.StringType()), T.StructField("msg_index", T.IntegerType()),
+                           *(T.StructField(name, kind) for name, kind in TYPED_COLUMNS), T.StructField("hour", T.StringType())])
+    df = spark.read.schema(schema).option("basePath", path).parquet(path)
     return df.select("object_path", "hour", "msg_index", *TYPED_NAMES)
 
 
@@ -174,7 +178,7 @@ def archive_list(spark: SparkSession, root: str, prefix: str | None = None) -> D
 def hour_wire_rows(objects: DataFrame, hour: str) -> DataFrame:
     """The hour's messages as 29 wire-string columns, in wire order."""
     messages = ops.archive_messages(ops.objects_of_hour(objects, hour))
-    wire = messages.select(F.from_json("json", files.WIRE_SCHEMA).alias("w"))
+    wire = messages.select(parse_wire(F.col("json")).alias("w"))
     return wire.select(*[F.col("w")[k].alias(k) for k in WIRE_KEYS])
 
 

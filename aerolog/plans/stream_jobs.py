@@ -11,10 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from aerolog.functions.wire import parse_wire, wire_number
 from aerolog.operators import ledger
 from aerolog.plans.message_sql import TYPED_CTE, WIRE_CTES
-from aerolog.schema import WIRE_KEYS, WIRE_SCHEMA
+from aerolog.schema import FIELDS
 from aerolog.session import job_folder
 from aerolog.sources.tables import read_table, stream_source_path
 from aerolog.streaming import consumers
@@ -47,7 +49,7 @@ def stream_fleet_report(spark: SparkSession, root: str, out: str | None = None)
     q = consumers.start_fleet_report(spark, _source(root), f"{out}/report", f"{out}/_checkpoint",
                                      available_now=True)
     q.awaitTermination()
-    return consumers.read_versioned(spark, f"{out}/report", "drone_id").select(
+    return consumers.read_fleet_report(spark, f"{out}/report").select(
         "drone_id", "n_messages", "avg_altitude", "avg_speed", "avg_temperature")
 
 
@@ -57,7 +59,7 @@ def stream_drone_flight_count(spark: SparkSession, root: str, out: str | None =
     q = consumers.start_drone_flight_count(spark, _source(root), f"{out}/report", f"{out}/_checkpoint",
                                            available_now=True)
     q.awaitTermination()
-    return consumers.read_versioned(spark, f"{out}/report", "drone_id").select(
+    return consumers.read_drone_flight_count(spark, f"{out}/report").select(
         "drone_id", "n_flights", "n_messages")
 
 
@@ -97,14 +99,14 @@ def stream_alert_outbox(spark: SparkSession, root: str, predicate: Column | str
 
 def stream_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per producer key and arrival hour: records, quarantined records, empty payloads."""
-    records = read_table(spark, root, "stream_records", spread=True)
+    records = read_table(spark, root, "stream_records")
     return consumers.quarantine_counts(records).select(
         "partition_key", "hour", "n_records", "n_quarantined", "n_empty")
 
 
 def received_messages(records: DataFrame) -> DataFrame:
     """Distinct telemetry messages received, per drone, two messages being the same when
-    all 29 wire values are equal (numbers by value).
+    all 29 wire values are equal: keys that hold numbers by value, all others as text.
 
     Each message is reduced to the SHA-256 of its normalised values (numbers in one
     canonical form) before the distinct, so the shuffle carries 32-byte digests instead
@@ -112,10 +114,10 @@ def received_messages(records: DataFrame) -> DataFrame:
     its messages, which the distinct removes anyway, so payloads are never shuffled.
     """
     msgs = consumers.record_messages(records)
-    wire = msgs.select(F.from_json("json", WIRE_SCHEMA).alias("w"))
+    wire = msgs.select(parse_wire(F.col("json")).alias("w"))
     typed_id = F.col("w.IdDrone").try_cast("bigint")
-    norm = [F.coalesce(F.col(f"w.{k}").try_cast("double").cast("string"), F.col(f"w.{k}")).alias(k)
-            for k in WIRE_KEYS]
+    norm = [(F.coalesce(wire_number(F.col(f"w.{f.wire}")).cast("string"), F.col(f"w.{f.wire}"))
+             if isinstance(f.spark_type, (T.NumericType, T.TimestampType)) else F.col(f"w.{f.wire}")).alias(f.wire) for f in FIELDS]
     digest = F.unhex(F.sha2(F.to_json(F.struct(*norm)), 256))
     telemetry = wire.where(typed_id.isNotNull() & (typed_id != -1))
     return telemetry.select(typed_id.alias("drone_id"), digest.alias("m")).distinct()
@@ -124,9 +126,9 @@ def received_messages(records: DataFrame) -> DataFrame:
 def ledger_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Per drone: distinct messages the producer ledger sent, distinct telemetry messages
     the stream delivered, and the difference."""
-    sent = (ledger.message_ledger(read_table(spark, root, "drone_readings", spread=True))
+    sent = (ledger.message_ledger(read_table(spark, root, "drone_readings"))
             .groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_sent")))
-    received = (received_messages(read_table(spark, root, "stream_records", spread=True))
+    received = (received_messages(read_table(spark, root, "stream_records"))
                 .groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_received")))
     both = sent.join(received, "drone_id", "full_outer")
     return both.select("drone_id", F.coalesce("n_sent", F.lit(0)).alias("n_sent"),
@@ -201,30 +203,30 @@ LEDGER_RECONCILE_SQL = STREAM_MESSAGES_SQL + WIRE_CTES.replace("{keys}", "seq, m
     coalesce(CAST(TRY_CAST(DroneAltitude AS DOUBLE) AS VARCHAR), DroneAltitude) AS k3,
     coalesce(CAST(TRY_CAST(Speed AS DOUBLE) AS VARCHAR), Speed) AS k4,
     coalesce(CAST(TRY_CAST(DiscSpace AS DOUBLE) AS VARCHAR), DiscSpace) AS k5,
-    coalesce(CAST(TRY_CAST(RegistrationState AS DOUBLE) AS VARCHAR), RegistrationState) AS k6,
+    RegistrationState AS k6,
     coalesce(CAST(TRY_CAST(Temperature AS DOUBLE) AS VARCHAR), Temperature) AS k7,
     coalesce(CAST(TRY_CAST(ViolationTime AS DOUBLE) AS VARCHAR), ViolationTime) AS k8,
-    coalesce(CAST(TRY_CAST(Identifiable AS DOUBLE) AS VARCHAR), Identifiable) AS k9,
-    coalesce(CAST(TRY_CAST(PlateID AS DOUBLE) AS VARCHAR), PlateID) AS k10,
+    Identifiable AS k9,
+    PlateID AS k10,
     coalesce(CAST(TRY_CAST(ViolationCode AS DOUBLE) AS VARCHAR), ViolationCode) AS k11,
-    coalesce(CAST(TRY_CAST(SummonsNumber AS DOUBLE) AS VARCHAR), SummonsNumber) AS k12,
+    SummonsNumber AS k12,
     coalesce(CAST(TRY_CAST(Latitude AS DOUBLE) AS VARCHAR), Latitude) AS k13,
     coalesce(CAST(TRY_CAST(Longitude AS DOUBLE) AS VARCHAR), Longitude) AS k14,
-    coalesce(CAST(TRY_CAST(PlateType AS DOUBLE) AS VARCHAR), PlateType) AS k15,
-    coalesce(CAST(TRY_CAST(IssueDate AS DOUBLE) AS VARCHAR), IssueDate) AS k16,
-    coalesce(CAST(TRY_CAST(ViolationLocation AS DOUBLE) AS VARCHAR), ViolationLocation) AS k17,
-    coalesce(CAST(TRY_CAST(VehicleBodyType AS DOUBLE) AS VARCHAR), VehicleBodyType) AS k18,
-    coalesce(CAST(TRY_CAST(VehicleMake AS DOUBLE) AS VARCHAR), VehicleMake) AS k19,
-    coalesce(CAST(TRY_CAST(IssuingAgency AS DOUBLE) AS VARCHAR), IssuingAgency) AS k20,
-    coalesce(CAST(TRY_CAST(StreetCode1 AS DOUBLE) AS VARCHAR), StreetCode1) AS k21,
-    coalesce(CAST(TRY_CAST(StreetCode2 AS DOUBLE) AS VARCHAR), StreetCode2) AS k22,
-    coalesce(CAST(TRY_CAST(StreetCode3 AS DOUBLE) AS VARCHAR), StreetCode3) AS k23,
-    coalesce(CAST(TRY_CAST(VehicleExpirationDate AS DOUBLE) AS VARCHAR), VehicleExpirationDate) AS k24,
-    coalesce(CAST(TRY_CAST(ViolationPrecinct AS DOUBLE) AS VARCHAR), ViolationPrecinct) AS k25,
-    coalesce(CAST(TRY_CAST(IssuerPrecinct AS DOUBLE) AS VARCHAR), IssuerPrecinct) AS k26,
-    coalesce(CAST(TRY_CAST(IssuerCode AS DOUBLE) AS VARCHAR), IssuerCode) AS k27,
-    coalesce(CAST(TRY_CAST(IssuerCommand AS DOUBLE) AS VARCHAR), IssuerCommand) AS k28,
-    coalesce(CAST(TRY_CAST(IssuerSquad AS DOUBLE) AS VARCHAR), IssuerSquad) AS k29
+    PlateType AS k15,
+    IssueDate AS k16,
+    ViolationLocation AS k17,
+    VehicleBodyType AS k18,
+    VehicleMake AS k19,
+    IssuingAgency AS k20,
+    StreetCode1 AS k21,
+    StreetCode2 AS k22,
+    StreetCode3 AS k23,
+    VehicleExpirationDate AS k24,
+    ViolationPrecinct AS k25,
+    IssuerPrecinct AS k26,
+    IssuerCode AS k27,
+    IssuerCommand AS k28,
+    IssuerSquad AS k29
   FROM kinds WHERE kind = 'telemetry'
 ), received AS (
   SELECT drone_id, count(*) AS n FROM norm GROUP BY drone_id

@@ -18,6 +18,9 @@ __all__ = ["WIRE_SCHEMA", "archive_file_list", "archive_hour_scan", "archive_fir
            "csv_export", "csv_infer_scan", "csv_string_scan"]
 
 
+ROWS_PER_FILE = 200_000
+
+
 def _relative(path_col: F.Column, root: str) -> F.Column:
     """``path_col`` made relative to ``root``, whatever scheme prefix the listing adds."""
     marker = root.rstrip("/").split(":", 1)[-1].lstrip("/") + "/"
@@ -42,7 +45,9 @@ def archive_hour_scan(spark: SparkSession, root: str, hour: str) -> DataFrame:
     """Every object of one hour folder as ``object_path, content`` (one row per file)."""
     folder = f"{root.rstrip('/')}/{hour.strip('/')}"
     text = spark.read.option("wholetext", "true").text(folder)
-    return text.select(_relative(F.col("_metadata.file_path"), root).alias("object_path"),
+    # The metadata column is a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return text.select(_relative(path, root).alias("object_path"),
                        F.col("value").alias("content"))
 
 
@@ -63,21 +68,25 @@ def csv_export(df: DataFrame, path: str, mode: str = "error") -> None:
     """Write ``df`` as CSV with one header line.
 
     The default mode fails when ``path`` exists; pass ``overwrite`` or ``append`` to
-    replace or extend an export. Values keep their surrounding spaces.
+    replace or extend an export. Values keep their surrounding spaces, quotes, backslashes
+    and line breaks. A file with line breaks in values can't be split when read, so files
+    hold at most ``ROWS_PER_FILE`` rows.
     """
     (df.write.mode(mode)
      .option("header", "true")
      .option("ignoreLeadingWhiteSpace", "false")
      .option("ignoreTrailingWhiteSpace", "false")
+     .option("escape", '"')
+     .option("maxRecordsPerFile", str(ROWS_PER_FILE))
      .csv(path))
 
 
 def csv_infer_scan(spark: SparkSession, path: str) -> DataFrame:
     """Reload an export with its header and inferred column types (one extra pass)."""
-    return spark.read.csv(path, header=True, inferSchema=True)
+    return spark.read.csv(path, header=True, inferSchema=True, multiLine=True, escape='"')
 
 
 def csv_string_scan(spark: SparkSession, path: str, columns: tuple[str, ...] = WIRE_KEYS) -> DataFrame:
     """Reload an export with its header and every column as a string."""
     schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
-    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False)
+    return spark.read.csv(path, header=True, schema=schema, enforceSchema=False, multiLine=True, escape='"')

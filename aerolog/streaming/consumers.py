@@ -2,50 +2,37 @@
 
 Every consumer reads the stream's records (``seq, partition_key, arrival_time, value``)
 with its own checkpoint, so each keeps its own position and survives restarts and lost
-executors: sinks are Spark's exactly-once file sink, or ``foreachBatch`` writes that are
-idempotent per batch id.
+executors. The same DataFrame functions decode batches and streams, so a backfill over
+stored records and the live consumer give the same rows.
 
-The same DataFrame functions decode batches and streams, so a backfill over stored
-records and the live consumer give the same rows.
-
-Redelivered records repeat a whole record under the same ``seq``. They are dropped with
-``dropDuplicatesWithinWatermark`` on ``seq``: the stream's retention bounds how late a
-redelivery can come, so the dedup state is bounded by that horizon instead of growing
-with the stream forever.
+Redelivered records repeat a whole record, arrival time included. So each micro-batch is
+reduced to the rows to keep, and those already stored by earlier batches for the same
+arrival hours are left out (:func:`append_new`). No record is ever too late, and what a
+batch compares with is bounded by the hours it touches, not by the age of the stream.
 """
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.utils import AnalysisException
 
 from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text, split_messages
 from aerolog.functions.hours import archive_day_and_hour, archive_hour_key
 from aerolog.functions.wire import keys_for, message_kind, typed_columns, wire_drone_id, wire_parser
-from aerolog.schema import TYPED_NAMES
+from aerolog.schema import TYPED_COLUMNS, TYPED_NAMES
 from aerolog.sources.stream import stream_subscribe
 
-# How late a redelivered record can arrive: the stream's retention period.
-REDELIVERY_HORIZON = "24 hours"
-
 MESSAGE_KEY = ("seq", "msg_index")
 
 
-def distinct_records(records: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
-    """Records with repeated ``seq`` values removed (first delivery kept).
-
-    A redelivery repeats the whole record, arrival time included, so the key is
-    ``seq, arrival_time``. On a stream the dedup state is kept for ``horizon`` past the
-    watermark; on a batch it is a plain distinct.
-    """
-    if records.isStreaming:
-        return (records.withWatermark("arrival_time", horizon)
-                .dropDuplicatesWithinWatermark(["seq", "arrival_time"]))
+def distinct_records(records: DataFrame) -> DataFrame:
+    """A batch of records without redeliveries, which repeat ``seq`` and ``arrival_time``."""
     return records.dropDuplicates(["seq", "arrival_time"])
 
 
@@ -87,14 +74,14 @@ def quarantine_counts(records: DataFrame) -> DataFrame:
     """Producer health per partition key and UTC arrival hour: records, records put in
     quarantine (no complete message, or text outside messages) and empty payloads.
 
-    Each record is classified inside its task and the counts aggregate map-side, so a
-    key or hour holding most records still sends one row per task to the shuffle.
+    Each record is reduced to two flags inside its task before redeliveries are removed,
+    so no payload is shuffled.
     """
     text = payload_text(F.col("value"))
     quarantined = (F.size(split_messages(text)) == 0) | has_rejected_text(text)
-    rows = distinct_records(records).select(
-        "partition_key", archive_hour_key(F.col("arrival_time")).alias("hour"),
-        quarantined.alias("q"), (F.octet_length("value") == 0).alias("e"))
+    flags = records.select("seq", "arrival_time", "partition_key", quarantined.alias("q"),
+                           (F.octet_length("value") == 0).alias("e"))
+    rows = distinct_records(flags).select("partition_key", archive_hour_key(F.col("arrival_time")).alias("hour"), "q", "e")
     return (rows.groupBy("partition_key", "hour")
             .agg(F.count(F.lit(1)).alias("n_records"), F.count_if("q").alias("n_quarantined"),
                  F.count_if("e").alias("n_empty")))
@@ -112,59 +99,72 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, n: int | None = None):
-    """Start stateful queries with ``n`` state partitions (default: one per core).
-
-    A streaming query fixes its number of state partitions from
-    ``spark.sql.shuffle.partitions`` when it first starts, and keeps it in its checkpoint
-    for good. Sizing it to the cluster instead of the session's batch setting keeps each
-    micro-batch from running hundreds of near-empty state tasks on a small cluster, or too
-    few on a large one. The session setting is restored once the query has started.
-    """
-    key = "spark.sql.shuffle.partitions"
-    if n is None:
-        try:
-            n = spark.sparkContext.defaultParallelism
-        except Exception:
-            n = int(spark.conf.get(key))
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(n))
+def _stored(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Rows stored by :func:`append_new`, or None before the first batch."""
     try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+        return spark.read.schema(schema).option("basePath", path).parquet(path)
+    except AnalysisException:
+        return None
 
 
-def _start(spark: SparkSession, writer, path: str | None = None) -> StreamingQuery:
-    with state_partitions(spark):
-        return writer.start(path) if path else writer.start()
+def append_new(batch: DataFrame, batch_id: int, path: str, reduce: Callable[[DataFrame], DataFrame],
+               key: tuple[str, ...]) -> None:
+    """Store the rows that ``reduce`` makes of a micro-batch's records, each ``key`` once.
+
+    Rows need ``arrival_time``. A key that an earlier batch stored with the same arrival
+    time is left out; only the batch's own arrival hours are compared. A batch that runs
+    again after a failure replaces what it had written.
+    """
+    hour = F.floor(F.unix_seconds("arrival_time") / 3600).cast("long")
+    hours = [r["h"] for r in batch.select(hour.alias("h")).distinct().collect()]
+    days = sorted({str(datetime.fromtimestamp(h * 3600, timezone.utc).date()) for h in hours if h is not None})
+    rows = reduce(batch).dropDuplicates([*key, "arrival_time"]).withColumns({
+        "arrival_hour": hour, "day": F.date_format(F.date_from_unix_date(F.floor(hour / 24).cast("int")), "yyyy-MM-dd"),
+        "batch_id": F.lit(batch_id).cast("long")})
+    earlier = _stored(batch.sparkSession, path, rows.schema)
+    if earlier is not None:
+        known = earlier.where(F.col("day").isin(days) & F.col("arrival_hour").isin(hours) & (F.col("batch_id") < batch_id))
+        rows = rows.join(known.select(*key, "arrival_time"), [*key, "arrival_time"], "left_anti").select(*rows.columns)
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("day", "batch_id").parquet(path))
+
+
+def _start_new_rows(records: DataFrame, path: str, checkpoint: str, reduce: Callable[[DataFrame], DataFrame],
+                    key: tuple[str, ...], available_now: bool, interval: str | None) -> StreamingQuery:
+    writer = (records.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda batch, batch_id: append_new(batch, batch_id, path, reduce, key)))
+    return _trigger(writer, available_now, interval).start()
 
 
 # --- typed message table -------------------------------------------------------------
 
-def start_message_table(spark: SparkSession, source: str, table: str, checkpoint: str,
-                        available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Split and decode records into the typed table (Parquet, append, exactly once)."""
-    records = distinct_records(stream_subscribe(spark, source))
-    writer = (typed_record_messages(records).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(spark, _trigger(writer, available_now, interval), table)
+def start_message_table(spark: SparkSession, source: str, table: str, checkpoint: str, available_now: bool = False,
+                        interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Split and decode records into the typed table (Parquet, each message once).
+
+    ``max_files`` bounds the files read by one micro-batch, here and in the other
+    consumers, so that a long backlog is worked off in steps.
+    """
+    return _start_new_rows(stream_subscribe(spark, source, max_files_per_trigger=max_files), table, checkpoint,
+                           typed_record_messages, MESSAGE_KEY, available_now, interval)
 
 
-def start_quarantine(spark: SparkSession, source: str, quarantine: str, checkpoint: str,
-                     available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+def start_quarantine(spark: SparkSession, source: str, quarantine: str, checkpoint: str, available_now: bool = False,
+                     interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Keep records with text outside complete messages (see :func:`record_quarantine`)
     in their own Parquet table, with their own checkpoint."""
-    records = distinct_records(stream_subscribe(spark, source))
-    writer = (record_quarantine(records).writeStream.format("parquet")
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(spark, _trigger(writer, available_now, interval), quarantine)
+    return _start_new_rows(stream_subscribe(spark, source, max_files_per_trigger=max_files), quarantine, checkpoint,
+                           record_quarantine, ("seq",), available_now, interval)
+
+
+_TYPED_SCHEMA = T.StructType([T.StructField("seq", T.LongType()), T.StructField("msg_index", T.IntegerType()),
+                              T.StructField("arrival_time", T.TimestampType()),
+                              *(T.StructField(name, kind) for name, kind in TYPED_COLUMNS)])
 
 
 def read_message_table(spark: SparkSession, table: str) -> DataFrame:
-    """The typed table written by :func:`start_message_table`, committed batches only."""
-    return spark.read.parquet(table).select(*MESSAGE_KEY, "arrival_time", *TYPED_NAMES)
+    """The typed table written by :func:`start_message_table`."""
+    return spark.read.schema(_TYPED_SCHEMA).parquet(table).select(*MESSAGE_KEY, "arrival_time", *TYPED_NAMES)
 
 
 # --- hourly archive ------------------------------------------------------------------
@@ -190,13 +190,13 @@ def stream_archive(records: DataFrame, archive: str, checkpoint: str,
     rows = records.select("seq", "partition_key", "arrival_time", "value", *hour_parts(F.col("arrival_time")))
     writer = (rows.writeStream.format("parquet").partitionBy(*ARCHIVE_PARTS)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(records.sparkSession, _trigger(writer, available_now, interval), archive)
+    return _trigger(writer, available_now, interval).start(archive)
 
 
-def start_hourly_archive(spark: SparkSession, source: str, archive: str, checkpoint: str,
-                         available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+def start_hourly_archive(spark: SparkSession, source: str, archive: str, checkpoint: str, available_now: bool = False,
+                         interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """:func:`stream_archive` of the records landing at ``source``."""
-    return stream_archive(stream_subscribe(spark, source), archive, checkpoint, available_now, interval)
+    return stream_archive(stream_subscribe(spark, source, max_files_per_trigger=max_files), archive, checkpoint, available_now, interval)
 
 
 _ARCHIVE_SCHEMA = ("seq BIGINT, partition_key STRING, arrival_time TIMESTAMP, value BINARY, "
@@ -272,9 +272,9 @@ def keep_since(spark: SparkSession, checkpoint: str, since) -> int:
     return stored
 
 
-def alert_rows(typed: DataFrame, predicate: Column | str, recipient: str) -> DataFrame:
+def alert_rows(typed: DataFrame, predicate: Column | str, recipient: str, keep: tuple[str, ...] = ()) -> DataFrame:
     """One notification row per matching message: ``seq, msg_index, drone_id, event_time,
-    recipient, alert_id, subject, body``. ``alert_id`` depends only on the message key,
+    recipient, alert_id, subject, body``, then the ``keep`` columns. ``alert_id`` depends only on the message key,
     so a mailer can drop any repeat."""
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate
     hits = typed.where(F.coalesce(condition, F.lit(False)))
@@ -287,7 +287,7 @@ def alert_rows(typed: DataFrame, predicate: Column | str, recipient: str) -> Dat
         F.concat(F.lit("Alert: drone "), drone).alias("subject"),
         F.concat(F.lit("Drone "), drone, F.lit(" matched the alert rule at "), when,
                  F.lit(" UTC (stream record "), F.col("seq").cast("string"),
-                 F.lit(", message "), F.col("msg_index").cast("string"), F.lit(").")).alias("body"))
+                 F.lit(", message "), F.col("msg_index").cast("string"), F.lit(").")).alias("body"), *keep)
 
 
 def alert_outbox(alerts: DataFrame, outbox: str, checkpoint: str,
@@ -296,73 +296,74 @@ def alert_outbox(alerts: DataFrame, outbox: str, checkpoint: str,
     Parquet table a mailer reads; the file sink's log makes each row appear once."""
     writer = (alerts.writeStream.format("parquet")
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _start(alerts.sparkSession, _trigger(writer, available_now, interval), outbox)
+    return _trigger(writer, available_now, interval).start(outbox)
 
 
 def start_alert_outbox(spark: SparkSession, source: str, outbox: str, checkpoint: str,
-                       predicate: Column | str, recipient: str, since=None,
-                       available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+                       predicate: Column | str, recipient: str, since=None, available_now: bool = False,
+                       interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Alert on messages arriving from ``since`` on that match ``predicate``, writing one
-    row per alert to the outbox (Parquet, exactly once)."""
+    row per alert to the outbox (Parquet, each alert once). Messages are selected before
+    repeats are looked for, so only alerts are shuffled."""
     start = keep_since(spark, checkpoint, since)
-    records = stream_from_latest(stream_subscribe(spark, source), start)
-    rows = alert_rows(typed_record_messages(distinct_records(records)), predicate, recipient)
-    return alert_outbox(rows, outbox, f"{checkpoint}/query", available_now, interval)
+    records = stream_from_latest(stream_subscribe(spark, source, max_files_per_trigger=max_files), start)
+    return _start_new_rows(
+        records, outbox, f"{checkpoint}/query",
+        lambda batch: alert_rows(typed_record_messages(batch), predicate, recipient, ("arrival_time",)),
+        MESSAGE_KEY, available_now, interval)
 
 
 # --- running reports -----------------------------------------------------------------
 
-def _versioned_sink(path: str):
-    """A ``foreachBatch`` writer that stores each batch's changed rows under its batch id;
-    re-running a batch after a failure overwrites its own folder only."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
-    return write
+_REPORTED = ("altitude", "speed", "temperature")
+
 
+def record_figures(records: DataFrame) -> DataFrame:
+    """Per record and drone: telemetry messages, and count and sum of each measure.
 
-def read_versioned(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """The current report: each key's row from the latest batch that changed it."""
-    changes = spark.read.option("basePath", path).parquet(path)
-    cols = [c for c in changes.columns if c not in (key, "batch_id")]
-    latest = changes.groupBy(key).agg(F.max_by(F.struct(*cols), "batch_id").alias("_r"))
-    return latest.select(key, *[F.col(f"_r.{c}").alias(c) for c in cols])
+    Redelivered copies within the batch count once. Only the few numbers of each message
+    are shuffled, never its text.
+    """
+    typed = typed_record_messages(records, ("kind", "drone_id", *_REPORTED)).where(F.col("kind") == "telemetry")
+    sums = [f(m).cast(t).alias(f"{n}_{m}") for m in _REPORTED for f, t, n in ((F.count, "long", "n"), (F.sum, "double", "sum"))]
+    return (typed.dropDuplicates([*MESSAGE_KEY, "arrival_time"]).groupBy("seq", "arrival_time", "drone_id")
+            .agg(F.count(F.lit(1)).alias("n"), *sums))
 
 
-def telemetry_report(typed: DataFrame) -> DataFrame:
-    """Running fleet report: per drone, messages and mean altitude, speed, temperature."""
-    return (typed.where(F.col("kind") == "telemetry").groupBy("drone_id")
-            .agg(F.count(F.lit(1)).alias("n_messages"), F.avg("altitude").alias("avg_altitude"),
-                 F.avg("speed").alias("avg_speed"), F.avg("temperature").alias("avg_temperature")))
+def read_fleet_report(spark: SparkSession, report: str) -> DataFrame:
+    """The current fleet report: per drone, messages and mean altitude, speed, temperature."""
+    fields = ", ".join(f"n_{m} BIGINT, sum_{m} DOUBLE" for m in _REPORTED)
+    rows = spark.read.schema(f"drone_id BIGINT, n BIGINT, {fields}").parquet(report)
+    means = [(F.sum(f"sum_{m}") / F.nullif(F.sum(f"n_{m}"), F.lit(0))).alias(f"avg_{m}") for m in _REPORTED]
+    return rows.groupBy("drone_id").agg(F.sum("n").alias("n_messages"), *means)
 
 
-def start_fleet_report(spark: SparkSession, source: str, report: str, checkpoint: str,
-                       available_now: bool = False, interval: str | None = None) -> StreamingQuery:
-    """Keep the fleet report current: each batch stores the drones whose figures changed."""
-    typed = typed_record_messages(distinct_records(stream_subscribe(spark, source)),
-                                  ("kind", "drone_id", "altitude", "speed", "temperature"))
-    agg = telemetry_report(typed)
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(report))
-              .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, available_now, interval))
+def start_fleet_report(spark: SparkSession, source: str, report: str, checkpoint: str, available_now: bool = False,
+                       interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Keep the figures of the fleet report current; :func:`read_fleet_report` adds them up."""
+    return _start_new_rows(stream_subscribe(spark, source, max_files_per_trigger=max_files), report, checkpoint,
+                           record_figures, ("seq", "drone_id"), available_now, interval)
 
 
 def record_drone_counts(records: DataFrame) -> DataFrame:
-    """Per record: ``seq, drone_id, n`` for each telemetry drone in its payload, computed
+    """Per record: ``seq, arrival_time, drone_id, n`` for each telemetry drone in its payload, computed
     inside the record with array functions (no shuffle)."""
     parsed = F.transform(split_messages(payload_text(F.col("value"))), wire_parser(("IdDrone",)))
     ids = F.transform(parsed, lambda w: F.struct(message_kind(w).alias("k"), wire_drone_id(w).alias("d")))
     tele = F.transform(F.filter(ids, lambda s: s["k"] == "telemetry"), lambda s: s["d"])
     per = F.transform(F.array_distinct(tele), lambda d: F.struct(
         d.alias("drone_id"), F.size(F.filter(tele, lambda x: x == d)).cast("long").alias("n")))
-    return records.select("seq", F.inline(per))
+    return records.select("seq", "arrival_time", F.inline(per))
 
 
-def start_drone_flight_count(spark: SparkSession, source: str, report: str, checkpoint: str,
-                             available_now: bool = False, interval: str | None = None) -> StreamingQuery:
+def start_drone_flight_count(spark: SparkSession, source: str, report: str, checkpoint: str, available_now: bool = False,
+                             interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
     """Keep flights and telemetry messages per drone current (one record is one flight)."""
-    per_record = record_drone_counts(distinct_records(stream_subscribe(spark, source)))
-    agg = per_record.groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_flights"),
-                                             F.sum("n").alias("n_messages"))
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_versioned_sink(report))
-              .option("checkpointLocation", checkpoint))
-    return _start(spark, _trigger(writer, available_now, interval))
+    return _start_new_rows(stream_subscribe(spark, source, max_files_per_trigger=max_files), report, checkpoint,
+                           record_drone_counts, ("seq", "drone_id"), available_now, interval)
+
+
+def read_drone_flight_count(spark: SparkSession, report: str) -> DataFrame:
+    """Flights and telemetry messages per drone so far."""
+    rows = spark.read.schema("drone_id BIGINT, n BIGINT").parquet(report)
+    return rows.groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_flights"), F.sum("n").alias("n_messages"))

@@ -35,7 +35,7 @@ READINGS = [
 
 
 def _rules(spark):
-    return flights.load_rules(read_table(spark, os.path.join(data_dir(), "sf0.001"), "flight_rules"))
+    return read_table(spark, os.path.join(data_dir(), "sf0.001"), "flight_rules")
 
 
 def test_step_deltas(spark):
@@ -69,7 +69,7 @@ def _brute_force(readings, rules):
                 checked += 1
                 if v < rule.low or v > rule.high or (v == rule.high and not rule.high_inclusive):
                     broken += 1
-            out[(flight, rule.name)] = (checked, broken)
+            out[(flight, rule.rule_name)] = (checked, broken)
     return out
 
 
@@ -78,7 +78,7 @@ def test_rule_check_matches_brute_force(spark):
     df = spark.createDataFrame(READINGS, SCHEMA)
     got = {(r.flight_id, r.rule_name): (r.n_checked, r.n_broken)
            for r in flights.flight_rule_check(df, rules).collect()}
-    assert got == _brute_force(READINGS, rules)
+    assert got == _brute_force(READINGS, rules.collect())
     assert got[(10, "speed_band")] == (3, 1) and got[(11, "battery_start")] == (1, 1)
 
 
@@ -89,7 +89,7 @@ def test_violations_add_up_to_counts(spark):
     per = {}
     for v in violations:
         per[(v.flight_id, v.rule_name)] = per.get((v.flight_id, v.rule_name), 0) + 1
-    expected = {k: b for k, (_, b) in _brute_force(READINGS, rules).items() if b}
+    expected = {k: b for k, (_, b) in _brute_force(READINGS, rules.collect()).items() if b}
     assert per == expected
     speed = [v for v in violations if v.rule_name == "speed_band"]
     assert [(v.event_time_ms, v.step, v.measure) for v in speed] == [(3 * STEP, 3, 150.0)]
@@ -128,3 +128,12 @@ def test_overflowing_change_is_null(spark):
     rows = [_reading(3, 12, 0, 2147483647, 0, 0, 5000, 0), _reading(3, 12, STEP, -2147483648, 1, 30, 4999, 38)]
     got = flights.flight_step_deltas(spark.createDataFrame(rows, SCHEMA)).orderBy("step").collect()
     assert got[1].d_battery is None and got[1].d_altitude == 1
+
+
+def test_any_number_of_rules(spark):
+    df = spark.createDataFrame(READINGS, SCHEMA)
+    rules = _rules(spark)
+    assert flights.flight_rule_check(df, rules.limit(0)).collect() == []
+    many = spark.createDataFrame([(f"r{i}", "speed", "later", "value", float(i), 1e9, True) for i in range(1001)], rules.schema)
+    got = {(r.flight_id, r.rule_name): r.n_broken for r in flights.flight_rule_check(df, many).collect()}
+    assert len(got) == 2002 and got[(10, "r0")] == 0 and got[(10, "r45")] == 1 and got[(10, "r1000")] == 3

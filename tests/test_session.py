@@ -10,20 +10,3 @@ def test_outputs_go_under_the_checkpoint_folder(spark):
     assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
     a, b = job_folder(spark, "job"), job_folder(spark, "job")
     assert a != b and a.startswith(f"{root}/aerolog/job-") and b.startswith(f"{root}/aerolog/job-")
-
-
-def test_spread_only_small_inputs(spark):
-    from aerolog.sources.tables import spread_small
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000, numPartitions=cores * 2)
-    assert spread_small(wide) is wide
-    narrow = spark.range(1000, numPartitions=1)
-    assert spread_small(narrow).rdd.getNumPartitions() == cores
-
-
-def test_state_partitions_restores_the_setting(spark):
-    from aerolog.streaming.consumers import state_partitions
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    with state_partitions(spark, 3):
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "3"
-    assert spark.conf.get("spark.sql.shuffle.partitions") == before

@@ -102,13 +102,13 @@ def test_reports_survive_restart(spark, scratch, landing):
     for _ in range(2):
         consumers.start_fleet_report(spark, landing, report, ckpt, available_now=True).awaitTermination()
         consumers.start_drone_flight_count(spark, landing, counts, ckpt2, available_now=True).awaitTermination()
-    fleet = {r.drone_id: r for r in consumers.read_versioned(spark, report, "drone_id").collect()}
+    fleet = {r.drone_id: r for r in consumers.read_fleet_report(spark, report).collect()}
     assert {d: r.n_messages for d, r in fleet.items()} == {1: 4, 2: 1}
-    flights = {r.drone_id: (r.n_flights, r.n_messages) for r in consumers.read_versioned(spark, counts, "drone_id").collect()}
+    flights = {r.drone_id: (r.n_flights, r.n_messages) for r in consumers.read_drone_flight_count(spark, counts).collect()}
     assert flights == {1: (2, 4), 2: (1, 1)}
     _land(spark, landing, SECOND)
     consumers.start_fleet_report(spark, landing, report, ckpt, available_now=True).awaitTermination()
-    fleet = {r.drone_id: r.n_messages for r in consumers.read_versioned(spark, report, "drone_id").collect()}
+    fleet = {r.drone_id: r.n_messages for r in consumers.read_fleet_report(spark, report).collect()}
     assert fleet == {1: 4, 2: 1, 3: 1}
 
 
@@ -145,7 +145,7 @@ def test_publish_then_stream_report_equals_batch(spark, scratch):
     stream_publish(ledger.flight_pack(msgs), landing)
     report = f"{scratch}/report"
     consumers.start_fleet_report(spark, landing, report, f"{scratch}/ckpt", available_now=True).awaitTermination()
-    streamed = consumers.read_versioned(spark, report, "drone_id")
+    streamed = consumers.read_fleet_report(spark, report)
     direct = stats.fleet_report(decode_messages(msgs))
     cols = ["drone_id", "n_messages", "avg_altitude", "avg_speed", "avg_temperature"]
     got = sorted(tuple(r) for r in streamed.select(*cols).collect())
@@ -183,3 +183,36 @@ def test_live_consumer_picks_up_new_files(spark, scratch, landing):
     finally:
         q.stop()
     assert not q.isActive
+
+
+def test_late_records_are_kept_and_redeliveries_are_not(spark, scratch):
+    """A first record may arrive days behind the newest; a copy in a later batch adds nothing."""
+    landing = f"{scratch}/late"
+    day = lambda d: datetime(2026, 3, d, 12, tzinfo=timezone.utc)
+    old = (21, "feed-drones", day(8), _tele(7, 80, False).encode())
+    new = [(22, "feed-drones", day(11), _tele(7, 90, False).encode())]
+
+    def run():
+        consumers.start_message_table(spark, landing, f"{scratch}/t", f"{scratch}/c1", available_now=True).awaitTermination()
+        consumers.start_fleet_report(spark, landing, f"{scratch}/r", f"{scratch}/c2", available_now=True).awaitTermination()
+        consumers.start_drone_flight_count(spark, landing, f"{scratch}/f", f"{scratch}/c3", available_now=True).awaitTermination()
+        consumers.start_alert_outbox(spark, landing, f"{scratch}/o", f"{scratch}/c4", "identifiable = false", "a@example.com",
+                                     day(1), available_now=True).awaitTermination()
+        return (consumers.read_message_table(spark, f"{scratch}/t").count(),
+                consumers.read_fleet_report(spark, f"{scratch}/r").first()["n_messages"],
+                consumers.read_drone_flight_count(spark, f"{scratch}/f").first()["n_flights"],
+                spark.read.parquet(f"{scratch}/o").count())
+
+    _land(spark, landing, new)
+    assert run() == (1, 1, 1, 1)
+    _land(spark, landing, [old])
+    assert run() == (2, 2, 2, 2)
+    _land(spark, landing, [old, *new])
+    assert run() == (2, 2, 2, 2)
+
+
+def test_a_batch_that_runs_again_replaces_its_rows(spark, scratch):
+    batch = spark.createDataFrame([(1, "k", _at(3), bytearray(_tele(1, 5).encode()))], RECORD_SCHEMA)
+    for _ in range(2):
+        consumers.append_new(batch, 4, f"{scratch}/again", consumers.typed_record_messages, consumers.MESSAGE_KEY)
+    assert consumers.read_message_table(spark, f"{scratch}/again").count() == 1
