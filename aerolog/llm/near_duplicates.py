@@ -16,7 +16,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.components import components
@@ -90,28 +90,35 @@ def _typical(listed: DataFrame, classes: DataFrame) -> DataFrame:
     values = saved(classes.join(nodes, "node").select("node", F.explode("sketch").alias("kept")), "long-lists")
     shared = values.groupBy("kept").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
     weights = values.join(shared, "kept").groupBy("node").agg(F.sum("holders").alias("weight"))
-    return listed.join(weights, "node", "left").select("node", "value", F.coalesce("weight", F.lit(0)).alias("weight"))
+    return listed.join(weights, "node", "left").select("node", "n", "value", F.coalesce("weight", F.lit(0)).alias("weight"))
+
+
+def _sizes_fit(a: Column, b: Column) -> Column:
+    """Whether sets of these sizes can be similar enough at all."""
+    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
 
 
 def _candidates(listed: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a < b`` to compare, from ``value, node, weight, group`` rows of the inverted lists.
+    """Pairs ``a < b`` to compare, from ``value, node, n, weight, group`` rows of the inverted lists.
 
     ``group`` is the component so far. After the first turn only long lists that hold several
-    groups are used, and only pairs across groups.
+    groups are used, and only pairs across groups. Pairs whose sizes rule them out are never made.
     """
     first = F.xxhash64("value", "node", F.lit(turn)) if turn else -F.col("weight")
-    order = F.struct(first, "node", "group")
+    order = F.struct(first, "node", "n", "group")
     lists = listed.groupBy("value").agg(
         F.count(F.lit(1)).alias("length"), F.min(order).alias("chosen"),
         F.min("group").alias("low"), F.max("group").alias("high")).where("length > 1 and low <> high")
     members = listed.join(lists, "value")
-    long = (members.where((F.col("length") > SHORT_LIST) & (F.col("chosen.group") != F.col("group")))
+    long = (members.where((F.col("length") > SHORT_LIST) & (F.col("chosen.group") != F.col("group"))
+                          & _sizes_fit(F.col("n"), F.col("chosen.n")))
             .select(F.least("node", "chosen.node").alias("a"), F.greatest("node", "chosen.node").alias("b")))
     if turn:
         return long.distinct()
-    short = (members.where(F.col("length") <= SHORT_LIST).groupBy("value").agg(F.collect_list("node").alias("nodes"))
+    short = (members.where(F.col("length") <= SHORT_LIST).groupBy("value").agg(F.collect_list(F.struct("node", "n")).alias("nodes"))
              .select("nodes", F.explode("nodes").alias("a"))
-             .select("a", F.explode(F.filter("nodes", lambda b: b > F.col("a"))).alias("b")))
+             .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & _sizes_fit(b["n"], F.col("a.n")))).alias("b"))
+             .select("a.node", "b.node"))
     return long.union(short).distinct()
 
 
@@ -123,7 +130,6 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, i
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     near = saved(
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * SIMILAR_PERCENT)
         .where(shared >= F.size(union) * LEAST_ESTIMATE).select("a", "b", "n_a", "n_b"), "near-pairs")
     wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(
         classes.select("node", "class"), "node")
@@ -158,11 +164,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
     every = saved(sketches(docs, text, (id_col,)).withColumnRenamed(id_col, "id"), "sketches")
     classes = saved(every.where("n > 0 and id is not null").groupBy("class").agg(
         F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
-    listed = saved(_typical(classes.select("node", F.explode(F.slice("sketch", 1, LISTED)).alias("value")), classes), "lists")
+    listed = saved(_typical(classes.select("node", "n", F.explode(F.slice("sketch", 1, LISTED)).alias("value")), classes), "lists")
     links, groups, turn = None, None, 0
     while True:
         grouped = listed.withColumn("group", F.col("node")) if groups is None else listed.join(
-            groups, "node", "left").select("node", "value", "weight", F.coalesce("component", "node").alias("group"))
+            groups, "node", "left").select("node", "n", "value", "weight", F.coalesce("component", "node").alias("group"))
         new = saved(_similar(_candidates(grouped, turn), classes, docs, text, id_col), "similar")
         if turn and new.isEmpty():
             break
