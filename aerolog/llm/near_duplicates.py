@@ -1,14 +1,15 @@
 """Near-duplicate documents from bottom-k sketches of their word shingles.
 
 One hash function orders all shingles, and a document's sketch keeps its smallest values.
-Inverted lists of the very smallest values bring documents together, the sketch of a pair's
-union estimates their similarity, and the full sets of the pairs that remain decide.
-
-Equal sets are one class from the start, so copies cost nothing. In a short list every pair
-is a candidate. In a long one, as a passage or a large group of near copies makes, members
-are compared with the most typical one, whose values most others share; then, across the
-groups found so far, with members chosen at random until a round finds no new link. So candidates grow with the members of
-a list, not with their pairs.
+Inverted lists of retained values bring documents together, the sketch of a pair's union
+estimates their similarity, and the full sets of the pairs that remain decide.
+
+Equal sets are one class from the start, so copies cost nothing. A document stands only in
+the lists of its rarest retained values, so many that two similar ones must meet in one;
+passages that many documents share therefore make no lists of their own. In a short list
+every pair is a candidate. In a long one, as a large group of near copies makes, all members
+are compared with the most typical one. Those that this leaves outside its component are then
+compared with all other members on full sets, in blocks, so no link is lost.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,10 +28,8 @@ from aerolog.sources.tables import read_table
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 85
 
-# Values in a sketch, and those of them that have inverted lists. Two documents at the
-# threshold share none of eight with a chance of 0.15 ** 8, less than one in three million.
+# Values in a sketch.
 RETAINED = 32
-LISTED = 8
 
 # The least estimate that is verified. Of 32 values, pairs at the threshold share fewer than
 # 17 less than once in 200,000 times.
@@ -38,6 +38,9 @@ LEAST_ESTIMATE = 17 / 32
 # Lists up to this length have all their pairs compared.
 SHORT_LIST = 16
 
+# Members of a long list on either side of a block.
+BLOCK = 256
+
 MAX_WORDS = 500_000
 
 
@@ -82,15 +85,17 @@ def sketches(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
     return map_texts(docs, make, "n long, class long, sketch array<long>", text, keep)
 
 
-def _typical(listed: DataFrame, classes: DataFrame) -> DataFrame:
-    """``listed`` with the ``weight`` of each node in a long list: how many other such nodes
-    share its sketch's values, all values added up."""
-    long = listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where(F.col("length") > SHORT_LIST)
-    nodes = listed.join(long, "value").select("node").distinct()
-    values = saved(classes.join(nodes, "node").select("node", F.explode("sketch").alias("kept")), "long-lists")
-    shared = values.groupBy("kept").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    weights = values.join(shared, "kept").groupBy("node").agg(F.sum("holders").alias("weight"))
-    return listed.join(weights, "node", "left").select("node", "n", "value", F.coalesce("weight", F.lit(0)).alias("weight"))
+def _rarest(classes: DataFrame) -> DataFrame:
+    """Per node its size ``n``, the ``shared`` values of its sketch, those of them that are
+    ``listed``, and its ``weight``: how many nodes hold its values, all values added up."""
+    values = classes.select("node", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
+    holders = values.groupBy("value").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
+    nodes = values.join(holders, "value").groupBy("node", "n", "kept").agg(
+        F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("by_rarity"), F.sum("holders").alias("weight"))
+    # Values that nobody else holds are the rarest, and take their places in the prefix.
+    listed = F.col("kept") - F.ceil(F.col("kept") * LEAST_ESTIMATE) + 1 - (F.col("kept") - F.size("by_rarity"))
+    return nodes.select("node", "n", "weight", F.col("by_rarity.value").alias("shared"),
+                        F.slice("by_rarity.value", F.lit(1), F.greatest(listed, F.lit(0)).cast("int")).alias("listed"))
 
 
 def _sizes_fit(a: Column, b: Column) -> Column:
@@ -98,43 +103,33 @@ def _sizes_fit(a: Column, b: Column) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
 
 
-def _candidates(listed: DataFrame, turn: int) -> DataFrame:
-    """Pairs ``a < b`` to compare, from ``value, node, n, weight, group`` rows of the inverted lists.
+def _short_list_pairs(lists: DataFrame) -> DataFrame:
+    """All pairs ``a, b`` within short lists whose sizes fit."""
+    return (lists.where(F.col("length").between(2, SHORT_LIST)).groupBy("value")
+            .agg(F.collect_list(F.struct("node", "n")).alias("nodes"))
+            .select("nodes", F.explode("nodes").alias("a"))
+            .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & _sizes_fit(b["n"], F.col("a.n")))).alias("b"))
+            .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
+
 
-    ``group`` is the component so far. After the first turn only long lists that hold several
-    groups are used, and only pairs across groups. Pairs whose sizes rule them out are never made.
+def _long_lists(lists: DataFrame, nodes: DataFrame) -> DataFrame:
+    """``node, n`` of the members of long lists, with the ``typical`` node of their list and its size.
+
+    All nodes that hold a list's value stand for election, so the lists of one group of near
+    copies choose the same one and count as one.
     """
-    first = F.xxhash64("value", "node", F.lit(turn)) if turn else -F.col("weight")
-    order = F.struct(first, "node", "n", "group")
-    lists = listed.groupBy("value").agg(
-        F.count(F.lit(1)).alias("length"), F.min(order).alias("chosen"),
-        F.min("group").alias("low"), F.max("group").alias("high")).where("length > 1 and low <> high")
-    members = listed.join(lists, "value")
-    long = (members.where((F.col("length") > SHORT_LIST) & (F.col("chosen.group") != F.col("group"))
-                          & _sizes_fit(F.col("n"), F.col("chosen.n")))
-            .select(F.least("node", "chosen.node").alias("a"), F.greatest("node", "chosen.node").alias("b")))
-    if turn:
-        return long.distinct()
-    short = (members.where(F.col("length") <= SHORT_LIST).groupBy("value").agg(F.collect_list(F.struct("node", "n")).alias("nodes"))
-             .select("nodes", F.explode("nodes").alias("a"))
-             .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & _sizes_fit(b["n"], F.col("a.n")))).alias("b"))
-             .select("a.node", "b.node"))
-    return long.union(short).distinct()
+    long = lists.where(F.col("length") > SHORT_LIST)
+    chosen = (nodes.select("node", "n", "weight", F.explode("shared").alias("value"))
+              .join(long.select("value").distinct(), "value").groupBy("value")
+              .agg(F.max(F.struct("weight", "node", "n")).alias("most")))
+    return long.join(chosen, "value").select(
+        F.col("most.node").alias("typical"), F.col("most.n").alias("typical_n"), "node", "n").distinct()
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
-    """The ``pairs`` whose full sets are similar enough."""
-    side = lambda name: classes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
-                                       F.col("sketch").alias(f"sketch_{name}"))
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
-    shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
-    near = saved(
-        pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(shared >= F.size(union) * LEAST_ESTIMATE).select("a", "b", "n_a", "n_b"), "near-pairs")
-    wanted = near.select(F.col("a").alias("node")).union(near.select("b")).distinct().join(
-        classes.select("node", "class"), "node")
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text).alias("text")).join(
-        wanted.hint("shuffle_hash"), "node")
+def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
+    """``node`` and its whole ``set`` of shingles, for the distinct ``nodes``."""
+    wanted = saved(nodes.distinct().join(classes.select("node", "class"), "node"), "wanted")
+    texts = docs.select(F.col(id_col).alias("node"), F.col(text).alias("text")).join(wanted, "node")
 
     def make():
         shingler = Shingler()
@@ -146,14 +141,82 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, i
         return of_texts
 
     # An id may stand on several rows; only the row that has the class's set counts.
-    sets = saved(map_texts(texts, make, "is long, set array<long>", "text", ("node", "class"))
-                 .where("is = class").groupBy("node").agg(F.first("set").alias("set")), "full-sets")
+    return saved(map_texts(texts, make, "is long, set array<long>", "text", ("node", "class"))
+                 .where("is = class").dropDuplicates(["node"]).select("node", "set"), "full-sets")
+
+
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
+    """The ``pairs`` whose full sets are similar enough."""
+    side = lambda name: classes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
+                                       F.col("sketch").alias(f"sketch_{name}"))
+    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, RETAINED)
+    shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
+    near = saved(
+        pairs.join(side("a"), "a").join(side("b"), "b")
+        .where(shared >= F.size(union) * LEAST_ESTIMATE).select("a", "b", "n_a", "n_b"), "near-pairs")
+    sets = _full_sets(near.select(F.col("a").alias("node")).union(near.select("b")), classes, docs, text, id_col)
     both = (near.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * SIMILAR_PERCENT).select("a", "b")
 
 
+def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+    """Links between the ``asking`` rows of a block and the others, as many as join components."""
+    asking, others = block[block["asking"]], block[~block["asking"]]
+    found, joined = [], {}
+
+    def root(component):
+        while component in joined:
+            component = joined[component]
+        return component
+
+    if len(asking) and len(others):
+        sizes = asking["set"].map(len).to_numpy()
+        values = np.concatenate(asking["set"].to_list())
+        order = np.argsort(values, kind="stable")
+        values, owners = values[order], np.repeat(np.arange(len(asking)), sizes)[order]
+        nodes, components_of = asking["node"].to_list(), asking["component"].to_numpy()
+        for node, component, its in zip(others["node"], others["component"], others["set"]):
+            start, end = np.searchsorted(values, its, "left"), np.searchsorted(values, its, "right")
+            held = end - start
+            places = np.repeat(end - np.cumsum(held), held) + np.arange(held.sum())
+            common = np.bincount(owners[places], minlength=len(asking))
+            similar = common * 100 >= (sizes + len(its) - common) * SIMILAR_PERCENT
+            for k in np.flatnonzero(similar & (components_of != component)):
+                one, other = root(components_of[k]), root(component)
+                if one != other:
+                    joined[one] = other
+                    found.append((nodes[k], node))
+    return pd.DataFrame(found, columns=["a", "b"])
+
+
+def _remaining_links(long: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
+    """Links within long lists that join different components of ``groups``.
+
+    Of two such members at least one is outside the typical node's component. Those ask all
+    members; both sides are dealt into blocks of bounded size.
+    """
+    of = lambda name, column: groups.select(F.col("node").alias(name), F.col("component").alias(column))
+    members = (long.join(of("node", "component"), "node", "left").join(of("typical", "main"), "typical", "left")
+               .select("typical", "node", F.coalesce("component", "node").alias("component"),
+                       (F.coalesce("component", "node") != F.coalesce("main", "typical")).alias("outside")))
+    members = saved(members, "members")
+    blocks = members.groupBy("typical").agg(
+        F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_others"), F.ceil(F.count_if("outside") / BLOCK).alias("n_asking")).where("n_asking > 0")
+    members = members.join(blocks, "typical")
+    sets = _full_sets(members.select("node"), classes, docs, text, id_col)
+    dealt = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
+    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+    asking = members.where("outside").select("typical", "node", "component", F.lit(True).alias("asking"),
+                                             dealt("n_asking").alias("i"), every("n_others").alias("j"))
+    others = members.select("typical", "node", "component", F.lit(False).alias("asking"),
+                            every("n_asking").alias("i"), dealt("n_others").alias("j"))
+    kind = dict(classes.dtypes)["node"]
+    return (asking.union(others).join(sets, "node").groupBy("typical", "i", "j")
+            .applyInPandas(_links_in_block, f"a {kind}, b {kind}"))
+
+
 def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``, the smallest id reachable
     over links of similar texts, its own included.
@@ -164,17 +227,17 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
     every = saved(sketches(docs, text, (id_col,)).withColumnRenamed(id_col, "id"), "sketches")
     classes = saved(every.where("n > 0 and id is not null").groupBy("class").agg(
         F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
-    listed = saved(_typical(classes.select("node", "n", F.explode(F.slice("sketch", 1, LISTED)).alias("value")), classes), "lists")
-    links, groups, turn = None, None, 0
-    while True:
-        grouped = listed.withColumn("group", F.col("node")) if groups is None else listed.join(
-            groups, "node", "left").select("node", "n", "value", "weight", F.coalesce("component", "node").alias("group"))
-        new = saved(_similar(_candidates(grouped, turn), classes, docs, text, id_col), "similar")
-        if turn and new.isEmpty():
-            break
-        links = new if links is None else links.union(new)
-        groups = components(links)
-        turn += 1
+    nodes = saved(_rarest(classes), "nodes")
+    listed = nodes.select("node", "n", F.explode("listed").alias("value"))
+    lists = listed.join(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "value")
+    long = saved(_long_lists(lists, nodes), "long-lists")
+    with_typical = long.where((F.col("node") != F.col("typical")) & _sizes_fit(F.col("n"), F.col("typical_n"))).select(
+        F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b"))
+    links = _similar(_short_list_pairs(lists).union(with_typical).distinct(), classes, docs, text, id_col)
+    groups = components(links)
+    more = saved(_remaining_links(long, groups, classes, docs, text, id_col), "remaining-links")
+    if not more.isEmpty():
+        groups = components(more.union(groups))
     placed = every.join(classes.select("class", "node"), "class", "left").join(groups, "node", "left")
     return placed.select(
         F.col("id").alias(id_col), F.col("n").alias("n_shingles"),

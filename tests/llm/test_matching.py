@@ -23,7 +23,8 @@ def test_components(spark):
     assert found == {i: 1 for i in range(1, 31)} | {40: 40, 50: 40}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
     dice = random.Random(2)
     rows = [(0, None), (1, ""), (2, "two words"), (3, "TWO  words"), (4, "one")]
     base = _text(dice, 120)
@@ -32,6 +33,9 @@ def test_near_duplicates_equal_brute_force(spark):
         for _ in range(dice.randint(0, 3)):
             words[dice.randrange(len(words))] = "zz" + str(dice.randrange(99))
         rows.append((i, " ".join(words)))
+    far = base.split()  # two that are similar to each other, but not to the long list's typical member
+    far[10:110:20] = ["far"] * 5
+    rows += [(90, " ".join(far)), (91, " ".join(far[:-1] + ["end"]))]
     rows += [(i, _text(dice, 40)) for i in range(60, 80)] + [rows[-1], (None, base)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     sets = {}
@@ -46,6 +50,7 @@ def test_near_duplicates_equal_brute_force(spark):
             for b in parent:
                 if parent[b] < parent[a] and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
                     parent[a], changed = parent[b], True
+    assert parent[90] == parent[91] == 90
     found = near_duplicates.near_duplicates(docs).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == parent
