@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 # One flat JSON object, quote-aware, in Java regex syntax.
 MESSAGE_PATTERN = r'(?s)\{(?:[^{}"]++|"(?:[^"\\]++|\\.)*+")*+\}'
 
+# A stream payload: messages that follow each other with exactly one space between.
+PAYLOAD_PATTERN = f"{MESSAGE_PATTERN}(?: {MESSAGE_PATTERN.removeprefix('(?s)')})*+"
+
 # Leading and trailing white space, as Java's \s defines it.
 _EDGE_SPACE = r"^\s+|\s+$"
 
@@ -34,6 +37,12 @@ def split_messages(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(MESSAGE_PATTERN), 0)
 
 
+def split_payloads(text: Column) -> Column:
+    """Array of the payloads in ``text``: a packed flight comes back whole, and so does
+    each message that stands alone. Text outside messages is left out."""
+    return F.regexp_extract_all(text, F.lit(PAYLOAD_PATTERN), 0)
+
+
 def rejected_text(text: Column) -> Column:
     """``text`` with every message removed and the edges trimmed; NULL when only white
     space remains. (``nullif`` evaluates the removal once; a ``CASE`` would run it for

@@ -14,9 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text
+from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text, split_messages, split_payloads
 from aerolog.functions.hours import hour_of_path, is_hour_object
-from aerolog.functions.wire import keys_for, typed_columns, wire_parser
+from aerolog.functions.wire import keys_for, message_kind, typed_columns, wire_parser
+from aerolog.schema import TELEMETRY_STREAM_KEY, TICKET_STREAM_KEY
 
 
 def hour_objects(objects: DataFrame) -> DataFrame:
@@ -68,6 +69,39 @@ def archive_message_table(objects: DataFrame, columns=None) -> DataFrame:
     return parsed.select("object_path", "hour", "msg_index", *typed_columns(F.col("_wire"), columns))
 
 
+def archive_records(objects: DataFrame, from_hour: str | None = None, to_hour: str | None = None) -> DataFrame:
+    """The stream records that archived text came from: ``hour, key, value``.
+
+    ``from_hour`` and ``to_hour`` (``yyyy/MM/dd/HH``, both inclusive) bound the hours. A
+    record with telemetry has the telemetry producer's key, any other the ticket producer's.
+    """
+    if from_hour:
+        objects = objects.where(F.col("object_path") >= from_hour)
+    rows = hour_objects(objects)
+    if to_hour:
+        rows = rows.where(F.col("hour") <= to_hour)
+    kinds = F.transform(split_messages(F.col("text")), lambda m: message_kind(wire_parser(("IdDrone",))(m)))
+    return rows.select("hour", F.explode(split_payloads(F.col("content"))).alias("text")).select(
+        "hour", F.when(F.array_contains(kinds, "telemetry"), TELEMETRY_STREAM_KEY).otherwise(TICKET_STREAM_KEY).alias("key"),
+        F.encode("text", "UTF-8").alias("value"))
+
+
+def archived_readings(objects: DataFrame) -> DataFrame:
+    """Telemetry messages of the archive as flight readings, for the flight rules.
+
+    A flight is one drone's messages in one payload; ``flight_id`` starts with the object's
+    path. Messages without a time are no readings.
+    """
+    measures = ("battery", "altitude", "speed", "disk_free", "temperature", "violation_code", "latitude", "longitude")
+    columns = ("drone_id", "event_time", *measures)
+    payloads = hour_objects(objects).select("object_path", F.posexplode(split_payloads(F.col("content"))).alias("payload", "text"))
+    messages = explode_messages(payloads, "text", parse=wire_parser(keys_for(("kind", *columns))))
+    typed = messages.select("object_path", "payload", F.sha2("json", 256).alias("message"), *typed_columns(F.col("_wire"), columns))
+    return typed.where("drone_id is not null and event_time is not null").select(
+        F.concat_ws("/", "object_path", F.col("payload").cast("string"), F.col("drone_id").cast("string")).alias("flight_id"),
+        "drone_id", F.unix_millis("event_time").alias("event_time_ms"), "message", *measures)
+
+
 def alert_filter(typed: DataFrame, predicate: Column | str) -> DataFrame:
     """Typed messages for which ``predicate`` is true; NULL is not true."""
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate

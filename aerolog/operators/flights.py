@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolog.functions.hours import hour_of_path
+
 DELTA_FIELDS: tuple[tuple[str, str], ...] = (
     ("d_time_ms", "event_time_ms"),
     ("d_battery", "battery"),
@@ -52,13 +54,13 @@ def flight_step_deltas(readings: DataFrame) -> DataFrame:
         (F.row_number().over(w) - 1).cast("int").alias("step"), *deltas)
 
 
-def _measured(readings: DataFrame, rules: DataFrame) -> DataFrame:
+def _measured(readings: DataFrame, rules: DataFrame, how: str = "inner") -> DataFrame:
     """A row for each reading and rule, with the ``measure`` the rule looks at and whether
     it ``applies``.
 
     Every numeric column of a reading becomes a row of its value and its change since the
     previous reading; rules are joined on the column's name. Whether the rules are
-    broadcast is left to their size.
+    broadcast is left to their size. A ``left`` join also keeps readings that no rule is for.
     """
     w = _flight_window()
     fields = [f.name for f in readings.schema if isinstance(f.dataType, T.NumericType) and f.name not in ("flight_id", "drone_id")]
@@ -71,7 +73,7 @@ def _measured(readings: DataFrame, rules: DataFrame) -> DataFrame:
     # A 'first' rule checks a flight's first reading; any other rule every later one.
     first = F.col("applies_to") == "first"
     measure = F.when(F.col("measure") == "change", F.col("change")).when(F.col("measure") == "value", F.col("value"))
-    return rows.join(rules, "field").select(
+    return rows.join(rules, "field", how).select(
         "flight_id", "drone_id", "event_time_ms", "step", "rule_name", measure.alias("measure"),
         F.when(first, F.col("step") == 0).otherwise(F.col("step") > 0).alias("applies"),
         ((measure < F.col("low")) | F.when(F.col("high_inclusive"), measure > F.col("high"))
@@ -95,3 +97,18 @@ def flight_rule_violations(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every (reading, rule) the reading breaks, with the offending measure."""
     return _measured(readings, rules).where(F.col("applies") & F.col("breaks")).select(
         "flight_id", "drone_id", "event_time_ms", "step", "rule_name", "measure")
+
+
+def hourly_flight_faults(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per archive hour, flights and those that break at least one rule.
+
+    Takes the readings of :func:`aerolog.operators.archive.archived_readings`. Flights of an
+    hour with the same drone and first reading time, as in an object delivered twice, are
+    one flight, faulty if any copy is.
+    """
+    broken = F.coalesce(F.col("applies") & F.col("breaks"), F.lit(False))
+    flights = _measured(readings, rules, "left").groupBy("flight_id", "drone_id").agg(
+        F.min("event_time_ms").alias("start"), F.bool_or(broken).alias("faulty"))
+    return (flights.groupBy(hour_of_path(F.col("flight_id")).alias("hour"), "drone_id", "start")
+            .agg(F.bool_or("faulty").alias("faulty")).groupBy("hour")
+            .agg(F.count(F.lit(1)).alias("n_flights"), F.count_if("faulty").alias("n_faulty")))

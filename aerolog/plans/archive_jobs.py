@@ -15,11 +15,12 @@ from pyspark.sql import types as T
 from aerolog.functions.hours import hour_of_path, is_hour_object
 from aerolog.functions.wire import parse_wire
 from aerolog.operators import archive as ops
-from aerolog.operators import stats
+from aerolog.operators import flights, stats
 from aerolog.plans.message_sql import TYPED_CTE, WIRE_CTES
 from aerolog.schema import TYPED_COLUMNS, TYPED_NAMES, WIRE_KEYS
 from aerolog.session import job_folder
 from aerolog.sources import archive as files
+from aerolog.sources.stream import stream_publish
 from aerolog.sources.tables import read_table
 
 # The alert rule used when the caller gives none: readings whose plate could not be
@@ -41,6 +42,42 @@ def latest_hour(objects: DataFrame) -> str | None:
     return row["h"] if row else None
 
 
+# --- replay and flight faults --------------------------------------------------------
+
+def archive_replay(spark: SparkSession, root: str, from_hour: str | None = None, to_hour: str | None = None,
+                   landing: str | None = None) -> DataFrame:
+    """Publish the stream records of archived hours again, for consumers that were down
+    longer than the stream keeps its records. Both hours are inclusive."""
+    landing = landing or job_folder(spark, "archive_replay")
+    stream_publish(ops.archive_records(_objects(spark, root), from_hour, to_hour), landing)
+    return spark.read.schema("hour STRING, key STRING, value BINARY").parquet(landing)
+
+
+ARCHIVE_REPLAY_SQL = r"""
+WITH runs AS (
+  SELECT object_path[1:13] AS hour,
+         unnest(regexp_extract_all(content, '(?s)\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}(?: \{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\})*')) AS text
+  FROM archive_objects
+  WHERE regexp_matches(object_path, '^[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}/[^/]+$')
+), ids AS (
+  SELECT hour, text, list_transform(regexp_extract_all(text, '(?s)\{(?:[^{}"]|"(?:[^"\\]|\\.)*")*\}'),
+    lambda m: CASE WHEN json_valid(m) AND regexp_matches(json_extract_string(m, '$.IdDrone'), '^\s*[+-]?[0-9]+\s*$')
+                   THEN TRY_CAST(trim(json_extract_string(m, '$.IdDrone')) AS BIGINT) END) AS drones
+  FROM runs
+)
+SELECT hour, CASE WHEN len(list_filter(drones, lambda d: d <> -1)) > 0 THEN 'feed-drones' ELSE 'feed-tickets' END AS key,
+       encode(text) AS value
+FROM ids
+"""
+
+
+def hourly_flight_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive hour, flights and those that break a flight rule: bursts of faulty
+    flights show in the hour they arrive."""
+    readings = ops.archived_readings(read_table(spark, root, "flight_archive_objects"))
+    return flights.hourly_flight_faults(readings, read_table(spark, root, "flight_rules"))
+
+
 # --- messages and quarantine -------------------------------------------------------
 
 def write_quarantine(objects: DataFrame, path: str) -> None:

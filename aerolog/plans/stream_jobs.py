@@ -63,6 +63,16 @@ def stream_drone_flight_count(spark: SparkSession, root: str, out: str | None =
         "drone_id", "n_flights", "n_messages")
 
 
+def stream_violation_report(spark: SparkSession, root: str, max_files: int | None = None, out: str | None = None) -> DataFrame:
+    """Tickets and telemetry messages per arrival date and violation code, from the stream;
+    ``max_files`` bounds the files that one batch takes."""
+    out = out or job_folder(spark, "stream_violation_report")
+    q = consumers.start_violation_report(spark, _source(root), f"{out}/report", f"{out}/_checkpoint",
+                                         available_now=True, max_files=max_files)
+    q.awaitTermination()
+    return consumers.read_violation_report(spark, f"{out}/report")
+
+
 def stream_hourly_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Deliver every record into hourly archive folders, and read the archive back."""
     out = out or job_folder(spark, "stream_hourly_archive")
@@ -177,6 +187,12 @@ SELECT drone_id, CAST(count(DISTINCT seq) AS BIGINT) AS n_flights, CAST(count(*)
 FROM typed WHERE kind = 'telemetry' GROUP BY drone_id
 """
 
+STREAM_VIOLATION_REPORT_SQL = STREAM_TYPED_SQL + r"""
+SELECT CAST(timezone('UTC', arrival_time) AS DATE) AS arrival_date, violation_code,
+       count(*) FILTER (WHERE kind = 'ticket') AS n_tickets, count(*) FILTER (WHERE kind = 'telemetry') AS n_telemetry
+FROM typed WHERE kind IS NOT NULL GROUP BY 1, 2
+"""
+
 STREAM_HOURLY_ARCHIVE_SQL = r"""
 SELECT strftime(timezone('UTC', arrival_time), '%Y/%m/%d/%H') AS hour, value FROM stream_records
 """

@@ -367,3 +367,27 @@ def read_drone_flight_count(spark: SparkSession, report: str) -> DataFrame:
     """Flights and telemetry messages per drone so far."""
     rows = spark.read.schema("drone_id BIGINT, n BIGINT").parquet(report)
     return rows.groupBy("drone_id").agg(F.count(F.lit(1)).alias("n_flights"), F.sum("n").alias("n_messages"))
+
+
+def record_violations(records: DataFrame) -> DataFrame:
+    """Per record and violation code: tickets and telemetry messages. ``code`` is text, ''
+    for a code that is missing or no integer, so that redelivered records compare equal."""
+    typed = typed_record_messages(records, ("kind", "violation_code")).where(F.col("kind").isNotNull())
+    return (typed.dropDuplicates([*MESSAGE_KEY, "arrival_time"])
+            .groupBy("seq", "arrival_time", F.coalesce(F.col("violation_code").cast("string"), F.lit("")).alias("code"))
+            .agg(F.count_if(F.col("kind") == "ticket").alias("tickets"), F.count_if(F.col("kind") == "telemetry").alias("telemetry")))
+
+
+def start_violation_report(spark: SparkSession, source: str, report: str, checkpoint: str, available_now: bool = False,
+                           interval: str | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Keep daily message counts per violation code current."""
+    return _start_new_rows(stream_subscribe(spark, source, max_files_per_trigger=max_files), report, checkpoint,
+                           record_violations, ("seq", "code"), available_now, interval)
+
+
+def read_violation_report(spark: SparkSession, report: str) -> DataFrame:
+    """Tickets and telemetry messages per UTC arrival date and violation code so far."""
+    rows = spark.read.schema("arrival_time TIMESTAMP, code STRING, tickets BIGINT, telemetry BIGINT").parquet(report)
+    date, _ = archive_day_and_hour(F.col("arrival_time"))
+    return rows.groupBy(date.alias("arrival_date"), F.col("code").try_cast("int").alias("violation_code")).agg(
+        F.sum("tickets").alias("n_tickets"), F.sum("telemetry").alias("n_telemetry"))

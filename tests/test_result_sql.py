@@ -14,14 +14,15 @@ JOBS = [
     (archive_jobs, ["archive_messages", "archive_rejected_text", "archive_message_table",
                     "archive_drone_statistics", "hourly_fleet_report", "archive_hour_message_counts",
                     "archive_alert_backfill", "archive_list", "archive_delivery_lag", "fleet_report", "result_preview",
-                    "archive_hour_statistics", "archive_hour_csv_export", "archive_first_file_statistics"]),
+                    "archive_hour_statistics", "archive_hour_csv_export", "archive_first_file_statistics",
+                    "archive_replay"]),
     (feed_jobs, ["message_ledger", "ledger_sort", "flight_step_deltas", "flight_rule_check",
                  "flight_rule_violations", "feed_union", "ticket_table", "ticket_csv_validation",
                  "ticket_duplicate_summons",
                  "ticket_csv_publish", "telemetry_flight_publish"]),
     (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
                    "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile",
-                   "stream_quarantine_counts"]),
+                   "stream_quarantine_counts", "stream_violation_report"]),
 ]
 CASES = [(module, name) for module, names in JOBS for name in names]
 
