@@ -153,10 +153,12 @@ class Transducer:
         if whole is None:
             raise ValueError("the ranks lack a single byte or are no BPE merges")
         alive.append((whole, 0))
+        # The oldest hypothesis has mostly nothing unwritten, and then nothing is shared.
         shared = alive[0][0]
-        for tokens, _ in alive:
-            while shared and tokens[:len(shared)] != shared:
-                shared = shared[:-1]
+        if shared:
+            for tokens, _ in alive:
+                while tokens[:len(shared)] != shared:
+                    shared = shared[:-1]
         if shared:
             self.written[number * 256 + byte] = shared
             n, last = len(shared), shared[-1]
@@ -185,23 +187,32 @@ class Transducer:
         return out + self.states[state][1][-1][0]
 
 
+class _Pieces(dict):
+    """Token ids of pieces, encoded when first asked for."""
+
+    __slots__ = ("transducer",)
+
+    def __init__(self, transducer: Transducer):
+        super().__init__()
+        self.transducer = transducer
+
+    def __missing__(self, piece: str) -> tuple[int, ...]:
+        ids = self[piece] = self.transducer.encode(piece.encode("utf-8"))
+        return ids
+
+
 class Encoder:
     """Encodes whole texts: split by the pattern, then each distinct piece once."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN):
-        self.transducer = Transducer(ranks)
         self.split = regex.compile(pattern).findall
-        self.pieces: dict[str, tuple[int, ...]] = {}
+        self.pieces = _Pieces(Transducer(ranks))
 
     def encode(self, text: str | None) -> list[int]:
         """Token ids of ``text``; none for null or an empty text."""
-        pieces = self.split(text or "")
         if len(self.pieces) > MAX_PIECES:
             self.pieces.clear()
-        known = self.pieces
-        for piece in set(pieces).difference(known):
-            known[piece] = self.transducer.encode(piece.encode("utf-8"))
-        return list(chain.from_iterable(map(known.__getitem__, pieces)))
+        return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text or ""))))
 
 
 class _Held(dict):
