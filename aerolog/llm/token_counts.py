@@ -50,11 +50,20 @@ class CountingTrie:
     def clear(self) -> None:
         self.next: dict[int, int] = {}
         self.best: list[tuple[float, int]] = [(0.0, 0)]
+        # Counts at the last nodes of the pre-tokens met so far.
+        self.counts: dict[str, int] = {}
 
-    def count(self, piece: bytes) -> int:
-        """Tokens of ``piece``, inserting the nodes that are new."""
+    def counts_of(self, pieces: set[str]) -> dict[str, int]:
+        """Tokens of at least these pre-tokens; new ones are inserted in sorted order, which
+        walks the trie depth first."""
         if len(self.best) > MAX_NODES:
             self.clear()
+        for piece in sorted(pieces.difference(self.counts)):
+            self.counts[piece] = self.count(piece.encode())
+        return self.counts
+
+    def count(self, piece: bytes) -> int:
+        """Tokens of ``piece``, inserting the nodes that are new."""
         node, path = 0, [0]
         for end, byte in enumerate(piece, 1):
             key = node * 256 + byte
@@ -89,8 +98,7 @@ def count_tokens(docs: DataFrame, scores: dict[bytes, float], text: str = "text"
                  keep: tuple[str, ...] = ("doc_id",), pattern: str = SPLIT_PATTERN) -> DataFrame:
     """``keep`` columns, ``n_pretokens`` and ``n_tokens`` of every whole text.
 
-    Each batch's distinct pre-tokens are counted once, in sorted order, which walks the trie
-    depth first. A null or empty text has none. Repeated rows stay; other columns aren't read.
+    Each distinct pre-token is counted once while its task's trie lasts. A null or empty text has none. Repeated rows stay; other columns aren't read.
     """
     shared = docs.sparkSession.sparkContext.broadcast(scores)
 
@@ -99,7 +107,7 @@ def count_tokens(docs: DataFrame, scores: dict[bytes, float], text: str = "text"
 
         def of_texts(texts):
             pieces = [split(t or "") for t in texts]
-            tokens = {p: trie.count(p.encode()) for p in sorted(set().union(*pieces))}
+            tokens = trie.counts_of(set().union(*pieces))
             return {"n_pretokens": list(map(len, pieces)),
                     "n_tokens": [sum(map(tokens.__getitem__, p)) for p in pieces]}
         return of_texts
