@@ -31,7 +31,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Sizes at which a task drops its caches and starts them anew, so that memory is bounded.
-MAX_STATES = 300_000
+MAX_STATES = 500_000
 MAX_PIECES = 500_000
 MAX_PAIRS = 500_000
 
@@ -68,11 +68,11 @@ class Transducer:
     def _clear(self) -> None:
         """Forget all states but the start.
 
-        A state is the last token written and the hypotheses: pairs of the tokens not yet
-        written and the trie node of the bytes after them. The newest hypothesis is at the
-        root, its tokens being what remains if the input ends here.
+        A state is the last token written and the hypotheses, two items for each: the tokens
+        not yet written and the trie node of the bytes after them. The newest hypothesis is at
+        the root, its tokens being what remains if the input ends here.
         """
-        start = (-1, (((), 0),))
+        start = (-1, ((), 0))
         self.states: list[tuple[int, tuple]] = [start]
         self.numbers: dict[tuple[int, tuple], int] = {start: 0}
         # (state * 256 + byte) -> the next state, and the tokens written if there are any.
@@ -141,7 +141,8 @@ class Transducer:
         """
         last, hypotheses = self.states[number]
         trie, alive, whole = self.trie.get, [], None
-        for tokens, node in hypotheses:
+        items = iter(hypotheses)
+        for tokens, node in zip(items, items, strict=True):
             found = trie(node * 256 + byte)
             if found is None:
                 continue
@@ -149,20 +150,20 @@ class Transducer:
             if token >= 0 and whole is None and self.fits(tokens[-1] if tokens else last, token):
                 whole = (*tokens, token)
             if node:
-                alive.append((tokens, node))
+                alive += (tokens, node)
         if whole is None:
             raise ValueError("the ranks lack a single byte or are no BPE merges")
-        alive.append((whole, 0))
+        alive += (whole, 0)
         # The oldest hypothesis has mostly nothing unwritten, and then nothing is shared.
-        shared = alive[0][0]
+        shared = alive[0]
         if shared:
-            for tokens, _ in alive:
+            for tokens in alive[2::2]:
                 while tokens[:len(shared)] != shared:
                     shared = shared[:-1]
         if shared:
             self.written[number * 256 + byte] = shared
             n, last = len(shared), shared[-1]
-            alive = [(tokens[n:], node) for tokens, node in alive]
+            alive[::2] = [tokens[n:] for tokens in alive[::2]]
         state = (last, tuple(alive))
         then = self.numbers.setdefault(state, len(self.states))
         if then == len(self.states):
@@ -184,7 +185,7 @@ class Transducer:
                 state = self.step(key >> 8, byte)
             if key in written:
                 out += written[key]
-        return out + self.states[state][1][-1][0]
+        return out + self.states[state][1][-2]
 
 
 class _Pieces(dict):
