@@ -37,6 +37,26 @@ def test_encoding_equals_the_library(ranks):
         assert "".join(decoder.feed([i]) for i in ids) + decoder.finish() == text
 
 
+def test_full_caches_start_anew_with_the_same_results(ranks, monkeypatch):
+    texts = [t or "" for t in TEXTS] + ["unforeseen wordlike lettering", "unforeseen wordings", TEXTS[3]]
+    scores = token_counts.zipf_scores(ranks)
+
+    def results():
+        encoder, trie = bpe.Encoder(ranks), token_counts.CountingTrie(scores)
+        counts = []
+        for text in texts:
+            pieces = encoder.split(text)
+            known = trie.counts_of(set(pieces))
+            counts.append([known[p] for p in pieces])
+        return [encoder.encode(t) for t in texts], counts
+
+    roomy = results()
+    for limit in ("MAX_STATES", "MAX_PIECES", "MAX_PAIRS"):
+        monkeypatch.setattr(bpe, limit, 3)
+    monkeypatch.setattr(token_counts, "MAX_NODES", 3)
+    assert results() == roomy
+
+
 def test_decoder_replaces_an_unfinished_character(ranks):
     decoder = bpe.Decoder(ranks)
     assert decoder.feed([ranks[b"\xc3"]]) == "" and decoder.finish() == "�"
