@@ -1,8 +1,8 @@
 """Finding and removing personal data, and the words that give it away.
 
 E-mail addresses, IP addresses, payment cards and phone numbers are found by pattern and
-checked by rule. Words around them can disclose them too: a name that occurs only where one
-address does is as good as the address. How much a word reveals of an entity is their
+checked by rule. Other words of a text can disclose them too: a name that occurs only where
+one address does is as good as the address. How much a word reveals of an entity is their
 pointwise mutual information over the corpus as a share of the entity's own information;
 words beyond a threshold are removed as well. All of it is DataFrame functions.
 """
@@ -25,13 +25,12 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone", "term")
 
 # A word discloses an entity if it gives at least this share of the entity's information, and
-# does so in at least so many different contexts. Copies of one context count once.
+# stands with it in at least so many texts.
 DISCLOSURE = 0.9
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 
-# Characters on each side of an entity that are looked at, and words taken from them.
-CONTEXT_CHARACTERS = 80
-CONTEXT_WORDS = 3
+# Words that can disclose, in lower case.
+WORD = r"\p{L}{3,}"
 
 SPAN = "struct<start: int, kind: int, end: int>"
 
@@ -98,41 +97,56 @@ def base_spans(text: Column) -> Column:
         _spans_of("card", CARD, "", whole), _spans_of("phone", PHONE, "+", whole)))
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
+
+
+def _texts_with_entities(rows: DataFrame, text: str) -> DataFrame:
+    """Each distinct text that holds entities: ``_row``, its ``entities``, distinct ``words``,
+    and the ``least`` and ``most`` hash of three words in a row, in which copies agree."""
+    entities = F.array_distinct(F.transform("_spans", lambda s: F.lower(F.substring(F.col(text), s["start"] + 1, s["end"] - s["start"]))))
+    held = (rows.where(F.size("_spans") > 0).select("_row", entities.alias("entities"), _words(F.col(text)).alias("all"))
+            .dropDuplicates(["_row"]))
+    after = lambda k: F.slice("all", F.lit(k + 1), F.size("all"))
+    threes = F.zip_with(F.zip_with("all", after(1), lambda a, b: F.xxhash64(a, b)), after(2), lambda a, b: F.xxhash64(a, b))
+    return saved(held.select("_row", "entities", F.array_distinct("all").alias("words"), threes.alias("threes"))
+                 .select("_row", "entities", "words", F.array_min("threes").alias("least"), F.array_max("threes").alias("most")),
+                 "texts-with-entities")
+
+
 def _disclosing_terms(rows: DataFrame, text: str) -> DataFrame:
-    """``_row`` and the words (``_terms``) that disclose an entity of that row's text."""
-    padded = F.concat(F.lit(" "), F.col(text), F.lit(" "))
-    left = F.substring(padded, F.greatest(F.lit(1), F.col("_s.start") + 2 - CONTEXT_CHARACTERS),
-                       F.least(F.col("_s.start") + 1, F.lit(CONTEXT_CHARACTERS)))
-    right = F.substring(padded, F.col("_s.end") + 2, F.lit(CONTEXT_CHARACTERS))
-    before = F.regexp_extract_all(F.lower(left), F.lit(r"(?<=\P{L})\p{L}{3,}"), F.lit(0))
-    after = F.regexp_extract_all(F.lower(right), F.lit(r"\p{L}{3,}(?=\P{L})"), F.lit(0))
-    near = F.concat(F.reverse(F.slice(F.reverse(before), 1, CONTEXT_WORDS)), F.slice(after, 1, CONTEXT_WORDS))
-    entity = F.substring(F.col(text), F.col("_s.start") + 1, F.col("_s.end") - F.col("_s.start"))
-    contexts = saved(
-        rows.where(F.size("_spans") > 0).select("_row", text, F.explode("_spans").alias("_s"))
-        .select("_row", F.lower(entity).alias("entity"), near.alias("near"))
-        .select("_row", "entity", F.xxhash64("near").alias("context"), F.explode(F.array_distinct("near")).alias("term")),
-        "entity-contexts")
-    pairs = (contexts.groupBy("entity", "term", "context").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("entity", "term").agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts"))
-             .where(F.col("contexts") >= LEAST_CONTEXTS))
-    # Words of all texts, counted in each task before the shuffle.
-    words = (rows.select(F.explode(F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{3,}"), F.lit(0))).alias("term"))
-             .groupBy("term").agg(F.count(F.lit(1)).alias("everywhere")))
-    entities = contexts.groupBy("entity").agg(F.count_distinct("_row").alias("holders"))
-    total = rows.count()
+    """``_row`` and the words (``_terms``) that disclose an entity of that row's text.
+
+    All counts are of distinct texts, not all of which may be copies of each other.
+    """
+    texts = _texts_with_entities(rows, text)
+    holders = texts.select("_row", F.explode("entities").alias("entity"))
+    differ = (F.min("least") < F.max("least")) & (F.min("most") < F.max("most"))
+    entities = saved(texts.select(F.explode("entities").alias("entity"), "least", "most").groupBy("entity")
+                     .agg(F.count(F.lit(1)).alias("holders"), differ.alias("again")), "entities")
+    again = holders.join(entities.where("again"), "entity").groupBy("_row").agg(F.collect_list("entity").alias("again"))
+    beside = (texts.join(again, "_row").select(F.explode("again").alias("entity"), "words", "least", "most")
+              .select("entity", F.explode("words").alias("term"), "least", "most").groupBy("entity", "term")
+              .agg(F.count(F.lit(1)).alias("together"), differ.alias("differ")).where(F.col("differ") & (F.col("together") >= LEAST_TEXTS)).drop("differ"))
+    pairs = saved(beside, "entity-words")
+    everywhere = (rows.select("_row", F.explode(F.array_distinct(_words(F.col(text)))).alias("term"))
+                  .join(pairs.select("term").distinct(), "term").distinct()
+                  .groupBy("term").agg(F.count(F.lit(1)).alias("everywhere")))
+    total = rows.select("_row").distinct().count()
     known = F.log(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holders")))
-    reveals = 1 + F.log(F.least(F.lit(1.0), F.col("together") / F.col("everywhere"))) / known
-    guilty = (pairs.join(words, "term").join(entities, "entity")
-              .where(reveals >= DISCLOSURE).select("entity", "term"))
-    return saved(contexts.join(guilty, ["entity", "term"]).groupBy("_row")
-                 .agg(F.collect_set("term").alias("_terms")), "disclosing-terms")
+    reveals = 1 + F.log(F.col("together") / F.col("everywhere")) / known
+    guilty = (pairs.join(everywhere, "term").join(entities, "entity").where(reveals >= DISCLOSURE)
+              .groupBy("entity").agg(F.collect_set("term").alias("terms")))
+    return saved(holders.join(guilty, "entity").groupBy("_row")
+                 .agg(F.array_distinct(F.flatten(F.collect_list("terms"))).alias("_terms")), "disclosing-terms")
 
 
-def _term_spans(text: Column, terms: Column) -> Column:
-    """Places of whole words that are in ``terms``."""
-    word = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join(terms, "|"), F.lit(r")(?!\p{L})"))
-    return F.when(F.size(terms) > 0, _places(text, word)).otherwise(F.array().cast(f"array<{SPAN}>"))
+def _term_spans(text: Column, terms: Column, known: Column) -> Column:
+    """Places of whole words that are in ``terms``, but for those within ``known`` spans."""
+    word = F.concat(F.lit(r"(?iu)(?:(?<!\p{L})(?=\p{L})|(?<![0-9])(?=[0-9]))(?:"), F.array_join(terms, "|"),
+                    F.lit(r")(?:(?<=\p{L})(?!\p{L})|(?<=[0-9])(?![0-9]))"))
+    return F.filter(_places(text, word), lambda term: ~F.exists(
+        known, lambda span: (span["start"] <= term["start"]) & (term["end"] <= span["end"])))
 
 
 def _places(text: Column, pattern: Column) -> Column:
@@ -158,7 +172,7 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     rows = docs.withColumns({"_row": F.xxhash64(F.col(text)), "_spans": base_spans(F.col(text))})
     terms = _disclosing_terms(rows, text)
     found = rows.join(terms, "_row", "left")
-    extra = F.when(F.col("_terms").isNotNull(), _term_spans(F.col(text), F.col("_terms")))
+    extra = F.when(F.col("_terms").isNotNull(), _term_spans(F.col(text), F.col("_terms"), F.col("_spans")))
     both = F.array_sort(F.concat("_spans", F.coalesce(extra, F.array().cast(f"array<{SPAN}>"))))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_spans").alias("base_spans"), both.alias("spans"))
 

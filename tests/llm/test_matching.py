@@ -13,8 +13,8 @@ from aerolog.llm.components import components
 from pyspark.sql import functions as F
 
 
-def _text(dice, n):
-    return " ".join("".join(dice.choices("abcdefgh", k=4)) for _ in range(n))
+def _text(dice, n, letters=4):
+    return " ".join("".join(dice.choices("abcdefgh", k=letters)) for _ in range(n))
 
 
 def test_components(spark):
@@ -100,6 +100,22 @@ def test_words_that_disclose_an_address_are_removed(spark):
     assert all(("[TERM] [EMAIL]" in r.t) == (r.doc_id < 5) for r in found)
 
 
+def _without_personal_data(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(docs).select(
+        "doc_id", personal_data.redacted(F.col("text"), F.col("spans")).alias("t")).collect()
+    return {r.doc_id: r.t for r in found}
+
+
+def test_words_far_from_an_address_and_repeated_ones_disclose_it(spark):
+    # Made-up name and address.
+    dice = random.Random(12)
+    rows = [(i, f"Quillon {_text(dice, 30, 9)} q@mail.example {_text(dice, 5, 9)} Quillon, Quillon") for i in range(3)]
+    rows += [(i, _text(dice, 30, 9)) for i in range(3, 300)]
+    found = _without_personal_data(spark, rows)
+    assert all(found[i].count("[TERM]") == 3 and "Quillon" not in found[i] for i in range(3))
+
+
 def test_neighbours(spark):
     random_numbers = np.random.default_rng(1)
     vectors = random_numbers.normal(size=(400, 8)).round(3)
