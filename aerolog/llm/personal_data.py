@@ -24,13 +24,11 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 
 KINDS = ("email", "ip", "card", "phone", "term")
 
-# A word discloses an entity if it gives at least this share of the entity's information, and
-# stands with it in at least so many texts.
+# A word discloses an entity if it gives at least this share of the entity's information.
 DISCLOSURE = 0.9
-LEAST_TEXTS = 3
 
-# Words that can disclose, in lower case.
-WORD = r"\p{L}{3,}"
+# Words that can disclose, in lower case: runs of letters, and numbers such as a card's last digits.
+WORD = r"\p{L}{3,}|[0-9]{4,}"
 
 SPAN = "struct<start: int, kind: int, end: int>"
 
@@ -101,6 +99,11 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(WORD), F.lit(0))
 
 
+def _own_parts(entity: Column) -> Column:
+    """Words that are part of an entity: names in an address, the last four digits of a number."""
+    return F.concat(_words(entity), F.array(F.right(_digits(entity), F.lit(4))))
+
+
 def _texts_with_entities(rows: DataFrame, text: str) -> DataFrame:
     """Each distinct text that holds entities: ``_row``, its ``entities``, distinct ``words``,
     and the ``least`` and ``most`` hash of three words in a row, in which copies agree."""
@@ -117,7 +120,9 @@ def _texts_with_entities(rows: DataFrame, text: str) -> DataFrame:
 def _disclosing_terms(rows: DataFrame, text: str) -> DataFrame:
     """``_row`` and the words (``_terms``) that disclose an entity of that row's text.
 
-    All counts are of distinct texts, not all of which may be copies of each other.
+    All counts are of distinct texts. Any word that only one text holds would disclose what
+    else is in it, so one text is evidence only for words that are part of the entity. Other
+    words must stand with it in two texts that are no copies of each other.
     """
     texts = _texts_with_entities(rows, text)
     holders = texts.select("_row", F.explode("entities").alias("entity"))
@@ -127,8 +132,11 @@ def _disclosing_terms(rows: DataFrame, text: str) -> DataFrame:
     again = holders.join(entities.where("again"), "entity").groupBy("_row").agg(F.collect_list("entity").alias("again"))
     beside = (texts.join(again, "_row").select(F.explode("again").alias("entity"), "words", "least", "most")
               .select("entity", F.explode("words").alias("term"), "least", "most").groupBy("entity", "term")
-              .agg(F.count(F.lit(1)).alias("together"), differ.alias("differ")).where(F.col("differ") & (F.col("together") >= LEAST_TEXTS)).drop("differ"))
-    pairs = saved(beside, "entity-words")
+              .agg(F.count(F.lit(1)).alias("together"), differ.alias("differ")).where("differ").drop("differ"))
+    own = (texts.select(F.explode("entities").alias("entity"), "words")
+           .select("entity", F.explode(F.array_intersect("words", _own_parts(F.col("entity")))).alias("term"))
+           .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")))
+    pairs = saved(beside.union(own).distinct(), "entity-words")
     everywhere = (rows.select("_row", F.explode(F.array_distinct(_words(F.col(text)))).alias("term"))
                   .join(pairs.select("term").distinct(), "term").distinct()
                   .groupBy("term").agg(F.count(F.lit(1)).alias("everywhere")))

@@ -116,6 +116,20 @@ def test_words_far_from_an_address_and_repeated_ones_disclose_it(spark):
     assert all(found[i].count("[TERM]") == 3 and "Quillon" not in found[i] for i in range(3))
 
 
+def test_entities_seen_once_or_twice_are_disclosed(spark):
+    # Made-up names, addresses and numbers.
+    dice = random.Random(11)
+    rows = [(1, f"Quillon {_text(dice, 20, 9)} j.quillon@mail.example"), (2, f"{_text(dice, 9, 9)} 4111111111111111 {_text(dice, 9, 9)} x1111"),
+            (3, f"Zorvane {_text(dice, 20, 9)} 10.1.2.3"), (4, f"10.1.2.3 {_text(dice, 20, 9)} Zorvane")]
+    copied = _text(dice, 60, 9)
+    rows += [(5, f"{copied} 10.7.7.7"), (6, f"{copied} 10.7.7.7 end")]
+    rows += [(i, _text(dice, 30, 9)) for i in range(10, 300)]
+    found = _without_personal_data(spark, rows)
+    assert found[1].startswith("[TERM] ") and found[1].endswith(" [EMAIL]") and found[2].endswith(" x[TERM]")
+    assert found[3].startswith("[TERM] ") and found[4].endswith(" [TERM]")
+    assert sum(t.count("[TERM]") for t in found.values()) == 4 and found[5] == f"{copied} [IP]"
+
+
 def test_neighbours(spark):
     random_numbers = np.random.default_rng(1)
     vectors = random_numbers.normal(size=(400, 8)).round(3)
