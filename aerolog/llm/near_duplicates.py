@@ -15,6 +15,7 @@ compared with all other members on full sets, in blocks, so no link is lost.
 from __future__ import annotations
 
 import hashlib
+import math
 
 import numpy as np
 import pandas as pd
@@ -26,14 +27,15 @@ from aerolog.llm.texts import map_texts, saved
 from aerolog.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-SIMILAR_PERCENT = 85
+
+# Least percentage of shared shingles that links two texts, unless another is asked for.
+SIMILAR_PERCENT = 80
 
 # Values in a sketch.
 RETAINED = 32
 
-# The least estimate that is verified. Of 32 values, pairs at the threshold share fewer than
-# 17 less than once in 200,000 times.
-LEAST_ESTIMATE = 17 / 32
+# How often a pair at the threshold may share too few values to be verified.
+MISSED = 1 / 200_000
 
 # Lists up to this length have all their pairs compared.
 SHORT_LIST = 16
@@ -44,6 +46,17 @@ BLOCK = 256
 MAX_WORDS = 500_000
 
 
+def least_estimate(similar: int) -> float:
+    """The least estimate that is verified: pairs that share ``similar`` percent of their
+    shingles fall below it less often than ``MISSED``."""
+    chance, shared = similar / 100, 0
+    below = (1 - chance) ** RETAINED
+    while below < MISSED:
+        shared += 1
+        below += math.comb(RETAINED, shared) * chance ** shared * (1 - chance) ** (RETAINED - shared)
+    return shared / RETAINED
+
+
 class Shingler:
     """Distinct shingles of texts as sorted 64-bit hashes."""
 
@@ -85,7 +98,7 @@ def sketches(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
     return map_texts(docs, make, "n long, class long, sketch array<long>", text, keep)
 
 
-def _rarest(classes: DataFrame) -> DataFrame:
+def _rarest(classes: DataFrame, similar: int) -> DataFrame:
     """Per node its size ``n``, the ``shared`` values of its sketch, those of them that are
     ``listed``, and its ``weight``: how many nodes hold its values, all values added up."""
     values = classes.select("node", "n", F.size("sketch").alias("kept"), F.explode("sketch").alias("value"))
@@ -93,22 +106,22 @@ def _rarest(classes: DataFrame) -> DataFrame:
     nodes = values.join(holders, "value").groupBy("node", "n", "kept").agg(
         F.array_sort(F.collect_list(F.struct("holders", "value"))).alias("by_rarity"), F.sum("holders").alias("weight"))
     # Values that nobody else holds are the rarest, and take their places in the prefix.
-    listed = F.col("kept") - F.ceil(F.col("kept") * LEAST_ESTIMATE) + 1 - (F.col("kept") - F.size("by_rarity"))
+    listed = F.col("kept") - F.ceil(F.col("kept") * least_estimate(similar)) + 1 - (F.col("kept") - F.size("by_rarity"))
     return nodes.select("node", "n", "weight", F.col("by_rarity.value").alias("shared"),
                         F.slice("by_rarity.value", F.lit(1), F.greatest(listed, F.lit(0)).cast("int")).alias("listed"))
 
 
-def _sizes_fit(a: Column, b: Column) -> Column:
+def _sizes_fit(a: Column, b: Column, similar: int) -> Column:
     """Whether sets of these sizes can be similar enough at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * SIMILAR_PERCENT
+    return F.least(a, b) * 100 >= F.greatest(a, b) * similar
 
 
-def _short_list_pairs(lists: DataFrame) -> DataFrame:
+def _short_list_pairs(lists: DataFrame, similar: int) -> DataFrame:
     """All pairs ``a, b`` within short lists whose sizes fit."""
     return (lists.where(F.col("length").between(2, SHORT_LIST)).groupBy("value")
             .agg(F.collect_list(F.struct("node", "n")).alias("nodes"))
             .select("nodes", F.explode("nodes").alias("a"))
-            .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & _sizes_fit(b["n"], F.col("a.n")))).alias("b"))
+            .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & _sizes_fit(b["n"], F.col("a.n"), similar))).alias("b"))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
@@ -145,7 +158,7 @@ def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, text: str,
                  .where("is = class").dropDuplicates(["node"]).select("node", "set"), "full-sets")
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
+def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str, similar: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough."""
     side = lambda name: classes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
                                        F.col("sketch").alias(f"sketch_{name}"))
@@ -153,15 +166,15 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, i
     shared = F.size(F.array_intersect(F.array_intersect("sketch_a", "sketch_b"), union))
     near = saved(
         pairs.join(side("a"), "a").join(side("b"), "b")
-        .where(shared >= F.size(union) * LEAST_ESTIMATE).select("a", "b", "n_a", "n_b"), "near-pairs")
+        .where(shared >= F.size(union) * least_estimate(similar)).select("a", "b", "n_a", "n_b"), "near-pairs")
     sets = _full_sets(near.select(F.col("a").alias("node")).union(near.select("b")), classes, docs, text, id_col)
     both = (near.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
     common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * SIMILAR_PERCENT).select("a", "b")
+    return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * similar).select("a", "b")
 
 
-def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
+def _links_in_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
     """Links between the ``asking`` rows of a block and the others, as many as join components."""
     asking, others = block[block["asking"]], block[~block["asking"]]
     found, joined = [], {}
@@ -182,7 +195,7 @@ def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
             held = end - start
             places = np.repeat(end - np.cumsum(held), held) + np.arange(held.sum())
             common = np.bincount(owners[places], minlength=len(asking))
-            similar = common * 100 >= (sizes + len(its) - common) * SIMILAR_PERCENT
+            similar = common * 100 >= (sizes + len(its) - common) * percent
             for k in np.flatnonzero(similar & (components_of != component)):
                 one, other = root(components_of[k]), root(component)
                 if one != other:
@@ -191,7 +204,8 @@ def _links_in_block(block: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"])
 
 
-def _remaining_links(long: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
+def _remaining_links(long: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str,
+                     similar: int) -> DataFrame:
     """Links within long lists that join different components of ``groups``.
 
     Of two such members at least one is outside the typical node's component. Those ask all
@@ -214,12 +228,14 @@ def _remaining_links(long: DataFrame, groups: DataFrame, classes: DataFrame, doc
                             every("n_asking").alias("i"), dealt("n_others").alias("j"))
     kind = dict(classes.dtypes)["node"]
     return (asking.union(others).join(sets, "node").groupBy("typical", "i", "j")
-            .applyInPandas(_links_in_block, f"a {kind}, b {kind}"))
+            .applyInPandas(lambda block: _links_in_block(block, similar), f"a {kind}, b {kind}"))
 
 
-def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id") -> DataFrame:
+def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
+                    similar: int = SIMILAR_PERCENT) -> DataFrame:
     """For every row its id, ``n_shingles`` and ``component_id``, the smallest id reachable
-    over links of similar texts, its own included.
+    over links of similar texts, its own included. Texts are similar if they share ``similar``
+    percent of their shingles.
 
     Texts that are null, empty or without words are linked with nothing, and so are rows
     without an id. Repeated rows stay repeated, in one component.
@@ -227,15 +243,15 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
     every = saved(sketches(docs, text, (id_col,)).withColumnRenamed(id_col, "id"), "sketches")
     classes = saved(every.where("n > 0 and id is not null").groupBy("class").agg(
         F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
-    nodes = saved(_rarest(classes), "nodes")
+    nodes = saved(_rarest(classes, similar), "nodes")
     listed = nodes.select("node", "n", F.explode("listed").alias("value"))
     lists = listed.join(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "value")
     long = saved(_long_lists(lists, nodes), "long-lists")
-    with_typical = long.where((F.col("node") != F.col("typical")) & _sizes_fit(F.col("n"), F.col("typical_n"))).select(
+    with_typical = long.where((F.col("node") != F.col("typical")) & _sizes_fit(F.col("n"), F.col("typical_n"), similar)).select(
         F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b"))
-    links = _similar(_short_list_pairs(lists).union(with_typical).distinct(), classes, docs, text, id_col)
+    links = _similar(_short_list_pairs(lists, similar).union(with_typical).distinct(), classes, docs, text, id_col, similar)
     groups = components(links)
-    more = saved(_remaining_links(long, groups, classes, docs, text, id_col), "remaining-links")
+    more = saved(_remaining_links(long, groups, classes, docs, text, id_col, similar), "remaining-links")
     if not more.isEmpty():
         groups = components(more.union(groups))
     placed = every.join(classes.select("class", "node"), "class", "left").join(groups, "node", "left")
@@ -246,6 +262,6 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id")
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The near-duplicate group of every document; one document of each group is ``kept``."""
-    found = near_duplicates(read_table(spark, sf_dir, "documents"))
+    """The near-duplicate group of every document, at 85% shared shingles; one document of each group is ``kept``."""
+    found = near_duplicates(read_table(spark, sf_dir, "documents"), similar=85)
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from aerolog.llm import decontamination, near_duplicates, nearest, personal_data
@@ -23,7 +24,8 @@ def test_components(spark):
     assert found == {i: 1 for i in range(1, 31)} | {40: 40, 50: 40}
 
 
-def test_near_duplicates_equal_brute_force(spark, monkeypatch):
+@pytest.mark.parametrize("similar", [80, 85])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, similar):
     monkeypatch.setattr(near_duplicates, "BLOCK", 20)
     dice = random.Random(2)
     rows = [(0, None), (1, ""), (2, "two words"), (3, "TWO  words"), (4, "one")]
@@ -36,6 +38,8 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
     far = base.split()  # two that are similar to each other, but not to the long list's typical member
     far[10:110:20] = ["far"] * 5
     rows += [(90, " ".join(far)), (91, " ".join(far[:-1] + ["end"]))]
+    between = _text(dice, 100).split()  # 86 of 106 shingles are shared: similar at 80%, not at 85%
+    rows += [(95, " ".join(between)), (96, " ".join(between[:30] + ["other"] + between[31:70] + ["other"] + between[71:]))]
     rows += [(i, _text(dice, 40)) for i in range(60, 80)] + [rows[-1], (None, base)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     sets = {}
@@ -48,10 +52,10 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch):
         changed = False
         for a in parent:
             for b in parent:
-                if parent[b] < parent[a] and sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]):
+                if parent[b] < parent[a] and sets[a] and 100 * len(sets[a] & sets[b]) >= similar * len(sets[a] | sets[b]):
                     parent[a], changed = parent[b], True
-    assert parent[90] == parent[91] == 90
-    found = near_duplicates.near_duplicates(docs).collect()
+    assert parent[90] == parent[91] == 90 and parent[96] == (95 if similar == 80 else 96)
+    found = near_duplicates.near_duplicates(docs, similar=similar).collect()
     assert len(found) == len(rows)
     assert {r.doc_id: r.component_id for r in found if r.doc_id is not None} == parent
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
