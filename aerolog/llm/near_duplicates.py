@@ -84,18 +84,18 @@ class Shingler:
 
 
 def sketches(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
-    """``keep`` columns, the set's size ``n``, a hash ``class`` of the set, and its sketch."""
+    """``keep`` columns, the set's size ``n``, its hash ``node``, and its sketch."""
     def make():
         shingler = Shingler()
 
         def of_texts(texts):
             sets = [shingler.shingles(t) for t in texts]
             digests = [hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets]
-            return {"n": list(map(len, sets)), "class": [int.from_bytes(d, "little", signed=True) for d in digests],
+            return {"n": list(map(len, sets)), "node": [int.from_bytes(d, "little", signed=True) for d in digests],
                     "sketch": [s[:RETAINED] for s in sets]}
         return of_texts
 
-    return map_texts(docs, make, "n long, class long, sketch array<long>", text, keep)
+    return map_texts(docs, make, "n long, node long, sketch array<long>", text, keep)
 
 
 def _rarest(classes: DataFrame, similar: int) -> DataFrame:
@@ -141,8 +141,8 @@ def _long_lists(lists: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
     """``node`` and its whole ``set`` of shingles, for the distinct ``nodes``."""
-    wanted = saved(nodes.distinct().join(classes.select("node", "class"), "node"), "wanted")
-    texts = docs.select(F.col(id_col).alias("node"), F.col(text).alias("text")).join(wanted, "node")
+    wanted = saved(nodes.distinct().join(classes.select("node", "id"), "node"), "wanted")
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(wanted, "id")
 
     def make():
         shingler = Shingler()
@@ -153,9 +153,9 @@ def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, text: str,
             return {"is": [int.from_bytes(d, "little", signed=True) for d in digests], "set": sets}
         return of_texts
 
-    # An id may stand on several rows; only the row that has the class's set counts.
-    return saved(map_texts(texts, make, "is long, set array<long>", "text", ("node", "class"))
-                 .where("is = class").dropDuplicates(["node"]).select("node", "set"), "full-sets")
+    # An id may stand on several rows; only a row that has the class's set counts.
+    return saved(map_texts(texts, make, "is long, set array<long>", "text", ("node",))
+                 .where("is = node").dropDuplicates(["node"]).select("node", "set"), "full-sets")
 
 
 def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str, similar: int) -> DataFrame:
@@ -226,23 +226,23 @@ def _remaining_links(long: DataFrame, groups: DataFrame, classes: DataFrame, doc
                                              dealt("n_asking").alias("i"), every("n_others").alias("j"))
     others = members.select("typical", "node", "component", F.lit(False).alias("asking"),
                             every("n_asking").alias("i"), dealt("n_others").alias("j"))
-    kind = dict(classes.dtypes)["node"]
     return (asking.union(others).join(sets, "node").groupBy("typical", "i", "j")
-            .applyInPandas(lambda block: _links_in_block(block, similar), f"a {kind}, b {kind}"))
+            .applyInPandas(lambda block: _links_in_block(block, similar), "a long, b long"))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
-                    similar: int = SIMILAR_PERCENT) -> DataFrame:
-    """For every row its id, ``n_shingles`` and ``component_id``, the smallest id reachable
-    over links of similar texts, its own included. Texts are similar if they share ``similar``
-    percent of their shingles.
-
-    Texts that are null, empty or without words are linked with nothing, and so are rows
-    without an id. Repeated rows stay repeated, in one component.
+                    similar: int = SIMILAR_PERCENT, keep: tuple[str, ...] = ()) -> DataFrame:
+    """For every row its id, the ``keep`` columns, ``n_shingles``, its ``group``, and
+    ``component_id``, the group's smallest id.
+
+    A group is all that is reachable over links of similar texts. Texts are similar if they
+    share ``similar`` percent of their shingles. Texts that are null, empty or without words
+    are linked with nothing, and so are rows without an id; their group is null. Repeated
+    rows stay repeated, in one group. Different texts under one id can be in different groups.
     """
-    every = saved(sketches(docs, text, (id_col,)).withColumnRenamed(id_col, "id"), "sketches")
-    classes = saved(every.where("n > 0 and id is not null").groupBy("class").agg(
-        F.min("id").alias("node"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
+    every = saved(sketches(docs, text, (id_col, *keep)).withColumnRenamed(id_col, "id"), "sketches")
+    classes = saved(every.where("n > 0 and id is not null").groupBy("node").agg(
+        F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
     nodes = saved(_rarest(classes, similar), "nodes")
     listed = nodes.select("node", "n", F.explode("listed").alias("value"))
     lists = listed.join(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "value")
@@ -254,14 +254,18 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     more = saved(_remaining_links(long, groups, classes, docs, text, id_col, similar), "remaining-links")
     if not more.isEmpty():
         groups = components(more.union(groups))
-    placed = every.join(classes.select("class", "node"), "class", "left").join(groups, "node", "left")
+    groups = saved(groups, "groups")
+    least = groups.join(classes.select("node", "id"), "node").groupBy("component").agg(F.min("id").alias("least"))
+    placed = (every.join(classes.select("node", F.col("id").alias("own")), "node", "left")
+              .join(groups.join(least, "component"), "node", "left"))
+    linked = (F.col("n") > 0) & F.col("id").isNotNull()
     return placed.select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"),
-        F.when((F.col("n") == 0) | F.col("id").isNull(), F.col("id"))
-        .otherwise(F.coalesce("component", "node")).alias("component_id"))
+        F.col("id").alias(id_col), *keep, F.col("n").alias("n_shingles"),
+        F.when(linked, F.coalesce("component", "node")).alias("group"),
+        F.when(linked, F.coalesce("least", "own")).otherwise(F.col("id")).alias("component_id"))
 
 
 def document_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The near-duplicate group of every document, at 85% shared shingles; one document of each group is ``kept``."""
-    found = near_duplicates(read_table(spark, sf_dir, "documents"), similar=85)
+    found = near_duplicates(read_table(spark, sf_dir, "documents"), similar=85).drop("group")
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))

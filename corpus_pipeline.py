@@ -30,12 +30,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near duplicates.
 
-    Rows that repeat an id and its text count once; rows without an id are kept.
+    Rows that repeat an id and its text count once; different texts under one id are
+    different documents. Rows without an id are kept.
     """
-    found = saved(near_duplicates.near_duplicates(docs.select("doc_id", "text")), "groups")
-    others = saved(found.where("doc_id <> component_id").select("doc_id").distinct(), "removed")
+    marked = docs.select(*COLUMNS, F.xxhash64("text").alias("mark"))
+    found = saved(near_duplicates.near_duplicates(marked, keep=("mark",)), "groups")
+    this = F.struct("doc_id", "mark")
+    first = found.where("group is not null").groupBy("group").agg(F.min(this).alias("first"), F.max(this).alias("last"))
+    others = saved(found.join(first.where("first <> last"), "group").where(this != F.col("first"))
+                   .select("doc_id", "mark").distinct(), "removed")
     twice = saved(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = docs.select(*COLUMNS).join(others, "doc_id", "left_anti")
+    kept = marked.join(others, ["doc_id", "mark"], "left_anti").select(*COLUMNS)
     return kept.join(twice, "doc_id", "left_anti").unionByName(
         kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*COLUMNS)
 

@@ -61,6 +61,15 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, similar):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_different_documents(spark):
+    dice = random.Random(3)
+    base, alone = _text(dice, 60), _text(dice, 60)
+    rows = [(1, base), (2, base + " end"), (2, alone), (3, base + " end of it"), (4, alone + " end"), (4, _text(dice, 60))]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.text) for r in kept) == sorted([rows[0], rows[2], rows[5]])
+
+
 def test_benchmark_overlaps(spark, monkeypatch):
     dice = random.Random(4)
     item = _text(dice, 14)
