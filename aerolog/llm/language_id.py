@@ -20,8 +20,9 @@ from aerolog.sources.tables import read_table
 
 DIMENSIONS = 1024
 
-# Documents that prototypes are fitted on, at most about; every document is classified.
-TRAINING_DOCUMENTS = 20_000
+# Documents of each language that its prototype is fitted on, at most about; every document is
+# classified.
+TRAINING_DOCUMENTS = 5_000
 
 UNDETERMINED = "und"
 
@@ -76,13 +77,14 @@ def fit_prototypes(docs: DataFrame, text: str = "text", lang: str = "lang", id_c
                    at_most: int = TRAINING_DOCUMENTS) -> dict[str, np.ndarray]:
     """A unit prototype for each language of ``docs``, less what all languages share.
 
-    Rows without text or language teach nothing. Of more than ``at_most`` rows, a share
-    chosen by a hash of the id is used. The bundles are summed by Spark; only one vector
+    Rows without text or language teach nothing. Of a language with more than
+    ``at_most`` rows, a share chosen by a hash of the id is used; others are used whole. The bundles are summed by Spark; only one vector
     for each language reaches the driver.
     """
     usable = docs.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    share = min(1.0, at_most / max(1, docs.where(F.col(lang).isNotNull()).count()))
-    chosen = usable.where(F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = usable.groupBy(lang).agg(F.count(F.lit(1)).alias("_rows"))
+    spread = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1_000_000))
+    chosen = usable.join(F.broadcast(rows), lang).where(spread * F.col("_rows") < at_most * 1_000_000)
 
     def make():
         return lambda texts: {"vector": text_vectors(texts).tolist()}

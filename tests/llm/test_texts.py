@@ -97,6 +97,12 @@ def test_languages(spark):
     assert language_id.identify_language(docs, {}).where("lang_pred <> 'und'").count() == 0
 
 
+def test_a_rare_language_is_learned_beside_a_common_one(spark):
+    rows = [(i, "the of and thing with there", "en") for i in range(3000)] + [(i, "der und über schön nicht", "de") for i in range(3000, 3003)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(language_id.fit_prototypes(docs, at_most=20)) == ["de", "en"]
+
+
 @pytest.mark.parametrize("total", [1, 2, 17, 1000])
 def test_permutation(spark, total):
     places = [r[0] for r in spark.range(total).select(sharding.permuted(F.col("id"), total)).collect()]
