@@ -19,9 +19,12 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sets each document's language to the one found; documents in none are dropped.
 
-    Null and empty texts and texts without letters are in no language.
+    Null and empty texts and texts without letters are in no language. If no document names
+    its language, none can be learned; all others are then kept, with a null language.
     """
     prototypes = language_id.fit_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(None).cast("string")).select(*COLUMNS)
     found = language_id.identify_language(docs, prototypes, keep=COLUMNS)
     return (found.where(F.col("lang_pred") != language_id.UNDETERMINED)
             .select("doc_id", "text", F.col("lang_pred").alias("lang"), "source", "n_chars"))

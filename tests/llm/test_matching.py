@@ -163,6 +163,13 @@ def test_neighbours(spark):
     assert nearest.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_documents_without_any_known_language_are_kept(spark):
+    rows = [(1, "some words", None), (2, None, None), (3, "12 !?", None), (4, "été", None)]
+    docs = spark.createDataFrame([(*r, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").collect()
+    assert sorted((r.doc_id, r.lang) for r in kept) == [(1, None), (4, None)]
+
+
 def test_pipeline_keeps_clean_documents(spark, scratch):
     dice = random.Random(9)
     leak = _text(dice, 12)
