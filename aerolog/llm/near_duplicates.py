@@ -14,15 +14,13 @@ compared with all other members on full sets, in blocks, so no link is lost.
 
 from __future__ import annotations
 
-import hashlib
 import math
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.components import components
+from aerolog.llm.shingle_sets import Shingler, full_sets, node_of, remaining_links, similar_pairs, sizes_fit
 from aerolog.llm.texts import map_texts, saved
 from aerolog.sources.tables import read_table
 
@@ -40,11 +38,6 @@ MISSED = 1 / 200_000
 # Lists up to this length have all their pairs compared.
 SHORT_LIST = 16
 
-# Members of a long list on either side of a block.
-BLOCK = 256
-
-MAX_WORDS = 500_000
-
 
 def least_estimate(similar: int) -> float:
     """The least estimate that is verified: pairs that share ``similar`` percent of their
@@ -57,42 +50,14 @@ def least_estimate(similar: int) -> float:
     return shared / RETAINED
 
 
-class Shingler:
-    """Distinct shingles of texts as sorted 64-bit hashes."""
-
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
-
-    def shingles(self, text: str | None) -> np.ndarray:
-        """The whole text's set: A-Z in lower case, words split at ASCII white space. Fewer
-        words than a shingle's are one shingle; no words give an empty set."""
-        words = (text or "").encode("utf-8").lower().split()
-        if len(self.known) > MAX_WORDS:
-            self.known.clear()
-        known = self.known
-        for word in set(words).difference(known):
-            known[word] = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
-        numbers = np.array([known[w] for w in words], np.uint64)
-        size = min(SHINGLE_WORDS, len(words))
-        if not size:
-            return numbers
-        mixed = np.full(len(words) - size + 1, size, np.uint64)
-        for k in range(size):
-            mixed = (mixed ^ numbers[k:len(words) - size + 1 + k]) * np.uint64(0x9E3779B97F4A7C15)
-            mixed ^= mixed >> np.uint64(29)
-        return np.unique((mixed * np.uint64(0xBF58476D1CE4E5B9)).view(np.int64))
-
-
 def sketches(docs: DataFrame, text: str, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns, the set's size ``n``, its hash ``node``, and its sketch."""
     def make():
-        shingler = Shingler()
+        shingler = Shingler(SHINGLE_WORDS)
 
         def of_texts(texts):
             sets = [shingler.shingles(t) for t in texts]
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets]
-            return {"n": list(map(len, sets)), "node": [int.from_bytes(d, "little", signed=True) for d in digests],
-                    "sketch": [s[:RETAINED] for s in sets]}
+            return {"n": list(map(len, sets)), "node": list(map(node_of, sets)), "sketch": [s[:RETAINED] for s in sets]}
         return of_texts
 
     return map_texts(docs, make, "n long, node long, sketch array<long>", text, keep)
@@ -111,17 +76,12 @@ def _rarest(classes: DataFrame, similar: int) -> DataFrame:
                         F.slice("by_rarity.value", F.lit(1), F.greatest(listed, F.lit(0)).cast("int")).alias("listed"))
 
 
-def _sizes_fit(a: Column, b: Column, similar: int) -> Column:
-    """Whether sets of these sizes can be similar enough at all."""
-    return F.least(a, b) * 100 >= F.greatest(a, b) * similar
-
-
 def _short_list_pairs(lists: DataFrame, similar: int) -> DataFrame:
     """All pairs ``a, b`` within short lists whose sizes fit."""
     return (lists.where(F.col("length").between(2, SHORT_LIST)).groupBy("value")
             .agg(F.collect_list(F.struct("node", "n")).alias("nodes"))
             .select("nodes", F.explode("nodes").alias("a"))
-            .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & _sizes_fit(b["n"], F.col("a.n"), similar))).alias("b"))
+            .select("a", F.explode(F.filter("nodes", lambda b: (b["node"] > F.col("a.node")) & sizes_fit(b["n"], F.col("a.n"), similar))).alias("b"))
             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
 
 
@@ -139,25 +99,6 @@ def _long_lists(lists: DataFrame, nodes: DataFrame) -> DataFrame:
         F.col("most.node").alias("typical"), F.col("most.n").alias("typical_n"), "node", "n").distinct()
 
 
-def _full_sets(nodes: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str) -> DataFrame:
-    """``node`` and its whole ``set`` of shingles, for the distinct ``nodes``."""
-    wanted = saved(nodes.distinct().join(classes.select("node", "id"), "node"), "wanted")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(wanted, "id")
-
-    def make():
-        shingler = Shingler()
-
-        def of_texts(texts):
-            sets = [shingler.shingles(t) for t in texts]
-            digests = [hashlib.blake2b(s.tobytes(), digest_size=8).digest() for s in sets]
-            return {"is": [int.from_bytes(d, "little", signed=True) for d in digests], "set": sets}
-        return of_texts
-
-    # An id may stand on several rows; only a row that has the class's set counts.
-    return saved(map_texts(texts, make, "is long, set array<long>", "text", ("node",))
-                 .where("is = node").dropDuplicates(["node"]).select("node", "set"), "full-sets")
-
-
 def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str, similar: int) -> DataFrame:
     """The ``pairs`` whose full sets are similar enough."""
     side = lambda name: classes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"),
@@ -167,67 +108,8 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, i
     near = saved(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(shared >= F.size(union) * least_estimate(similar)).select("a", "b", "n_a", "n_b"), "near-pairs")
-    sets = _full_sets(near.select(F.col("a").alias("node")).union(near.select("b")), classes, docs, text, id_col)
-    both = (near.join(sets.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a")
-            .join(sets.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"))
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(common * 100 >= (F.col("n_a") + F.col("n_b") - common) * similar).select("a", "b")
-
-
-def _links_in_block(block: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links between the ``asking`` rows of a block and the others, as many as join components."""
-    asking, others = block[block["asking"]], block[~block["asking"]]
-    found, joined = [], {}
-
-    def root(component):
-        while component in joined:
-            component = joined[component]
-        return component
-
-    if len(asking) and len(others):
-        sizes = asking["set"].map(len).to_numpy()
-        values = np.concatenate(asking["set"].to_list())
-        order = np.argsort(values, kind="stable")
-        values, owners = values[order], np.repeat(np.arange(len(asking)), sizes)[order]
-        nodes, components_of = asking["node"].to_list(), asking["component"].to_numpy()
-        for node, component, its in zip(others["node"], others["component"], others["set"]):
-            start, end = np.searchsorted(values, its, "left"), np.searchsorted(values, its, "right")
-            held = end - start
-            places = np.repeat(end - np.cumsum(held), held) + np.arange(held.sum())
-            common = np.bincount(owners[places], minlength=len(asking))
-            similar = common * 100 >= (sizes + len(its) - common) * percent
-            for k in np.flatnonzero(similar & (components_of != component)):
-                one, other = root(components_of[k]), root(component)
-                if one != other:
-                    joined[one] = other
-                    found.append((nodes[k], node))
-    return pd.DataFrame(found, columns=["a", "b"])
-
-
-def _remaining_links(long: DataFrame, groups: DataFrame, classes: DataFrame, docs: DataFrame, text: str, id_col: str,
-                     similar: int) -> DataFrame:
-    """Links within long lists that join different components of ``groups``.
-
-    Of two such members at least one is outside the typical node's component. Those ask all
-    members; both sides are dealt into blocks of bounded size.
-    """
-    of = lambda name, column: groups.select(F.col("node").alias(name), F.col("component").alias(column))
-    members = (long.join(of("node", "component"), "node", "left").join(of("typical", "main"), "typical", "left")
-               .select("typical", "node", F.coalesce("component", "node").alias("component"),
-                       (F.coalesce("component", "node") != F.coalesce("main", "typical")).alias("outside")))
-    members = saved(members, "members")
-    blocks = members.groupBy("typical").agg(
-        F.ceil(F.count(F.lit(1)) / BLOCK).alias("n_others"), F.ceil(F.count_if("outside") / BLOCK).alias("n_asking")).where("n_asking > 0")
-    members = members.join(blocks, "typical")
-    sets = _full_sets(members.select("node"), classes, docs, text, id_col)
-    dealt = lambda count: F.pmod(F.xxhash64("node"), F.col(count))
-    every = lambda count: F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
-    asking = members.where("outside").select("typical", "node", "component", F.lit(True).alias("asking"),
-                                             dealt("n_asking").alias("i"), every("n_others").alias("j"))
-    others = members.select("typical", "node", "component", F.lit(False).alias("asking"),
-                            every("n_asking").alias("i"), dealt("n_others").alias("j"))
-    return (asking.union(others).join(sets, "node").groupBy("typical", "i", "j")
-            .applyInPandas(lambda block: _links_in_block(block, similar), "a long, b long"))
+    sets = full_sets(near.select(F.col("a").alias("node")).union(near.select("b")), classes, docs, text, id_col, SHINGLE_WORDS)
+    return similar_pairs(near, sets, similar)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
@@ -247,11 +129,11 @@ def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",
     listed = nodes.select("node", "n", F.explode("listed").alias("value"))
     lists = listed.join(listed.groupBy("value").agg(F.count(F.lit(1)).alias("length")).where("length > 1"), "value")
     long = saved(_long_lists(lists, nodes), "long-lists")
-    with_typical = long.where((F.col("node") != F.col("typical")) & _sizes_fit(F.col("n"), F.col("typical_n"), similar)).select(
+    with_typical = long.where((F.col("node") != F.col("typical")) & sizes_fit(F.col("n"), F.col("typical_n"), similar)).select(
         F.least("node", "typical").alias("a"), F.greatest("node", "typical").alias("b"))
     links = _similar(_short_list_pairs(lists, similar).union(with_typical).distinct(), classes, docs, text, id_col, similar)
     groups = components(links)
-    more = saved(_remaining_links(long, groups, classes, docs, text, id_col, similar), "remaining-links")
+    more = saved(remaining_links(long, groups, classes, docs, text, id_col, similar, SHINGLE_WORDS), "remaining-links")
     if not more.isEmpty():
         groups = components(more.union(groups))
     groups = saved(groups, "groups")

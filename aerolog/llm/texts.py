@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -15,6 +15,9 @@ from aerolog.session import job_folder
 # Rows handed to the text function at once; bounds the Python copies of long texts.
 ROWS_AT_ONCE = 128
 
+# Bits of the map that tells which rows a join can need.
+MARKS = 1 << 27
+
 TextFunction = Callable[[list], dict[str, list]]
 
 
@@ -53,3 +56,21 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = job_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _place(column: str) -> Column:
+    return F.pmod(F.xxhash64(column), F.lit(MARKS)) + 1
+
+
+def likely_in(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among that of ``wanted``; none that is gets lost.
+
+    To use before a join that would otherwise shuffle all of ``df``. Values are marked in a
+    bitmap of ``MARKS`` bits, so what is broadcast stays within 16 MB.
+    """
+    marks = (wanted.select(_place(column).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")))
+    bit = F.bitmap_bit_position(_place(column))
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(_place(column))).join(F.broadcast(marks), "_bucket")
+            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*[F.col(f"`{c}`") for c in df.columns]))

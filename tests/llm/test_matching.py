@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from aerolog.llm import decontamination, near_duplicates, nearest, personal_data
+from aerolog.llm import decontamination, near_duplicates, nearest, personal_data, shingle_sets
 from aerolog.llm.components import components
 from pyspark.sql import functions as F
 
@@ -26,7 +26,7 @@ def test_components(spark):
 
 @pytest.mark.parametrize("similar", [80, 85])
 def test_near_duplicates_equal_brute_force(spark, monkeypatch, similar):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 20)
+    monkeypatch.setattr(shingle_sets, "BLOCK", 20)
     dice = random.Random(2)
     rows = [(0, None), (1, ""), (2, "two words"), (3, "TWO  words"), (4, "one")]
     base = _text(dice, 120)
