@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from aerolog.plans import archive_jobs, feed_jobs, stream_jobs
+from aerolog.plans import archive_jobs, feed_jobs, refresh_jobs, stream_jobs
 from conftest import data_dir, duck_over
 from helpers import assert_same_rows
 
@@ -23,6 +23,7 @@ JOBS = [
     (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
                    "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile",
                    "stream_quarantine_counts", "stream_violation_report"]),
+    (refresh_jobs, ["message_table_refresh", "ticket_register"]),
 ]
 CASES = [(module, name) for module, names in JOBS for name in names]
 
