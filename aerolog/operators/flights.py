@@ -66,14 +66,17 @@ def _measured(readings: DataFrame, rules: DataFrame, how: str = "inner") -> Data
     fields = [f.name for f in readings.schema if isinstance(f.dataType, T.NumericType) and f.name not in ("flight_id", "drone_id")]
     values = [F.struct(F.lit(f).alias("field"), F.col(f).cast("double").alias("value"),
                        _change(f, w).cast("double").alias("change")) for f in fields]
+    # Rules on a column that holds no number, or on none, find an empty measure.
+    values.append(F.struct(F.lit("").alias("field"), F.lit(None).cast("double").alias("value"), F.lit(None).cast("double").alias("change")))
     steps = distinct_readings(readings).select(
         "flight_id", "drone_id", "event_time_ms", (F.row_number().over(w) - 1).cast("int").alias("step"),
         F.array(*values).alias("_values"))
     rows = steps.select("flight_id", "drone_id", "event_time_ms", "step", F.inline("_values"))
+    known = F.when(F.col("field").isin(fields), F.col("field")).otherwise("")
     # A 'first' rule checks a flight's first reading; any other rule every later one.
     first = F.col("applies_to") == "first"
     measure = F.when(F.col("measure") == "change", F.col("change")).when(F.col("measure") == "value", F.col("value"))
-    return rows.join(rules, "field", how).select(
+    return rows.join(rules.withColumn("field", known), "field", how).select(
         "flight_id", "drone_id", "event_time_ms", "step", "rule_name", measure.alias("measure"),
         F.when(first, F.col("step") == 0).otherwise(F.col("step") > 0).alias("applies"),
         ((measure < F.col("low")) | F.when(F.col("high_inclusive"), measure > F.col("high"))

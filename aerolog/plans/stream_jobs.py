@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.functions.wire import parse_wire, wire_number
-from aerolog.operators import ledger
+from aerolog.operators import archive, ledger, stats
+from aerolog.plans import feed_jobs
 from aerolog.plans.message_sql import TYPED_CTE, WIRE_CTES
 from aerolog.schema import FIELDS
 from aerolog.session import job_folder
 from aerolog.sources.tables import read_table, stream_source_path
-from aerolog.streaming import consumers
+from aerolog.streaming import compaction, consumers
 
 # The alert rule used when the caller gives none: readings whose plate could not be
 # identified. It is an example rule, chosen for the tests.
@@ -82,6 +83,28 @@ def stream_hourly_archive(spark: SparkSession, root: str, out: str | None = None
     return consumers.read_hourly_archive(spark, f"{out}/archive")
 
 
+def archive_compaction(spark: SparkSession, root: str, before: str | None = None, out: str | None = None) -> DataFrame:
+    """Archive the stream, rewrite its hours earlier than ``before`` (default: all) into few
+    large files, and read the whole archive back."""
+    out = out or job_folder(spark, "archive_compaction")
+    q = consumers.start_hourly_archive(spark, _source(root), f"{out}/archive", f"{out}/_checkpoint", available_now=True)
+    q.awaitTermination()
+    compaction.compact_archive(spark, f"{out}/archive", before)
+    return compaction.read_compacted_archive(spark, f"{out}/archive")
+
+
+def feed_to_statistics(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The whole way of the feed: publish tickets and flights to one stream, archive it by hour,
+    and report per drone from the archive. Tickets form drone -1."""
+    out = out or job_folder(spark, "feed_to_statistics")
+    feed_jobs.publish_tickets(spark, root, f"{out}/stream")
+    feed_jobs.publish_flights(spark, root, f"{out}/stream")
+    q = consumers.start_hourly_archive(spark, f"{out}/stream", f"{out}/archive", f"{out}/_checkpoint", available_now=True)
+    q.awaitTermination()
+    messages = archive.archive_messages(consumers.archive_objects(spark, f"{out}/archive"))
+    return stats.drone_statistics(messages).select(*stats.STAT_COLUMNS)
+
+
 def default_since(records: DataFrame) -> int:
     """A start time for the alert consumer when none is given: midnight UTC of the day in
     the middle of the records' arrival span (epoch microseconds). Only arrival times are
@@ -103,8 +126,7 @@ def stream_alert_outbox(spark: SparkSession, root: str, predicate: Column | str
     q = consumers.start_alert_outbox(spark, _source(root), f"{out}/outbox", f"{out}/_checkpoint",
                                      predicate, recipient, since, available_now=True)
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/outbox").select(
-        "seq", "msg_index", "drone_id", "event_time", "recipient", "alert_id", "subject", "body")
+    return consumers.read_alert_outbox(spark, f"{out}/outbox")
 
 
 def stream_quarantine_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -197,6 +219,15 @@ STREAM_HOURLY_ARCHIVE_SQL = r"""
 SELECT strftime(timezone('UTC', arrival_time), '%Y/%m/%d/%H') AS hour, value FROM stream_records
 """
 
+ARCHIVE_COMPACTION_SQL = STREAM_HOURLY_ARCHIVE_SQL
+
+FEED_TO_STATISTICS_SQL = feed_jobs.TICKET_CELLS_SQL + r"""
+SELECT CAST(-1 AS BIGINT) AS drone_id, count(*) AS n_messages, -1.0::DOUBLE AS avg_altitude, -1.0::DOUBLE AS avg_speed, -1.0::DOUBLE AS avg_temperature
+FROM data HAVING count(*) > 0
+UNION ALL
+SELECT drone_id, count(*), avg(altitude), avg(speed), avg(temperature) FROM drone_readings GROUP BY drone_id
+"""
+
 STREAM_ALERT_OUTBOX_SQL = STREAM_TYPED_SQL + r"""
 , since AS (
   SELECT ((min(epoch_us(arrival_time)) + max(epoch_us(arrival_time))) // 2) AS mid FROM stream_records

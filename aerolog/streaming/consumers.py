@@ -313,6 +313,17 @@ def start_alert_outbox(spark: SparkSession, source: str, outbox: str, checkpoint
         MESSAGE_KEY, available_now, interval)
 
 
+_ALERT_SCHEMA = ("seq BIGINT, msg_index INT, drone_id BIGINT, event_time TIMESTAMP, "
+                 "recipient STRING, alert_id STRING, subject STRING, body STRING")
+
+
+def read_alert_outbox(spark: SparkSession, outbox: str) -> DataFrame:
+    """The outbox written by :func:`start_alert_outbox`; no rows while nothing was alerted."""
+    none = spark.createDataFrame([], _ALERT_SCHEMA)
+    stored = _stored(spark, outbox, none.schema)
+    return none if stored is None else stored.select(*none.columns)
+
+
 # --- running reports -----------------------------------------------------------------
 
 _REPORTED = ("altitude", "speed", "temperature")

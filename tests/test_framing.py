@@ -121,9 +121,11 @@ def _scan(text: str) -> list[str]:
 
 
 def _rest(text: str, messages: list[str]) -> str | None:
+    rest, at = "", 0
     for m in messages:
-        text = text.replace(m, "", 1)
-    text = text.strip(" \t\n\x0b\f\r")
+        start = text.index(m, at)
+        rest, at = rest + text[at:start], start + len(m)
+    text = (rest + text[at:]).strip(" \t\n\x0b\f\r")
     return text or None
 
 

@@ -22,7 +22,7 @@ JOBS = [
                  "ticket_csv_publish", "telemetry_flight_publish"]),
     (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
                    "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile",
-                   "stream_quarantine_counts", "stream_violation_report"]),
+                   "stream_quarantine_counts", "stream_violation_report", "archive_compaction", "feed_to_statistics"]),
     (refresh_jobs, ["message_table_refresh", "ticket_register"]),
 ]
 CASES = [(module, name) for module, names in JOBS for name in names]
