@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolog.functions.hours import hour_of_path, is_hour_object
-from aerolog.functions.wire import parse_wire
+from aerolog.functions.wire import parse_wire, typed_columns
 from aerolog.operators import archive as ops
 from aerolog.operators import flights, stats
+from aerolog.operators.tickets import TICKET_TABLE_COLUMNS
 from aerolog.plans.message_sql import TYPED_CTE, WIRE_CTES
 from aerolog.schema import TYPED_COLUMNS, TYPED_NAMES, WIRE_KEYS
 from aerolog.session import job_folder
 from aerolog.sources import archive as files
+from aerolog.sources.dump import read_dump
 from aerolog.sources.stream import stream_publish
 from aerolog.sources.tables import read_table
 
@@ -131,6 +133,13 @@ def archive_message_table(spark: SparkSession, root: str, out: str | None = None
     return read_message_table(spark, out)
 
 
+def archive_dump_load(spark: SparkSession, path: str) -> DataFrame:
+    """The tickets of one very large file of messages, read in parts: ``msg_no``, the message's
+    place in the file, and the ticket table's columns."""
+    names = [name for name, _ in TICKET_TABLE_COLUMNS]
+    return read_dump(spark, path).select("msg_no", *typed_columns(parse_wire(F.col("json")), names)).select("msg_no", *names)
+
+
 # --- statistics ----------------------------------------------------------------------
 
 def archive_drone_statistics(spark: SparkSession, root: str) -> DataFrame:

@@ -20,7 +20,7 @@ from aerolog.plans.message_sql import TYPED_CTE, WIRE_CTES
 from aerolog.schema import FIELDS
 from aerolog.session import job_folder
 from aerolog.sources.tables import read_table, stream_source_path
-from aerolog.streaming import compaction, consumers
+from aerolog.streaming import compaction, consumers, flight_watch
 
 # The alert rule used when the caller gives none: readings whose plate could not be
 # identified. It is an example rule, chosen for the tests.
@@ -105,6 +105,16 @@ def feed_to_statistics(spark: SparkSession, root: str, out: str | None = None) -
     return stats.drone_statistics(messages).select(*stats.STAT_COLUMNS)
 
 
+def stream_flight_watch(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every flight's latest reading and broken rules, kept while readings come in."""
+    out = out or job_folder(spark, "stream_flight_watch")
+    readings = spark.readStream.schema(read_table(spark, root, "drone_readings").schema).parquet(stream_source_path(root, "drone_readings"))
+    q = flight_watch.start_flight_watch(readings, read_table(spark, root, "flight_rules"), f"{out}/flights", f"{out}/_checkpoint",
+                                        available_now=True)
+    q.awaitTermination()
+    return flight_watch.read_flight_watch(spark, f"{out}/flights")
+
+
 def default_since(records: DataFrame) -> int:
     """A start time for the alert consumer when none is given: midnight UTC of the day in
     the middle of the records' arrival span (epoch microseconds). Only arrival times are
@@ -228,6 +238,15 @@ UNION ALL
 SELECT drone_id, count(*), avg(altitude), avg(speed), avg(temperature) FROM drone_readings GROUP BY drone_id
 """
 
+STREAM_FLIGHT_WATCH_SQL = f"""
+WITH broken AS (SELECT flight_id, sum(n_broken)::BIGINT AS n_broken FROM ({feed_jobs.FLIGHT_RULE_CHECK_SQL}) GROUP BY flight_id),
+readings AS (SELECT DISTINCT * FROM drone_readings)
+SELECT flight_id, drone_id, count(*) OVER (PARTITION BY flight_id) AS n_readings, event_time_ms AS last_time_ms,
+       battery, altitude, latitude, longitude, n_broken
+FROM readings JOIN broken USING (flight_id)
+QUALIFY row_number() OVER (PARTITION BY flight_id ORDER BY event_time_ms DESC) = 1
+"""
+
 STREAM_ALERT_OUTBOX_SQL = STREAM_TYPED_SQL + r"""
 , since AS (
   SELECT ((min(epoch_us(arrival_time)) + max(epoch_us(arrival_time))) // 2) AS mid FROM stream_records

@@ -19,10 +19,10 @@ JOBS = [
     (feed_jobs, ["message_ledger", "ledger_sort", "flight_step_deltas", "flight_rule_check",
                  "flight_rule_violations", "feed_union", "ticket_table", "ticket_csv_validation",
                  "ticket_duplicate_summons",
-                 "ticket_csv_publish", "telemetry_flight_publish"]),
+                 "ticket_csv_publish", "telemetry_flight_publish", "patrol_plan"]),
     (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
                    "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile",
-                   "stream_quarantine_counts", "stream_violation_report", "archive_compaction", "feed_to_statistics"]),
+                   "stream_quarantine_counts", "stream_violation_report", "archive_compaction", "feed_to_statistics", "stream_flight_watch"]),
     (refresh_jobs, ["message_table_refresh", "ticket_register"]),
 ]
 CASES = [(module, name) for module, names in JOBS for name in names]
