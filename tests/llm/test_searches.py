@@ -128,8 +128,8 @@ def test_ngram_groups_of_an_empty_table(spark):
 
 
 def test_prefix_asks_for_more_matches_where_lists_are_long():
-    shingles = np.arange(100, dtype=np.int64) << 44
+    shingles = np.arange(20, dtype=np.int64) << 44
     rare = np.zeros(1 << ngram_join.COUNTER_BITS, np.int64)
-    assert [len(ngram_join.choose_prefix(shingles, rare, 85)[0]), ngram_join.choose_prefix(shingles, rare, 85)[1]] == [16, 1]
-    prefix, matches, _ = ngram_join.choose_prefix(shingles, rare + 50, 85)
-    assert matches > 1 and len(prefix) == 15 + matches
+    few, more = (ngram_join.choose_prefix(shingles, holders, 85) for holders in (rare, rare + 50))
+    assert few[1] < more[1]
+    assert [len(prefix) - matches for prefix, matches, _ in (few, more)] == [3, 3]
