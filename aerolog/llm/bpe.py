@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import base64
 import codecs
-import functools
 import hashlib
 import os
 from itertools import chain
@@ -22,7 +21,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolog.llm.texts import map_texts
+from aerolog.llm.texts import kept, map_texts
 from aerolog.sources.tables import read_table
 
 # The split pattern of the rank files; each match is encoded by itself.
@@ -31,8 +30,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 # Sizes at which a task drops its caches and starts them anew, so that memory is bounded.
-MAX_STATES = 500_000
-MAX_PIECES = 500_000
+MAX_STATES = 300_000
+MAX_PIECES = 300_000
 MAX_PAIRS = 500_000
 
 
@@ -177,7 +176,7 @@ class Transducer:
             return (self.ranks[data],)
         if len(self.states) > MAX_STATES:
             self._clear()
-        follow, written, state, out = self.next, self.written, 0, ()
+        follow, written, state, out = self.next, self.written, 0, []
         for byte in data:
             key = state * 256 + byte
             state = follow.get(key)
@@ -185,7 +184,7 @@ class Transducer:
                 state = self.step(key >> 8, byte)
             if key in written:
                 out += written[key]
-        return out + self.states[state][1][-2]
+        return (*out, *self.states[state][1][-2])
 
 
 class _Pieces(dict):
@@ -264,10 +263,9 @@ class Decoder:
         return left.decode("utf-8", "replace")
 
 
-@functools.lru_cache(maxsize=1)
 def _coders(ranks: Broadcast) -> tuple[Encoder, Decoder]:
     """One encoder and decoder for all tasks of a Python worker, so that caches stay warm."""
-    return Encoder(ranks.value), Decoder(ranks.value)
+    return kept(("bpe", ranks), lambda: (Encoder(ranks.value), Decoder(ranks.value)))
 
 
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",

@@ -26,7 +26,7 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], columns: str,
     """``keep`` columns of ``docs`` and the new ``columns`` that a function makes of the texts.
 
     ``make`` runs once in each task and returns the function, so that caches live as long
-    as the task. The function gets a list of whole texts (None for null) and returns one
+    as the task, or with :func:`kept` until the worker turns to other work. The function gets a list of whole texts (None for null) and returns one
     list per new column. ``columns`` is their DDL schema. No shuffle is involved.
     """
     new = T.StructType.fromDDL(columns)
@@ -34,7 +34,7 @@ def map_texts(docs: DataFrame, make: Callable[[], TextFunction], columns: str,
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        of_texts = make()
+        of_texts = start_task(make)
         for batch in batches:
             for at in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(at, ROWS_AT_ONCE)
@@ -62,8 +62,8 @@ def _place(column: str) -> Column:
     return F.pmod(F.xxhash64(column), F.lit(MARKS)) + 1
 
 
-def likely_in(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """Rows of ``df`` whose ``column`` may be among that of ``wanted``; none that is gets lost.
+def mark_likely(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """``df`` with ``_likely``: false only if the row's ``column`` isn't among that of ``wanted``.
 
     To use before a join that would otherwise shuffle all of ``df``. Values are marked in a
     bitmap of ``MARKS`` bits, so what is broadcast stays within 16 MB.
@@ -72,5 +72,38 @@ def likely_in(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
              .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")))
     bit = F.bitmap_bit_position(_place(column))
     byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (df.withColumn("_bucket", F.bitmap_bucket_number(_place(column))).join(F.broadcast(marks), "_bucket")
-            .where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*[F.col(f"`{c}`") for c in df.columns]))
+    likely = F.coalesce(F.getbit(byte, (bit % 8).cast("int")) == 1, F.lit(False))
+    return (df.withColumn("_bucket", F.bitmap_bucket_number(_place(column))).join(F.broadcast(marks), "_bucket", "left")
+            .select(*[F.col(f"`{c}`") for c in df.columns], likely.alias("_likely")))
+
+
+def likely_in(df: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may be among that of ``wanted``; see :func:`mark_likely`."""
+    return mark_likely(df, wanted, column).where("_likely").drop("_likely")
+
+
+class _Kept:
+    """What a Python worker keeps for its next tasks: one value, dropped by tasks without use for it."""
+
+    key: object = None
+    value: object = None
+    used = False
+
+
+def kept(key: object, make: Callable[[], object]) -> object:
+    """The value made for ``key`` by an earlier task of this worker, or a new one in place of
+    any other. To call while a text function is made."""
+    if _Kept.key != key:
+        _Kept.key = _Kept.value = None
+        _Kept.key, _Kept.value = key, make()
+    _Kept.used = True
+    return _Kept.value
+
+
+def start_task(make: Callable[[], TextFunction]) -> TextFunction:
+    """Makes a task's text function and drops what earlier tasks kept, unless it is used again."""
+    _Kept.used = False
+    made = make()
+    if not _Kept.used:
+        _Kept.key = _Kept.value = None
+    return made

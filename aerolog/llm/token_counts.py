@@ -9,7 +9,6 @@ a pre-token's last node is its number of tokens.
 
 from __future__ import annotations
 
-import functools
 import math
 
 import regex
@@ -17,7 +16,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
 from aerolog.llm.bpe import SPLIT_PATTERN, read_ranks, tokenizer_file
-from aerolog.llm.texts import map_texts
+from aerolog.llm.texts import kept, map_texts
 from aerolog.sources.tables import read_table
 
 # Trie nodes at which a task starts a new trie, so that memory is bounded.
@@ -89,9 +88,8 @@ class CountingTrie:
         return max(found)
 
 
-@functools.lru_cache(maxsize=1)
 def _trie(scores: Broadcast) -> CountingTrie:
-    return CountingTrie(scores.value)
+    return kept(("token counts", scores), lambda: CountingTrie(scores.value))
 
 
 def count_tokens(docs: DataFrame, scores: dict[bytes, float], text: str = "text",

@@ -8,7 +8,6 @@ its most toxic passage, however long the rest is.
 
 from __future__ import annotations
 
-import functools
 import re
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.labels import fold, labelled_sample
-from aerolog.llm.texts import map_texts
+from aerolog.llm.texts import kept, map_texts
 from aerolog.sources.tables import read_table
 
 DIMENSIONS = 4
@@ -135,9 +134,8 @@ class Scorer:
         return float(1 / (1 + np.exp(-np.clip(best, -50, 50))))
 
 
-@functools.lru_cache(maxsize=1)
 def _scorer(model: Broadcast) -> Scorer:
-    return Scorer(model.value)
+    return kept(("toxicity", model), lambda: Scorer(model.value))
 
 
 def score_toxicity(docs: DataFrame, model: dict[str, float], text: str = "text",

@@ -10,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from aerolog.llm import bpe, language_id, quality, sharding, token_counts, toxicity
+from aerolog.llm import bpe, language_id, quality, sharding, texts, token_counts, toxicity
 
 TEXTS = [None, "", "   ", "Hello, it's 42 o'clock!\n\n  fin", "éèà ñandú straße 的一是 🙂🙂", "a" * 3000, "x y " * 2000]
 
@@ -144,3 +144,24 @@ def test_quality_finds_junk(docs):
     assert len(scores) == len(TEXTS) + 2 and all(0 <= s <= 1 and np.isfinite(s) for s in scores)
     one = lambda t: quality._forward(model, quality.passage_features(t), np.array([0]), np.zeros(len(quality.passage_features(t)), int))[-1][0]
     assert one(good[0]) > 0.5 > one(junk[0])
+
+
+def test_a_worker_keeps_caches_only_for_tasks_that_use_them():
+    made = []
+
+    def coder():
+        texts.kept("coder", lambda: made.append(1) or "caches")
+        return lambda rows: {}
+
+    texts.start_task(coder)
+    texts.start_task(coder)
+    assert made == [1] and texts._Kept.value == "caches"
+    texts.start_task(lambda: lambda rows: {})
+    assert texts._Kept.value is None
+    texts.start_task(coder)
+    assert made == [1, 1]
+
+
+def test_a_very_long_word_is_encoded_in_linear_time():
+    ranks = {bytes([b]): b for b in range(256)} | {b"ab": 256, b"abab": 257}
+    assert len(bpe.Encoder(ranks).encode("ab" * 500_000)) == 250_000
