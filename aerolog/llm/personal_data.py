@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolog.llm.texts import saved
+from aerolog.llm.texts import likely_in, mark_likely, saved
 from aerolog.sources.tables import read_table
 
 # Each pattern starts at the first character of a run or where the last match ended, and never
@@ -137,8 +137,8 @@ def _disclosing_terms(rows: DataFrame, text: str) -> DataFrame:
            .select("entity", F.explode(F.array_intersect("words", _own_parts(F.col("entity")))).alias("term"))
            .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")))
     pairs = saved(beside.union(own).distinct(), "entity-words")
-    everywhere = (rows.select("_row", F.explode(F.array_distinct(_words(F.col(text)))).alias("term"))
-                  .join(pairs.select("term").distinct(), "term").distinct()
+    words = rows.select("_row", F.explode(F.array_distinct(_words(F.col(text)))).alias("term"))
+    everywhere = (likely_in(words, pairs, "term").join(pairs.select("term").distinct(), "term").distinct()
                   .groupBy("term").agg(F.count(F.lit(1)).alias("everywhere")))
     total = rows.select("_row").distinct().count()
     known = F.log(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holders")))
@@ -177,9 +177,12 @@ def find_personal_data(docs: DataFrame, text: str = "text") -> DataFrame:
     ``spans`` adds to the base ones every word that discloses an entity of its document.
     Null and empty texts have none; repeated rows stay repeated.
     """
-    rows = docs.withColumns({"_row": F.xxhash64(F.col(text)), "_spans": base_spans(F.col(text))})
-    terms = _disclosing_terms(rows, text)
-    found = rows.join(terms, "_row", "left")
+    rows, spans = docs.withColumn("_row", F.xxhash64(F.col(text))), base_spans(F.col(text))
+    terms = _disclosing_terms(rows.withColumn("_spans", spans), text)
+    # Only texts that may have terms are shuffled.
+    marked = mark_likely(rows, terms, "_row")
+    without = marked.where("not _likely").withColumn("_terms", F.lit(None).cast("array<string>"))
+    found = marked.where("_likely").join(terms, "_row", "left").unionByName(without).withColumn("_spans", spans)
     extra = F.when(F.col("_terms").isNotNull(), _term_spans(F.col(text), F.col("_terms"), F.col("_spans")))
     both = F.array_sort(F.concat("_spans", F.coalesce(extra, F.array().cast(f"array<{SPAN}>"))))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns], F.col("_spans").alias("base_spans"), both.alias("spans"))
