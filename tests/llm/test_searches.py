@@ -9,7 +9,7 @@ import pytest
 
 from aerolog.llm import lexical_search, ngram_join, shingle_sets
 from aerolog.llm.hard_negatives import hard_negatives
-from tests.conftest import duck_over
+from conftest import duck_over
 
 
 def test_benchmark_matches_equal_sql(spark, tables_dir):
