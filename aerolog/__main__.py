@@ -13,10 +13,10 @@ import inspect
 
 from pyspark.sql import DataFrame
 
-from aerolog.plans import archive_jobs, feed_jobs, stream_jobs
+from aerolog.plans import archive_jobs, feed_jobs, flight_jobs, refresh_jobs, stream_jobs
 from aerolog.session import build_session
 
-MODULES = (archive_jobs, feed_jobs, stream_jobs)
+MODULES = (archive_jobs, feed_jobs, flight_jobs, refresh_jobs, stream_jobs)
 
 
 def jobs() -> dict:

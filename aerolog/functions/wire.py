@@ -61,6 +61,12 @@ def wire_number(value: Column) -> Column:
     return F.when(value.rlike(r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"), value.try_cast(T.DoubleType()))
 
 
+def whole_number(value: Column, spark_type: T.DataType) -> Column:
+    """A wire value as an integer, also when written as ``12.0`` or ``1.2e1``; NULL for others."""
+    number = wire_number(value)
+    return F.coalesce(value.try_cast(spark_type), F.when(number == F.rint(number), number.try_cast(spark_type)))
+
+
 def wire_drone_id(wire: Column) -> Column:
     """``IdDrone`` as a BIGINT: -1 for tickets, NULL when missing or not an integer."""
     return wire["IdDrone"].try_cast(T.LongType())
@@ -112,7 +118,8 @@ def typed_columns(wire: Column, columns=None) -> list[Column]:
             elif isinstance(spark_type, T.DoubleType):
                 value = wire_number(raw)
             else:
-                value = raw.try_cast(spark_type)
+                # Tickets hold text, in which only digits are an integer.
+                value = F.when(is_telemetry, whole_number(raw, spark_type)).otherwise(raw.try_cast(spark_type))
             if field.owner == "drone":
                 expr = F.when(is_telemetry, value)
             elif field.owner == "ticket":

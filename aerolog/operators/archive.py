@@ -13,10 +13,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerolog.functions.framing import explode_messages, has_rejected_text, rejected_text, split_messages, split_payloads
 from aerolog.functions.hours import hour_of_path, is_hour_object
-from aerolog.functions.wire import keys_for, message_kind, typed_columns, wire_parser
+from aerolog.functions.wire import keys_for, message_kind, typed_columns, whole_number, wire_drone_id, wire_parser
 from aerolog.schema import TELEMETRY_STREAM_KEY, TICKET_STREAM_KEY
 
 
@@ -102,6 +103,33 @@ def archived_readings(objects: DataFrame) -> DataFrame:
         "drone_id", F.unix_millis("event_time").alias("event_time_ms"), "message", *measures)
 
 
+def archived_flights(objects: DataFrame) -> DataFrame:
+    """Telemetry messages of the archive by flight: ``drone_id, start_time, event_time, json,
+    battery, latitude, longitude``.
+
+    A flight is one drone's messages in one payload, known by the drone and its first time.
+    A payload lies in one object, so the first time is found where the object is read.
+    """
+    columns = ("drone_id", "event_time", "battery", "latitude", "longitude")
+    parse = wire_parser(keys_for(columns))
+    parsed = F.transform(split_payloads(F.col("content")), lambda payload: F.transform(
+        split_messages(payload), lambda m: F.struct(m.alias("json"), parse(m).alias("wire"))))
+    payloads = hour_objects(objects).select(F.explode(parsed).alias("messages")).select(
+        F.filter(F.transform("messages", lambda m: F.struct(m["json"].alias("json"), *typed_columns(m["wire"], columns))),
+                 lambda m: m["drone_id"].isNotNull() & m["event_time"].isNotNull()).alias("readings"))
+    drones = payloads.select("readings", F.explode(F.array_distinct("readings.drone_id")).alias("drone"))
+    flights = drones.select(F.filter("readings", lambda m: m["drone_id"] == F.col("drone")).alias("readings"))
+    return flights.select(F.array_min("readings.event_time").alias("start_time"), F.explode("readings").alias("m")).select(
+        "m.drone_id", "start_time", "m.event_time", "m.json", "m.battery", "m.latitude", "m.longitude")
+
+
+def arrived_readings(objects: DataFrame) -> DataFrame:
+    """``drone_id, event_time_ms`` of every complete message in the archive, once each."""
+    messages = archive_parsed_messages(objects, ("IdDrone", "ViolationTime"))
+    return messages.select(wire_drone_id(F.col("_wire")).alias("drone_id"),
+                           whole_number(F.col("_wire.ViolationTime"), T.LongType()).alias("event_time_ms")).dropna().distinct()
+
+
 def alert_filter(typed: DataFrame, predicate: Column | str) -> DataFrame:
     """Typed messages for which ``predicate`` is true; NULL is not true."""
     condition = F.expr(predicate) if isinstance(predicate, str) else predicate

@@ -115,3 +115,39 @@ def hourly_flight_faults(readings: DataFrame, rules: DataFrame) -> DataFrame:
     return (flights.groupBy(hour_of_path(F.col("flight_id")).alias("hour"), "drone_id", "start")
             .agg(F.bool_or("faulty").alias("faulty")).groupBy("hour")
             .agg(F.count(F.lit(1)).alias("n_flights"), F.count_if("faulty").alias("n_faulty")))
+
+
+EARTH_RADIUS_KM = 6371.0
+
+
+def great_circle_km(latitude: Column, longitude: Column, to_latitude: Column, to_longitude: Column) -> Column:
+    """Distance of two points in degrees on a sphere; NULL if any is
+    NULL. Latitudes beyond 90 run on over the pole."""
+    across = F.sin(F.radians(to_latitude - latitude) / 2)
+    along = F.sin(F.radians(to_longitude - longitude) / 2)
+    half_chord = across * across + F.cos(F.radians(latitude)) * F.cos(F.radians(to_latitude)) * along * along
+    bounded = F.least(F.lit(1.0), F.greatest(F.lit(0.0), half_chord))
+    return F.when(half_chord.isNotNull(), 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(bounded)))
+
+
+def flight_log(readings: DataFrame) -> DataFrame:
+    """One row per flight: its times, readings, battery used and distance flown.
+
+    Takes the readings of :func:`aerolog.operators.archive.archived_flights`. Flights with the
+    same drone and first time are copies of one flight. Where their messages for one time
+    differ, the first text in byte order counts. Copies within a task collapse before the
+    shuffle. A flight is bounded by its battery, so no group grows with the archive.
+    """
+    flight = ["drone_id", "start_time"]
+    once = readings.groupBy(*flight, "event_time").agg(
+        F.min(F.struct("json", "battery", "latitude", "longitude")).alias("m"))
+    place = F.when(F.col("m.latitude").isNotNull() & F.col("m.longitude").isNotNull(), F.struct("m.latitude", "m.longitude"))
+    before = Window.partitionBy(*flight).orderBy("event_time").rowsBetween(Window.unboundedPreceding, -1)
+    steps = once.select(*flight, "event_time", F.col("m.battery").alias("battery"), place.alias("place"),
+                        F.last(place, ignorenulls=True).over(before).alias("last"))
+    km = great_circle_km(F.col("last.latitude"), F.col("last.longitude"), F.col("place.latitude"), F.col("place.longitude"))
+    used = F.min_by("battery", "event_time").cast("long") - F.max_by("battery", "event_time")
+    return steps.groupBy(*flight).agg(
+        F.max("event_time").alias("end_time"), F.count(F.lit(1)).alias("n_readings"), used.alias("battery_used"),
+        F.coalesce(F.sum(km), F.lit(0.0)).alias("distance_km")).select(
+        *flight, "end_time", "n_readings", "battery_used", "distance_km")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from aerolog.operators.messages import telemetry_message
+from aerolog.operators.messages import telemetry_message, telemetry_to_message
 from aerolog.schema import READING_COLUMNS, TELEMETRY_STREAM_KEY
 
 
@@ -57,3 +57,20 @@ def ledger_sort(ledger: DataFrame) -> DataFrame:
     """The ledger in ascending order of message text (UTF-8 byte order), a range-
     partitioned global sort."""
     return ledger.orderBy("json")
+
+
+def missing_flights(readings: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The readings that never arrived, packed by flight to be sent again: ``flight_id, key,
+    value, n_missing, first_time_ms, last_time_ms``.
+
+    ``arrived`` holds the ``drone_id, event_time_ms`` that did. Equal rows count once, and
+    flights that arrived whole give no row.
+    """
+    missing = readings.join(arrived, ["drone_id", "event_time_ms"], "left_anti").select(*readings.columns).distinct()
+    flights = (telemetry_to_message(missing, keep=["flight_id", "event_time_ms"]).groupBy("flight_id")
+               .agg(F.sort_array(F.collect_list(F.struct("event_time_ms", "json"))).alias("m")))
+    return flights.select("flight_id", F.lit(TELEMETRY_STREAM_KEY).alias("key"),
+                          F.encode(F.array_join(F.col("m.json"), " "), "UTF-8").alias("value"),
+                          F.size("m").cast("bigint").alias("n_missing"),
+                          F.element_at("m.event_time_ms", 1).alias("first_time_ms"),
+                          F.element_at("m.event_time_ms", -1).alias("last_time_ms"))

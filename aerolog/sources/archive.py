@@ -8,6 +8,8 @@ applies to files unchanged. ``object_path`` is relative to the archive root.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,17 +53,32 @@ def archive_hour_scan(spark: SparkSession, root: str, hour: str) -> DataFrame:
                        F.col("value").alias("content"))
 
 
+def _file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder``, empty ones included; none without the folder.
+    As in Spark's sources, names that start with a dot or an underscore don't count."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not system.exists(path):
+        return []
+    names = [status.getPath().getName() for status in system.listStatus(path) if status.isFile()]
+    return [name for name in names if not name.startswith((".", "_"))]
+
+
 def archive_first_object(spark: SparkSession, root: str, hour: str) -> DataFrame:
-    """Only the hour's first object, the smallest path.
+    """Only the hour's first object, the smallest path; no rows if that object is empty or
+    the hour has none.
 
-    The listing reads metadata only; the one chosen file is then read whole.
+    Spark's sources leave out empty files, so the names in this one folder come from the
+    file system. Only the chosen file is read.
     """
-    listing = archive_file_list(spark, root, hour.strip("/") + "/")
-    first = listing.agg(F.min("object_path").alias("p")).first()
-    if first is None or first["p"] is None:
+    folder = f"{root.rstrip('/')}/{hour.strip('/')}"
+    names = _file_names(spark, folder)
+    if not names:
         return spark.createDataFrame([], "object_path string, content string")
-    text = spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/{first['p']}")
-    return text.select(F.lit(first["p"]).alias("object_path"), F.col("value").alias("content"))
+    # The reader takes a path for a pattern.
+    path = re.sub(r"([\\{}\[\]*?,])", r"\\\1", f"{folder}/{min(names)}")
+    text = spark.read.option("wholetext", "true").text(path)
+    return text.select(F.lit(f"{hour.strip('/')}/{min(names)}").alias("object_path"), F.col("value").alias("content"))
 
 
 def csv_export(df: DataFrame, path: str, mode: str = "error") -> None:

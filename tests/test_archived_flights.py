@@ -5,8 +5,12 @@ from __future__ import annotations
 import json
 from datetime import datetime, timezone
 
-from aerolog.operators.archive import archive_records, archived_readings
-from aerolog.operators.flights import hourly_flight_faults
+import pytest
+
+from aerolog.operators.archive import archive_records, archived_flights, archived_readings, arrived_readings
+from aerolog.operators.flights import flight_log, hourly_flight_faults
+from aerolog.operators.ledger import missing_flights
+from aerolog.operators.messages import telemetry_to_message
 from aerolog.sources.stream import RECORD_SCHEMA
 from aerolog.streaming import consumers
 
@@ -52,3 +56,35 @@ def test_violation_report_counts_late_records_and_no_redelivery(spark, scratch):
     land(first, (3, 2, _message(1, 10, code=None)))
     found = {(r.arrival_date.day, r.violation_code, r.n_tickets, r.n_telemetry) for r in consumers.read_violation_report(spark, f"{scratch}/out").collect()}
     assert found == {(9, 7, 1, 2), (9, None, 0, 1), (2, None, 0, 1)}
+
+
+def _reading(drone, time, battery, latitude, longitude):
+    """A made-up message with a position."""
+    return json.dumps({"IdDrone": drone, "ViolationTime": time, "NiveauBatterie": battery, "Latitude": latitude, "Longitude": longitude})
+
+
+def test_flight_log(spark):
+    quarter = 6371.0 * 3.141592653589793 / 2
+    flight = " ".join([_reading(1, 1000, 9, 0.0, 0.0), _reading(2, 1000, 5, 1.0, 1.0), _reading(1, 2000, 7, None, 5.0),
+                       _reading(1, 3000, 8, 90.0, 0.0), _reading(1, 4000, 6, 180.0, 0.0), _reading(1, None, 1, 0.0, 0.0)])
+    late_copy = f"{_reading(1, 1000, 9, 0.0, 0.0)} {_reading(1, 4000, 4, 180.0, 0.0)}"
+    rows = [("2026/03/01/05/a", flight + _reading(1, 9000, None, None, None) + "{}" + _message("-1", "0101A")),
+            ("2026/03/02/05/b", late_copy), ("2026/03/02/05/c", ""), ("failed/d", _reading(7, 1, 1, 1.0, 1.0))]
+    objects = spark.createDataFrame(rows, "object_path string, content string")
+    log = {(r.drone_id, r.start_time.timestamp() % 60): r for r in flight_log(archived_flights(objects)).collect()}
+    assert {k: (r.end_time.second, r.n_readings, r.battery_used) for k, r in log.items()} == {
+        (1, 1): (4, 4, 5), (2, 1): (1, 1, 0), (1, 9): (9, 1, None)}
+    assert log[1, 1].distance_km == pytest.approx(2 * quarter)
+    assert log[2, 1].distance_km == log[1, 9].distance_km == 0
+    assert flight_log(archived_flights(objects.limit(0))).count() == 0
+
+
+def test_resent_readings_close_the_gap(spark, tables_dir):
+    readings = spark.read.parquet(f"{tables_dir}/drone_readings.parquet").limit(60)
+    sent = [r.json for r in telemetry_to_message(readings).collect()]
+    archive = lambda text: spark.createDataFrame([("2026/03/01/05/a", text)], "object_path string, content string")
+    cut = "".join(sent[:20]) + sent[20][:-5]
+    gaps = missing_flights(readings, arrived_readings(archive(cut))).collect()
+    assert sum(r.n_missing for r in gaps) == readings.distinct().count() - len(set(sent[:20]))
+    resent = cut + "\n" + "".join(bytes(r.value).decode() for r in gaps)
+    assert missing_flights(readings, arrived_readings(archive(resent))).count() == 0

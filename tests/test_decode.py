@@ -57,6 +57,13 @@ def test_string_and_number_codes_agree(spark):
     assert got[2].altitude == 12
 
 
+def test_whole_numbers_in_any_notation_are_integers(spark):
+    number = lambda text, **over: _telemetry(Speed=0, **over).replace('"Speed":0', f'"Speed":{text}')
+    got = _decode(spark, [number("12.0"), number("1e1"), number("12.5"), number("1e40"), _ticket(ViolationCode="46.0")])
+    assert [got[i].speed for i in range(4)] == [12, 10, None, None]
+    assert got[4].violation_code is None
+
+
 def test_ticket_nulls_drone_fields(spark):
     r = _decode(spark, [_ticket()])[0]
     assert r.kind == "ticket" and r.drone_id is None and r.battery is None

@@ -6,9 +6,9 @@ import os
 
 import pytest
 
-from aerolog.plans import archive_jobs, feed_jobs, refresh_jobs, stream_jobs
+from aerolog.plans import archive_jobs, feed_jobs, flight_jobs, refresh_jobs, stream_jobs
 from conftest import data_dir, duck_over
-from helpers import assert_same_rows
+from helpers import assert_same_rows, normalize
 
 JOBS = [
     (archive_jobs, ["archive_messages", "archive_rejected_text", "archive_message_table",
@@ -23,6 +23,7 @@ JOBS = [
     (stream_jobs, ["stream_message_table", "stream_fleet_report", "stream_drone_flight_count",
                    "stream_hourly_archive", "stream_alert_outbox", "ledger_reconcile",
                    "stream_quarantine_counts", "stream_violation_report", "archive_compaction", "feed_to_statistics", "stream_flight_watch"]),
+    (flight_jobs, ["telemetry_resend"]),
     (refresh_jobs, ["message_table_refresh", "ticket_register"]),
 ]
 CASES = [(module, name) for module, names in JOBS for name in names]
@@ -42,6 +43,14 @@ def test_job_matches_result_sql(spark, folder, module, name):
     assert_same_rows(actual, expected)
 
 
+@pytest.mark.parametrize("folder", _folders(), ids=os.path.basename)
+def test_flight_log_matches_result_sql(spark, folder):
+    found = sorted(tuple(map(normalize, r)) for r in flight_jobs.flight_log(spark, folder).collect())
+    expected = sorted(tuple(map(normalize, r)) for r in duck_over(folder).sql(flight_jobs.FLIGHT_LOG_SQL).fetchall())
+    assert found and [r[:-1] for r in found] == [r[:-1] for r in expected]
+    assert [r[-1] for r in found] == pytest.approx([r[-1] for r in expected], abs=1e-6)
+
+
 def test_ledger_sort_order(spark):
     folder = os.path.join(data_dir(), "sf0.001")
     rows = feed_jobs.ledger_sort(spark, folder).collect()

@@ -51,6 +51,18 @@ def test_first_file_is_smallest_path(spark, archive_root):
     assert [r.object_path for r in first] == ["2026/03/01/07/a-object"]
 
 
+def test_an_empty_or_oddly_named_first_file(spark, scratch):
+    hour = os.path.join(scratch, "2026/03/01/07")
+    os.makedirs(hour)
+    for name, text in (("b {1}*[x], y", "{}"), ("c", "{}{}"), ("_SUCCESS", ""), (".hidden", "x")):
+        with open(os.path.join(hour, name), "w", encoding="utf-8") as f:
+            f.write(text)
+    first = lambda hour: [tuple(r) for r in files.archive_first_object(spark, scratch, hour).collect()]
+    assert first("2026/03/01/07") == [("2026/03/01/07/b {1}*[x], y", "{}")]
+    open(os.path.join(hour, "a"), "w").close()
+    assert first("2026/03/01/07") == first("2026/03/01/08") == []
+
+
 def test_csv_export_round_trip(spark, scratch):
     df = spark.createDataFrame([("1", " a ", "007"), ("-1", "", "x,y")], "IdDrone string, PlateID string, SummonsNumber string")
     path = os.path.join(scratch, "export")
