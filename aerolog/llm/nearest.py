@@ -11,10 +11,11 @@ only, and every vector met is measured.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aerolog.llm.texts import saved
@@ -132,46 +133,51 @@ def _search(vectors: DataFrame, size: int, queries: dict, most: int) -> DataFram
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most))
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector: str = "embedding",
-                       most: int = NEIGHBOURS) -> DataFrame:
-    """``query_id, rank, vec_id, score``: the ``most`` nearest rows to each row where the SQL
-    condition ``is_query`` holds, by Euclidean distance, ties to the smaller id.
+def _nearest_of_length(rows: DataFrame, kind: Row, most: int) -> list[DataFrame]:
+    """Answers to the queries among ``rows``, vectors of one length, a table for each block of queries.
 
-    Vectors that are null, zero or of another length than most, or that hold null or
-    non-finite components, take no part, nor do rows without an id. A query's own id is no
-    answer. Fewer rows than ``most`` give fewer answers; an empty table gives none. Queries
-    are answered in blocks of bounded size against all vectors.
+    ``kind`` has their ``size``, number of ``queries``, and ``least`` and ``most`` norm.
     """
-    spark = vectors.sparkSession
-    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = vectors.where(F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
-        F.col(id_col).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
-        F.expr(is_query).alias("asks"))
-    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
-    kinds = usable.groupBy(F.size("vector").alias("size")).agg(
-        F.count(F.lit(1)).alias("n"), F.count_if("asks").alias("queries"), F.min(norm).alias("least"), F.max(norm).alias("most")).collect()
-    if not kinds:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    kind = max(kinds, key=lambda r: (r["n"], r["size"]))
-    rows = usable.where(F.size("vector") == kind["size"])
-    blocks = -(-kind["queries"] // QUERIES_AT_ONCE) or 1
+    stored = rows.select("vec_id", "vector")
+    blocks = -(-kind["queries"] // QUERIES_AT_ONCE)
     found = []
     for block in range(blocks):
         asked = rows.where(F.col("asks") & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block)).select("vec_id", "vector").toArrow()
         ids = asked.column("vec_id").to_numpy()
-        points = np.array(asked.column("vector").to_pylist(), np.float64).reshape(-1, kind["size"])
-        queries = {"ids": ids, "vectors": points, "codes": hash_strings(points)}
         if not len(ids):
             continue
-        stored = rows.select("vec_id", "vector")
+        points = np.array(asked.column("vector").to_pylist(), np.float64).reshape(-1, kind["size"])
+        queries = {"ids": ids, "vectors": points, "codes": hash_strings(points)}
         bounds = {r["query_id"]: r["score"] for r in _search(stored, kind["size"], queries, most)
                   .where(F.col("rank") == most).select("query_id", "score").collect()}
         radius = np.array([bounds.get(i, kind["most"] * 2 + 1) for i in ids.tolist()])
         queries |= {"radius": radius, "level": levels(np.linalg.norm(points, axis=1), radius, kind["least"], kind["most"])}
         found.append(saved(_search(stored, kind["size"], queries, most), "neighbours"))
-    result = found[0] if found else spark.createDataFrame([], "query_id long, vec_id long, score double, rank int")
-    for more in found[1:]:
-        result = result.union(more)
+    return found
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: str, id_col: str = "vec_id", vector: str = "embedding",
+                       most: int = NEIGHBOURS) -> DataFrame:
+    """``query_id, rank, vec_id, score``: the ``most`` nearest rows to each row where the SQL
+    condition ``is_query`` holds, by Euclidean distance, ties to the smaller id.
+
+    Vectors that are null, zero or hold null or non-finite components take no part, nor do
+    rows without an id. Only vectors of equal length have a distance; each length that has
+    queries is searched by itself. A query's own id is no answer; other rows that repeat an
+    id are an answer each. Fewer rows than ``most`` give fewer answers; an empty table gives
+    none. Queries are answered in blocks of bounded size against all vectors.
+    """
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    usable = vectors.where(F.col(id_col).isNotNull() & finite & F.exists(vector, lambda x: x != 0)).select(
+        F.col(id_col).cast("long").alias("vec_id"), F.col(vector).cast("array<double>").alias("vector"),
+        F.expr(is_query).alias("asks"))
+    norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x))
+    kinds = usable.groupBy(F.size("vector").alias("size")).agg(
+        F.count_if("asks").alias("queries"), F.min(norm).alias("least"), F.max(norm).alias("most")).where("queries > 0").collect()
+    result = vectors.sparkSession.createDataFrame([], "query_id long, vec_id long, score double, rank int")
+    found = [table for kind in kinds for table in _nearest_of_length(usable.where(F.size("vector") == kind["size"]), kind, most)]
+    if found:
+        result = reduce(DataFrame.union, found)
     return result.select("query_id", "rank", "vec_id", "score")
 
 

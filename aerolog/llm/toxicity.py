@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.labels import fold, labelled_sample
-from aerolog.llm.texts import kept, map_texts
+from aerolog.llm.texts import kept, map_texts, saved
 from aerolog.sources.tables import read_table
 
 DIMENSIONS = 4
@@ -27,9 +27,10 @@ DECAY = 1e-5
 # Subwords in fewer documents of the sample get no vector: they would be learned by heart.
 LEAST_DOCUMENTS = 5
 
-# Documents and their longest text that the model is fitted on; all texts are scored whole.
+# Documents that the model is fitted on, and the length of their texts together. Texts are
+# learned and scored whole.
 TRAINING_DOCUMENTS = 3_000
-TRAINING_CHARACTERS = 8_000
+TRAINING_CHARACTERS = 24_000_000
 
 MAX_WORDS = 500_000
 
@@ -150,11 +151,21 @@ def score_toxicity(docs: DataFrame, model: dict[str, float], text: str = "text",
     return map_texts(docs, make, "score double", text, keep)
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS) -> dict[str, float]:
-    """A model from a bounded, balanced sample of labelled documents of moderate length."""
-    short = docs.where(F.length("text") <= TRAINING_CHARACTERS)
-    rows = labelled_sample(short, labels, "toxic", at_most).collect()
-    rows.sort(key=lambda r: r["text"])
+def fit_toxicity(docs: DataFrame, labels: DataFrame, at_most: int = TRAINING_DOCUMENTS,
+                 characters: int = TRAINING_CHARACTERS) -> dict[str, float]:
+    """A model from a balanced sample of about ``at_most`` labelled documents of any length.
+
+    Where their texts together exceed ``characters``, texts are taken in random order as long
+    as they fit.
+    """
+    sample = saved(labelled_sample(docs, labels, "toxic", at_most).withColumn("place", F.xxhash64("text")), "toxicity_sample")
+    room, chosen = characters, set()
+    for place, size in sorted(map(tuple, sample.select("place", F.length("text")).distinct().collect())):
+        if size <= room:
+            room -= size
+            chosen.add(place)
+    rows = sample.where(F.col("place").isin(chosen)).collect()
+    rows.sort(key=lambda r: (r["text"], r["label"]))
     return fit([r["text"] for r in rows], [r["label"] for r in rows])
 
 

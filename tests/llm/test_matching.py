@@ -179,3 +179,15 @@ def test_pipeline_keeps_clean_documents(spark, scratch):
     spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
     found = corpus_pipeline.run(spark, scratch)
     assert sorted(r.doc_id for r in found.collect()) == [1, 4]
+
+
+def test_each_vector_length_is_searched(spark):
+    dice = np.random.default_rng(3)
+    rows = [(i, dice.normal(size=3 if i % 3 else 5).tolist()) for i in range(60)] + [(60, [1.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = {}
+    for r in nearest.nearest_neighbours(table, "vec_id % 10 = 0", most=4).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.vec_id)
+    by_id = {i: np.array(v) for i, v in rows}
+    assert found == {q: sorted((i for i in by_id if i != q and len(by_id[i]) == len(by_id[q])),
+                               key=lambda i: np.linalg.norm(by_id[i] - by_id[q]))[:4] for q in range(0, 60, 10)}

@@ -135,6 +135,20 @@ def test_toxicity_knows_misspellings():
     assert toxicity.Scorer(toxicity.fit([], [])).score("word") < 0.5
 
 
+def test_toxicity_is_learned_from_long_texts(spark):
+    # Made-up sentences; "grobnik" stands for an insult. Only long texts hold it.
+    dice = random.Random(8)
+    plain = "some quiet words about rivers hills and long walks near home today".split()
+    rows = [(i, " ".join(dice.choices(plain, k=1500 if i % 2 else 40)) + " you grobnik" * (i % 2), i % 2) for i in range(80)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    docs, labels = table.select("doc_id", "text"), table.select("doc_id", "toxic")
+    scorer = toxicity.Scorer(toxicity.fit_toxicity(docs, labels))
+    assert scorer.score("you grobnik") > 0.5 > scorer.score("quiet hills and rivers")
+    # No room for any text: no label is known, and nothing counts as toxic.
+    assert toxicity.Scorer(toxicity.fit_toxicity(docs, labels, characters=5)).score("you grobnik") < 0.5
+    assert toxicity.fit_toxicity(docs.limit(0), labels) == toxicity.fit([], [])
+
+
 def test_quality_finds_junk(docs):
     dice = random.Random(6)
     good = [" ".join(dice.choices("rivers run past quiet old towns and fields".split(), k=150)) for _ in range(60)]
