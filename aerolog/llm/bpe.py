@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 import os
 from itertools import chain
@@ -21,7 +22,7 @@ import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 
-from aerolog.llm.texts import kept, map_texts
+from aerolog.llm.texts import TextFunction, kept, map_texts
 from aerolog.sources.tables import read_table
 
 # The split pattern of the rank files; each match is encoded by itself.
@@ -268,6 +269,23 @@ def _coders(ranks: Broadcast) -> tuple[Encoder, Decoder]:
     return kept(("bpe", ranks), lambda: (Encoder(ranks.value), Decoder(ranks.value)))
 
 
+def _uncollected(of_texts: TextFunction) -> TextFunction:
+    """``of_texts`` with the cyclic garbage collector paused during each call.
+
+    The coders' caches hold many small tuples and no cycles, and the collector would go
+    through them again and again as they grow.
+    """
+    def run(texts: list) -> dict[str, list]:
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            return of_texts(texts)
+        finally:
+            if collects:
+                gc.enable()
+    return run
+
+
 def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
                  keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
     """``keep`` columns, ``n_tokens`` and ``token_ids`` of every whole text.
@@ -283,7 +301,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], text: str = "text",
         def of_texts(texts):
             ids = [encoder.encode(t) for t in texts]
             return {"n_tokens": list(map(len, ids)), "token_ids": ids}
-        return of_texts
+        return _uncollected(of_texts)
 
     return map_texts(docs, make, "n_tokens long, token_ids array<int>", text, keep)
 
@@ -309,7 +327,7 @@ def round_trip_digests(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
                 out["ids_sha256"].append(hashlib.sha256(",".join(map(decimal, ids)).encode()).hexdigest())
                 out["decoded_sha256"].append(hashlib.sha256(decoded.encode("utf-8")).hexdigest())
             return out
-        return of_texts
+        return _uncollected(of_texts)
 
     return map_texts(docs, make, "n_tokens long, ids_sha256 string, decoded_sha256 string")
 
