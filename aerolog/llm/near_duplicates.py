@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm.components import components
-from aerolog.llm.shingle_sets import Shingler, full_sets, node_of, remaining_links, similar_pairs, sizes_fit
+from aerolog.llm.shingle_sets import Shingler, node_of, remaining_links, similar_pairs, sizes_fit, whole_texts
 from aerolog.llm.texts import map_texts, saved
 from aerolog.sources.tables import read_table
 
@@ -108,8 +108,8 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, text: str, i
     near = saved(
         pairs.join(side("a"), "a").join(side("b"), "b")
         .where(shared >= F.size(union) * least_estimate(similar)).select("a", "b", "n_a", "n_b"), "near-pairs")
-    sets = full_sets(near.select(F.col("a").alias("node")).union(near.select("b")), classes, docs, text, id_col, SHINGLE_WORDS)
-    return similar_pairs(near, sets, similar)
+    texts = whole_texts(near.select(F.col("a").alias("node")).union(near.select("b")), classes, docs, text, id_col, SHINGLE_WORDS)
+    return similar_pairs(near, texts, similar, SHINGLE_WORDS)
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", id_col: str = "doc_id",

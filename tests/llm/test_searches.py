@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pathlib
 import random
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 
 from aerolog.llm import lexical_search, ngram_join, shingle_sets
 from aerolog.llm.hard_negatives import hard_negatives
+from aerolog.session import shared_root
 from conftest import duck_over
 
 
@@ -127,6 +129,21 @@ def test_ngram_groups_of_an_empty_table(spark):
     assert ngram_join.ngram_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_ngram_groups_store_less_than_twice_the_texts(spark):
+    dice = random.Random(4)
+    texts = []
+    for _ in range(400):
+        words = ["".join(dice.choices("abcdefghijklmnopqrstuvwxyz", k=3)) for _ in range(1000)]
+        texts += [" ".join(words), " ".join(words[:-1])]
+    folder = pathlib.Path(shared_root(spark))
+    stored = lambda: sum(file.stat().st_size for file in folder.rglob("*.parquet") if file.is_file())
+    before = stored()
+    found = ngram_join.ngram_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    ratio = (stored() - before) / sum(map(len, texts))
+    assert found.where("component_id = doc_id").count() == 400
+    assert ratio < 2
+
+
 def test_prefix_asks_for_more_matches_where_lists_are_long():
     shingles = np.arange(20, dtype=np.int64) << 44
     rare = np.zeros(1 << ngram_join.COUNTER_BITS, np.int64)
