@@ -117,6 +117,19 @@ def _texts_with_entities(rows: DataFrame, text: str) -> DataFrame:
                  "texts-with-entities")
 
 
+def _texts_holding(rows: DataFrame, terms: DataFrame, text: str) -> DataFrame:
+    """For each ``term`` of ``terms`` in how many distinct texts it stands (``everywhere``).
+
+    Only repeated texts are brought together; words are counted where their text is.
+    """
+    repeated = rows.groupBy("_row").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    marked = mark_likely(rows.select("_row", text), repeated, "_row")
+    once = marked.where("not _likely").union(marked.where("_likely").dropDuplicates(["_row"]))
+    words = once.select(F.explode(F.array_distinct(_words(F.col(text)))).alias("term"))
+    return (likely_in(words, terms, "term").groupBy("term").agg(F.count(F.lit(1)).alias("everywhere"))
+            .join(terms.select("term").distinct(), "term"))
+
+
 def _disclosing_terms(rows: DataFrame, text: str) -> DataFrame:
     """``_row`` and the words (``_terms``) that disclose an entity of that row's text.
 
@@ -137,9 +150,7 @@ def _disclosing_terms(rows: DataFrame, text: str) -> DataFrame:
            .select("entity", F.explode(F.array_intersect("words", _own_parts(F.col("entity")))).alias("term"))
            .groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")))
     pairs = saved(beside.union(own).distinct(), "entity-words")
-    words = rows.select("_row", F.explode(F.array_distinct(_words(F.col(text)))).alias("term"))
-    everywhere = (likely_in(words, pairs, "term").join(pairs.select("term").distinct(), "term").distinct()
-                  .groupBy("term").agg(F.count(F.lit(1)).alias("everywhere")))
+    everywhere = _texts_holding(rows, pairs, text)
     total = rows.select("_row").distinct().count()
     known = F.log(F.greatest(F.lit(2.0), F.lit(float(total)) / F.col("holders")))
     reveals = 1 + F.log(F.col("together") / F.col("everywhere")) / known

@@ -191,3 +191,13 @@ def test_each_vector_length_is_searched(spark):
     by_id = {i: np.array(v) for i, v in rows}
     assert found == {q: sorted((i for i in by_id if i != q and len(by_id[i]) == len(by_id[q])),
                                key=lambda i: np.linalg.norm(by_id[i] - by_id[q]))[:4] for q in range(0, 60, 10)}
+
+
+def test_words_are_counted_once_in_each_distinct_text_without_shuffling_them(spark):
+    texts = ["alpha beta Alpha", "alpha beta Alpha", "alpha gamma", None, ""]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").withColumn("_row", F.xxhash64("text"))
+    terms = spark.createDataFrame([("alpha",), ("beta",), ("alpha",), ("delta",)], "term string")
+    found = personal_data._texts_holding(rows, terms, "text")
+    assert sorted((r.term, r.everywhere) for r in found.collect()) == [("alpha", 2), ("beta", 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\((term#\d+, _row|_row#\d+L, term)", plan)
