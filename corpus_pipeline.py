@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolog.llm import bpe, decontamination, language_id, near_duplicates, personal_data
-from aerolog.llm.texts import saved
+from aerolog.llm.texts import mark_likely, saved
 from aerolog.sources.tables import read_table
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -42,10 +42,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     first = found.where("group is not null").groupBy("group").agg(F.min(this).alias("first"), F.max(this).alias("last"))
     others = saved(found.join(first.where("first <> last"), "group").where(this != F.col("first"))
                    .select("doc_id", "mark").distinct(), "removed")
-    twice = saved(found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated")
-    kept = marked.join(others, ["doc_id", "mark"], "left_anti").select(*COLUMNS)
-    return kept.join(twice, "doc_id", "left_anti").unionByName(
-        kept.join(twice, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(*COLUMNS)
+    twice = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    # Most documents are alone and stay where they are; only the texts of others are shuffled.
+    marked = mark_likely(marked, saved(others.select("doc_id").union(twice), "not-alone"), "doc_id")
+    alone = F.col("doc_id").isNull() | ~F.col("_likely")
+    kept = marked.where(~alone).join(others, ["doc_id", "mark"], "left_anti").dropDuplicates(["doc_id", "mark"])
+    return marked.where(alone).select(*COLUMNS).unionByName(kept.select(*COLUMNS))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

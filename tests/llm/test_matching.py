@@ -70,6 +70,25 @@ def test_different_texts_under_one_id_are_different_documents(spark):
     assert sorted((r.doc_id, r.text) for r in kept) == sorted([rows[0], rows[2], rows[5]])
 
 
+def test_texts_of_single_documents_are_not_shuffled(spark):
+    dice = random.Random(5)
+    base, alone = _text(dice, 60), [_text(dice, 60) for _ in range(4)]
+    rows = [(1, base), (2, base + " end"), (3, alone[0]), (4, alone[1]), (4, alone[1]), (5, None), (None, alone[2]), (None, alone[2]), (6, alone[3])]
+    docs = spark.createDataFrame([(i, t, "en", "s", 0) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the tables were large
+    try:
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        plan = kept._jdf.queryExecution().executedPlan().toString().splitlines()
+        found = [(r.doc_id, r.text) for r in kept.collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(found, key=repr) == sorted([row for i, row in enumerate(rows) if i not in (1, 4)], key=repr)
+    top = next(line for line in plan if "Union" in line)
+    single = [line for line in plan if line.startswith(" " * top.index("Union") + ":")]
+    assert single and not any("SortMergeJoin" in line for line in single)
+
+
 def test_benchmark_overlaps(spark, monkeypatch):
     dice = random.Random(4)
     item = _text(dice, 14)
