@@ -191,16 +191,25 @@ class Transducer:
 class _Pieces(dict):
     """Token ids of pieces, encoded when first asked for."""
 
-    __slots__ = ("transducer",)
+    __slots__ = ("older", "transducer")
 
     def __init__(self, transducer: Transducer):
         super().__init__()
         self.transducer = transducer
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        ids = self[piece] = self.transducer.encode(piece.encode("utf-8"))
+        ids = self.older.get(piece)
+        if ids is None:
+            ids = self.transducer.encode(piece.encode("utf-8"))
+        self[piece] = ids
         return ids
 
+    def forget(self) -> None:
+        """Drop the pieces that weren't asked for since the last call."""
+        self.older = dict(self)
+        self.clear()
+
 
 class Encoder:
     """Encodes whole texts: split by the pattern, then each distinct piece once."""
@@ -212,7 +221,7 @@ class Encoder:
     def encode(self, text: str | None) -> list[int]:
         """Token ids of ``text``; none for null or an empty text."""
         if len(self.pieces) > MAX_PIECES:
-            self.pieces.clear()
+            self.pieces.forget()
         return list(chain.from_iterable(map(self.pieces.__getitem__, self.split(text or ""))))
 
 

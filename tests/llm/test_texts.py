@@ -57,6 +57,17 @@ def test_full_caches_start_anew_with_the_same_results(ranks, monkeypatch):
     assert results() == roomy
 
 
+def test_pieces_in_use_are_encoded_once(ranks, monkeypatch):
+    monkeypatch.setattr(bpe, "MAX_PIECES", 20)
+    encoder, encoded = bpe.Encoder(ranks), []
+    encode = encoder.pieces.transducer.encode
+    monkeypatch.setattr(encoder.pieces.transducer, "encode", lambda piece: encoded.append(piece) or encode(piece))
+    for i in range(200):
+        encoder.encode(f"often {i}")
+    assert encoded.count(b"often") == 1
+    assert len(encoder.pieces) + len(encoder.pieces.older) < 50
+
+
 def test_decoder_replaces_an_unfinished_character(ranks):
     decoder = bpe.Decoder(ranks)
     assert decoder.feed([ranks[b"\xc3"]]) == "" and decoder.finish() == "�"
