@@ -144,6 +144,20 @@ def test_ngram_groups_store_less_than_twice_the_texts(spark):
     assert ratio < 2
 
 
+def test_pairs_with_too_many_differences_are_dropped_without_their_texts(spark):
+    dice = np.random.default_rng(6)
+    values = lambda n: dice.integers(-2**63, 2**63, n, np.int64)
+    base, pairs = values(400), []
+    sets = [base]
+    for shared in (400, 380, 368, 300, 100, 0):  # 368 of 432 are 85 percent
+        pairs.append((0, len(sets)))
+        sets.append(np.concatenate([base[:shared], values(400 - shared)]))
+    rows = [(i, len(s), shingle_sets.parity_of(s)) for i, s in enumerate(sets)]
+    found = shingle_sets.possible_pairs(spark.createDataFrame(pairs, "a long, b long"),
+                                        spark.createDataFrame(rows, "node long, n long, parity array<long>"), 85)
+    assert sorted(r.b for r in found.collect()) == [1, 2, 3]
+
+
 def test_prefix_asks_for_more_matches_where_lists_are_long():
     shingles = np.arange(20, dtype=np.int64) << 44
     rare = np.zeros(1 << ngram_join.COUNTER_BITS, np.int64)
